@@ -15,10 +15,11 @@ from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_feeds
 
 
-def build_star(spark: SparkSession, data_dir: str, label: str, relations: set[str] | None = None) -> StarStore:
+def build_star(spark: SparkSession, data_dir: str, label: str, relations: set[str] | None = None,
+               publish: bool = True) -> StarStore:
     """Refresh a new store from every row of the four feeds in one batch."""
     store = StarStore.fresh(spark, label)
-    refresh_star(store, read_feeds(spark, data_dir), relations=relations)
+    refresh_star(store, read_feeds(spark, data_dir), relations=relations, publish=publish)
     return store
 
 
