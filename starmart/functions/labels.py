@@ -24,6 +24,10 @@ def fold_label(label: Column) -> Column:
     return F.lower(F.trim(spaced))
 
 
+# A run of characters other than Unicode letters, numbers and underscore.
+NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
+
+
 def normalize_header(name: Column) -> Column:
     """Column name from a header cell written for people.
 
@@ -31,7 +35,7 @@ def normalize_header(name: Column) -> Column:
     repeated ``_`` collapse, one leading and one trailing ``_`` go, and the rest is
     upper-cased: ``Cancer group/site`` gives ``CANCER_GROUP_SITE``.
     """
-    underscored = F.regexp_replace(name, r"(?U)[^\w]+", "_")
+    underscored = F.regexp_replace(name, NON_WORD_RUN, "_")
     collapsed = F.regexp_replace(underscored, r"__+", "_")
     trimmed = F.regexp_replace(collapsed, r"^_|_$", "")
     return F.upper(trimmed)
