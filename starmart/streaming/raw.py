@@ -48,8 +48,18 @@ class RawFeeds:
     def table(self, feed: str) -> DataFrame:
         return self.store.spark.read.schema(self.schema(feed)).parquet(self.folder(feed))
 
+    def ensure(self, feed: str) -> None:
+        """Create the raw folder empty if no load has written it yet."""
+        try:
+            self.store.spark.read.schema(self.schema(feed)).parquet(self.folder(feed))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            self.store.spark.createDataFrame([], self.schema(feed)).write.mode("append").parquet(self.folder(feed))
+
     def change_feed(self, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The feed's new rows as a stream."""
+        """The feed's new rows as a stream; a consumer started before any load sees all of them."""
+        self.ensure(feed)
         reader = self.store.spark.readStream.schema(self.schema(feed))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
