@@ -78,6 +78,18 @@ def fact_incidence_territory(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_fact(spark, data_dir, "INCIDENCE_TERRITORY")
 
 
+def fact_incidence_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidence fact with ids resolved through dimension joins instead of label hashes.
+
+    The dimensions are built from the four feeds; inner joins drop rows with a NULL label.
+    Equal to ``fact_incidence``, which is why the hash form can skip the joins.
+    """
+    from starmart.operators.star import build_dimension, resolve_keys
+    feeds = read_feeds(spark, data_dir)
+    dims = {d.name: build_dimension(feeds, d) for d in CANCER_STAR.dimensions}
+    return resolve_keys(feeds["incidence"], CANCER_STAR.fact("INCIDENCE"), dims)
+
+
 def _published_view(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
     fact = CANCER_STAR.fact(view.fact)
     needed = {fact.name} | {c.dimension for c in view.columns if c.dimension}

@@ -184,3 +184,42 @@ SELECT CASE WHEN year_position IS NULL THEN feed WHEN year < 2019 THEN feed WHEN
   AS target, workbook, row_idx, fields
 FROM y WHERE year_position IS NULL OR year IS NOT NULL
 """
+
+
+def read_delimited(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """Typed scan of converted files: header line skipped, fields bound by position, and any
+    value that does not fit its type fails the load."""
+    options = dict(WRITE_OPTIONS, mode="FAILFAST", enforceSchema="true")
+    options.pop("compression")
+    return spark.read.schema(ddl).options(**options).csv(folder)
+
+
+def workbooks_to_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report workbooks to dashboard views: convert, load history, refresh, load the increment,
+    refresh again; returns the row count of every stored table and view."""
+    from datetime import datetime, timezone
+
+    from starmart.plans.incremental import relation_counts
+    from starmart.sources.catalog import StarStore
+    from starmart.streaming.raw import RawFeeds
+    from starmart.streaming.refresh import StarRefresher
+    from starmart.model import CANCER_STAR
+
+    store = StarStore.fresh(spark, "workbooks")
+    converted = store.path("converted")
+    convert_workbooks(spark, data_dir, converted)
+    raw = RawFeeds(store)
+    loads = ((1, "", datetime(2024, 1, 15, tzinfo=timezone.utc)), (2, "_new", datetime(2024, 9, 7, tzinfo=timezone.utc)))
+    for run, suffix, loaded_at in loads:
+        for feed in CANCER_STAR.feeds:
+            folder = f"{converted}/{feed.name}{suffix}"
+            try:
+                rows = read_delimited(spark, folder, feed.ddl)
+            except Exception as err:
+                if "PATH_NOT_FOUND" in str(err):
+                    continue
+                raise
+            raw.append(feed.name, rows.withColumn("SOURCE_FILE", F.regexp_extract(
+                F.input_file_name(), r"([^/]+/[^/]+)$", 1)).withColumn("LOADED_AT", F.lit(loaded_at)))
+        StarRefresher(store, raw).run(run)
+    return relation_counts(store)
