@@ -8,12 +8,8 @@ batch id.  A restart therefore neither loses nor doubles a batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from starmart.sources.catalog import StarStore
@@ -165,69 +161,88 @@ class RevisionConflict(ValueError):
 
 ALERT_DDL = ("DATA_TYPE string, CANCER_GROUP_SITE string, YEAR int, SEX string, AGE_GROUP_YEARS string, "
              "LOADED_AT timestamp, previous_count bigint, new_count bigint")
-STATE_DDL = "last_at timestamp, last_count bigint, count_known boolean"
-
-
-def _same(a, b) -> bool:
-    if pd.isna(a) or pd.isna(b):
-        return pd.isna(a) and pd.isna(b)
-    return int(a) == int(b)
-
-
-def revision_alerts_for_cell(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Alerts for one cell: each load time whose count differs from the previous load's.
-
-    Rows are consumed chunk by chunk and reduced to distinct (time, count) versions, so a
-    cell republished many times in one batch costs memory for its versions only.
-    """
-    versions: dict = {}
-    for chunk in chunks:
-        for t, c in zip(chunk["LOADED_AT"], chunk["COUNT"]):
-            known = versions.setdefault(t, c)
-            if not _same(known, c):
-                raise RevisionConflict(f"cell {key} loaded at {t} with counts {known} and {c}")
-    prev_t, prev_c = None, None
-    if state.exists:
-        last_at, last_count, count_known = state.get
-        prev_t, prev_c = last_at, (last_count if count_known else None)
-    out = []
-    for t in sorted(versions):
-        c = None if pd.isna(versions[t]) else int(versions[t])
-        if prev_t is not None and not _same(prev_c, c):
-            out.append((*key, t, prev_c, c))
-        prev_t, prev_c = t, c
-    state.update((prev_t, prev_c if prev_c is not None else 0, prev_c is not None))
-    if out:
-        frame = pd.DataFrame(out, columns=REVISION_CELL + ["LOADED_AT", "previous_count", "new_count"])
-        for c in ("previous_count", "new_count"):
-            frame[c] = frame[c].astype("Int64")
-        yield frame
+STATE_DDL = ("DATA_TYPE string, CANCER_GROUP_SITE string, SEX string, AGE_GROUP_YEARS string, bucket int, "
+             "last_at timestamp, last_count bigint, last_batch bigint, before_at timestamp, before_count bigint, "
+             "YEAR int")
+STATE_BUCKETS = 64
 
 
 class RevisionAlertsJob:
     """Flag each load that changes a cell's published incidence count.
 
-    The latest (time, count) of every cell lives in Spark's state store, keyed by cell, so a
-    batch reads and writes the state of the cells it touches only.
+    A batch is first reduced to distinct (cell, load time) versions, so a republished cell
+    costs one row per load.  The latest (time, count) of every cell is kept in a state table
+    partitioned by YEAR; a batch reads and rewrites only the years it touches.  Each state row also keeps the value it replaced, so a batch that
+    is replayed after a partial write starts again from the state before it.  The bucket
+    spreads a year's rewrite over tasks, so a hot year is not written by one task.
     """
 
     name = "revision_alerts"
 
     def __init__(self, raw: RawFeeds):
         self.raw = raw
-        self.output = raw.store.path("streams", self.name, "alerts")
+        base = raw.store.path("streams", self.name)
+        self.alerts_dir, self.state_dir, self.stage_dir = f"{base}/alerts", f"{base}/state", f"{base}/staging"
+
+    def _state(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.schema(STATE_DDL).parquet(self.state_dir)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], STATE_DDL)
+
+    def _body(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        cells = batch.where(" AND ".join(f"{c} IS NOT NULL" for c in REVISION_CELL))
+        versions = cells.groupBy(*REVISION_CELL, "LOADED_AT").agg(
+            (F.countDistinct("COUNT") + F.max(F.col("COUNT").isNull().cast("int"))).alias("n_values"),
+            F.max("COUNT").alias("COUNT"))
+        versions = versions.withColumn("bucket", F.pmod(F.hash(*REVISION_CELL), F.lit(STATE_BUCKETS)))
+        staged = f"{self.stage_dir}/batch_id={batch_id}"
+        versions.write.mode("overwrite").parquet(staged)
+        versions = spark.read.parquet(staged)
+        bad = versions.where(F.col("n_values") > 1).limit(1).collect()
+        if bad:
+            raise RevisionConflict(f"cell loaded at one time with different counts: {bad[0].asDict()}")
+        touched = [r[0] for r in versions.select("YEAR").distinct().collect()]
+        if not touched:
+            write_batch(spark.createDataFrame([], ALERT_DDL), self.alerts_dir, batch_id)
+            return
+        state = self._state(spark).where(F.col("YEAR").isin(touched))
+        replayed = F.col("last_batch") >= batch_id
+        prior = state.select(
+            *REVISION_CELL, "bucket",
+            F.when(replayed, F.col("before_at")).otherwise(F.col("last_at")).alias("t"),
+            F.when(replayed, F.col("before_count")).otherwise(F.col("last_count")).alias("c"),
+        ).where(F.col("t").isNotNull())
+        new = versions.select(*REVISION_CELL, "bucket", F.col("LOADED_AT").alias("t"), F.col("COUNT").alias("c"))
+        combined = prior.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        w = Window.partitionBy(*REVISION_CELL).orderBy("t")
+        ordered = combined.withColumn("prev_t", F.lag("t").over(w)).withColumn("prev_c", F.lag("c").over(w))
+        alerts = ordered.where(F.col("is_new") & F.col("prev_t").isNotNull() & ~F.col("c").eqNullSafe(F.col("prev_c")))
+        write_batch(alerts.select(*REVISION_CELL, F.col("t").alias("LOADED_AT"), F.col("prev_c").alias("previous_count"),
+                                  F.col("c").alias("new_count")), self.alerts_dir, batch_id)
+        latest = combined.groupBy(*REVISION_CELL, "bucket").agg(
+            F.max("t").alias("last_at"), F.max_by("c", "t").alias("last_count"))
+        before = prior.select(*REVISION_CELL, F.col("t").alias("before_at"), F.col("c").alias("before_count"))
+        updated = (latest.join(new.select(*REVISION_CELL).distinct(), REVISION_CELL, "left_semi")
+                   .join(before, REVISION_CELL, "left").withColumn("last_batch", F.lit(batch_id).cast("bigint")))
+        kept = state.join(updated.select(*REVISION_CELL), REVISION_CELL, "left_anti")
+        columns = [f.name for f in spark.createDataFrame([], STATE_DDL).schema.fields]
+        next_state = f"{self.stage_dir}/state_batch_id={batch_id}"
+        kept.select(*columns).unionByName(updated.select(*columns)).write.mode("overwrite").parquet(next_state)
+        (spark.read.parquet(next_state).repartition("YEAR", "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(self.state_dir))
 
     def run(self) -> None:
-        stream = self.raw.change_feed("incidence")
-        cells = stream.where(" AND ".join(f"{c} IS NOT NULL" for c in REVISION_CELL)).select(
-            *REVISION_CELL, "LOADED_AT", "COUNT")
-        alerts = cells.groupBy(*REVISION_CELL).applyInPandasWithState(
-            revision_alerts_for_cell, ALERT_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout)
-        writer = alerts.writeStream.format("parquet").option("path", self.output).outputMode("append")
-        run_available(writer, self.raw.checkpoint(self.name, "incidence"))
+        stream = self.raw.change_feed("incidence").select(*REVISION_CELL, "LOADED_AT", "COUNT")
+        run_available(stream.writeStream.foreachBatch(self._body), self.raw.checkpoint(self.name, "incidence"))
 
     def alerts(self) -> DataFrame:
-        return self.raw.store.spark.read.schema(ALERT_DDL).parquet(self.output)
+        return read_batches(self.raw.store.spark, self.alerts_dir,
+                            StructType(self.raw.store.spark.createDataFrame([], ALERT_DDL).schema.fields)
+                            ).drop("batch_id")
 
 
 def new_store(spark: SparkSession, label: str) -> tuple[StarStore, RawFeeds]:

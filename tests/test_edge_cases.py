@@ -213,3 +213,31 @@ def test_drill_across_pair_emitted_once_in_later_batch(spark):
     assert [(r.batch_id, r.COUNT_MORTALITY, r.COUNT_INCIDENCE) for r in pairs.collect()] == [(1, 3, 120)]
     CancerStatsJob(raw).run()
     assert CancerStatsJob(raw).pairs().count() == 1
+
+
+def test_revision_alerts_survive_a_replayed_batch(spark):
+    from starmart.streaming.jobs import RevisionAlertsJob
+    store = StarStore.fresh(spark, "revisions")
+    raw = RawFeeds(store)
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    raw.append("incidence", incidence(spark, BASE[:7] + (t1,), BASE[:7] + (t1,)))
+    RevisionAlertsJob(raw).run()
+    second = incidence(spark, with_count(BASE, 130)[:7] + (t2,))
+    raw.append("incidence", second)
+    job = RevisionAlertsJob(raw)
+    job.run()
+    alerts = [(r.previous_count, r.new_count) for r in job.alerts().collect()]
+    assert alerts == [(120, 130)]
+    state_before = sorted(tuple(r) for r in job._state(spark).collect())
+    job._body(second, 1)
+    assert [(r.previous_count, r.new_count) for r in job.alerts().collect()] == [(120, 130)]
+    assert sorted(tuple(r) for r in job._state(spark).collect()) == state_before
+
+
+def test_revision_conflict_fails(spark):
+    from starmart.streaming.jobs import RevisionAlertsJob
+    store = StarStore.fresh(spark, "conflict")
+    raw = RawFeeds(store)
+    raw.append("incidence", incidence(spark, BASE, with_count(BASE, 1)))
+    with pytest.raises(Exception, match="different counts"):
+        RevisionAlertsJob(raw).run()
