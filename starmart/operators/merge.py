@@ -7,7 +7,9 @@ hashed id, so a fact merge reads and rewrites only the partitions the batch touc
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -46,19 +48,15 @@ def _with_audit(df: DataFrame, stamp: datetime) -> DataFrame:
 
 
 def ensure_dimension(store: StarStore, dim: Dimension) -> bool:
-    schema = StructType([StructField(dim.id_column, _str()), StructField(dim.label_column, _str())])
+    """Create the dimension table empty if it is missing: id, label, audit column."""
+    schema = StructType([StructField(dim.id_column, StringType()), StructField(dim.label_column, StringType())])
     return store.ensure_target(dim.name, schema)
 
 
-def _str() -> StringType:
-    return StringType()
-
-
 def ensure_fact(store: StarStore, fact: Fact, feed_schema: StructType) -> bool:
+    """Create the fact table empty if it is missing, typed from its feed and partitioned."""
     types = {f.name: f.dataType for f in feed_schema.fields}
-    fields = []
-    for name in fact_columns(fact, store.star):
-        fields.append(StructField(name, types.get(name, _str())))
+    fields = [StructField(name, types.get(name, StringType())) for name in fact_columns(fact, store.star)]
     return store.ensure_target(fact.name, StructType(fields), fact.partition_column)
 
 
@@ -85,10 +83,16 @@ def partition_predicate(column: str, values: list) -> Column:
 
 
 def merge_fact(store: StarStore, fact: Fact, rows: DataFrame, stamp: datetime, feed_schema: StructType) -> None:
-    """Upsert fact rows by id, rewriting only the partitions the rows fall in."""
+    """Upsert fact rows by id, rewriting only the partitions the rows fall in.
+
+    The batch's fact rows are staged once (hashing and de-duplication run a single time);
+    the touched partitions are read from the staged rows and prune the target scan.
+    """
     ensure_fact(store, fact, feed_schema)
-    source = _with_audit(rows, stamp)
-    values = touched_partition_values(rows, fact.partition_column)
+    staged_path = store.path("staging", "facts", fact.name, uuid.uuid4().hex[:12])
+    _with_audit(rows, stamp).write.parquet(staged_path)
+    source = store.spark.read.parquet(staged_path)
+    values = touched_partition_values(source, fact.partition_column)
     if not values:
         return
     target = store.table(fact.name).where(partition_predicate(fact.partition_column, values))
@@ -135,22 +139,43 @@ def refresh_star(store: StarStore, batch: Mapping[str, DataFrame], stamp: dateti
     """
     stamp = stamp or now_utc()
     star: Star = store.star
+    dim_tasks = []
     for dim in star.dimensions:
         if relations is not None and dim.name not in relations:
             continue
         members = build_dimension(batch, dim)
         if members is not None:
-            merge_dimension(store, dim, members, stamp)
+            dim_tasks.append(lambda dim=dim, members=members: merge_dimension(store, dim, members, stamp))
+    run_concurrently(dim_tasks)
     if stop_after_dimensions:
         raise RefreshInterrupted("stopped after the dimension merges")
+    fact_tasks = []
     for fact in star.facts:
         if relations is not None and fact.name not in relations:
             continue
         if fact.feed in batch:
-            merge_fact(store, fact, build_fact(batch[fact.feed], fact, star), stamp, batch[fact.feed].schema)
+            rows = build_fact(batch[fact.feed], fact, star)
+            fact_tasks.append(lambda fact=fact, rows=rows: merge_fact(
+                store, fact, rows, stamp, batch[fact.feed].schema))
+    run_concurrently(fact_tasks)
     if publish:
         publish_views(store)
 
 
+def run_concurrently(tasks: list) -> None:
+    """Run independent table merges as concurrent Spark jobs; re-raise the first failure.
+
+    Each task writes its own table, so the jobs share the cluster without touching each
+    other's files; the caller's step order (dimensions, then facts) is kept.
+    """
+    if len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 class RefreshInterrupted(RuntimeError):
     """Raised when a refresh is stopped on purpose between its steps."""

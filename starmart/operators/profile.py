@@ -17,7 +17,3 @@ def unpivot_row(df: DataFrame, entries: Sequence[tuple[Column, ...]], names: Seq
 def grid(spark, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A small fixed frame of label combinations (a vocabulary, not data)."""
     return spark.createDataFrame(list(rows), ddl)
-
-
-def with_feed(df: DataFrame, name: str) -> DataFrame:
-    return df.select(F.lit(name).alias("feed"), "*")

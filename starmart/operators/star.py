@@ -23,6 +23,27 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionAll, frames)
 
 
+def union_distinct(frames: list[DataFrame]) -> DataFrame:
+    """Set union by position: one row per distinct tuple, NULL equal to NULL."""
+    return union_all(frames).distinct()
+
+
+def sort_members(dim_df: DataFrame, dim: Dimension) -> DataFrame:
+    """A dimension ordered by label for presentation, NULL last (tables themselves are unordered)."""
+    return dim_df.orderBy(F.col(dim.label_column).asc_nulls_last())
+
+
+def join_with_suffix(left: DataFrame, right: DataFrame, on: list[str], suffix: str, how: str = "inner") -> DataFrame:
+    """Equi-join on ``on``; right-hand columns whose names collide with the left get ``suffix``.
+
+    NULL keys never match.  Spark picks the join strategy from measured sizes: a broadcast
+    only when one side is under the broadcast threshold, else a sort-merge join.
+    """
+    clash = [c for c in right.columns if c in left.columns and c not in on]
+    renamed = right.withColumnsRenamed({c: f"{c}{suffix}" for c in clash})
+    return left.join(renamed, on, how)
+
+
 def pooled_labels(feeds: Mapping[str, DataFrame], dim: Dimension, keep_nulls: bool = False) -> DataFrame:
     """The dimension's source columns of the given feeds stacked into one ``label`` column."""
     parts = [feeds[f].select(F.col(c).alias("label")) for f, c in dim.sources if f in feeds]

@@ -8,7 +8,6 @@ published views because every fact id of a batch finds its dimension rows.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.model import CANCER_STAR, STORED_RELATIONS
 from starmart.operators.merge import AUDIT_COLUMN, publish_views
-from starmart.operators.star import fact_columns, fact_rows, union_all, view_rows_from_feed
+from starmart.operators.star import fact_columns, union_all, view_rows_from_feed
 from starmart.plans import star_tables
 from starmart.plans.star_tables import build_star
 from starmart.sources.catalog import StarStore

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import CANCER_STAR
 from starmart.operators.rank import dense_rank_key, grouped_index
-from starmart.operators.star import pooled_labels, union_all
+from starmart.operators.star import join_with_suffix, pooled_labels, union_all, union_distinct
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_feeds, read_table
 
@@ -32,8 +32,8 @@ def _insert_legacy(spark: SparkSession, label: str, table: str, rows: DataFrame)
 def dim_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (sex, age group) pair of three feeds, NULLs included, with a dense rank key."""
     feeds = read_feeds(spark, data_dir, names=("incidence", "mortality", "survival"))
-    pairs = union_all([df.select(F.col("SEX").alias("Sex"), F.col("AGE_GROUP_YEARS").alias("AgeGroup"))
-                       for df in feeds.values()])
+    pairs = union_distinct([df.select(F.col("SEX").alias("Sex"), F.col("AGE_GROUP_YEARS").alias("AgeGroup"))
+                            for df in feeds.values()])
     ranked = dense_rank_key(pairs, ["Sex", "AgeGroup"], "DemographicKey")
     return _insert_legacy(spark, "demographic", "DemographicDim", ranked)
 
@@ -62,9 +62,10 @@ def cancer_stats(mortality: DataFrame, incidence: DataFrame) -> DataFrame:
     DATA_TYPE is not compared, so a cell with several data types or revised counts yields
     every pairing; NULL cell values never match.
     """
-    m = mortality.select(*RECORD).distinct().select(*CELL, F.col("COUNT").alias("COUNT_MORTALITY"))
-    i = incidence.select(*RECORD).distinct().select(*CELL, F.col("COUNT").alias("COUNT_INCIDENCE"))
-    return m.join(i, CELL, "inner").select(*CELL, "COUNT_MORTALITY", "COUNT_INCIDENCE")
+    m = mortality.select(*RECORD).distinct()
+    i = incidence.select(*RECORD).distinct()
+    pairs = join_with_suffix(m, i, CELL, "_INCIDENCE")
+    return pairs.select(*CELL, F.col("COUNT").alias("COUNT_MORTALITY"), F.col("COUNT_INCIDENCE"))
 
 
 def view_cancer_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ a hot site or a republished headline cell costs no more than any other group.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -97,11 +97,6 @@ class StarStore:
          .insertInto(self.name(relation), overwrite=True))
         self.spark.catalog.refreshTable(self.name(relation))
 
-    def partition_files(self, relation: str) -> DataFrame:
-        """File paths of a table, for checking which partitions a write touched."""
-        from pyspark.sql import functions as F
-        return self.table(relation).select(F.input_file_name().alias("path")).distinct()
-
     # -- views -------------------------------------------------------------------------
     def publish_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {query}")
