@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key, row_hash_key, value_text
 from starmart.model import CANCER_STAR, Dimension, Fact, FactPart, Star, View
+from starmart.sources.feeds import spread
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -51,6 +52,22 @@ def pooled_labels(feeds: Mapping[str, DataFrame], dim: Dimension, keep_nulls: bo
     return pooled if keep_nulls else pooled.where(F.col("label").isNotNull())
 
 
+def labels_by_dimension(feeds: Mapping[str, DataFrame], dims, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``(dimension, label, *extra)`` for every source column of ``dims``, NULL labels included.
+
+    Each feed is scanned once: its label columns are turned into (dimension, label) rows with
+    an ``inline`` of an array of structs, instead of one scan per source column.
+    """
+    frames = []
+    for feed_name, df in feeds.items():
+        pairs = [(d.name, c) for d in dims for f, c in d.sources if f == feed_name]
+        if not pairs:
+            continue
+        arr = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("label")) for d, c in pairs])
+        frames.append(df.select(F.inline(arr), *extra))
+    return union_all(frames)
+
+
 def build_dimension(feeds: Mapping[str, DataFrame], dim: Dimension) -> DataFrame | None:
     """Distinct non-NULL labels of the dimension's sources among ``feeds``, with md5 ids.
 
@@ -89,7 +106,7 @@ def fact_rows(feed: DataFrame, fact: Fact, star: Star = CANCER_STAR, nulls: str
     row_id = row_hash_key(separator, [_part_text(p) for p in fact.parts], nulls=nulls)
     cols = [row_id.alias(fact.id_column), separator.alias(sep_dim.id_column)]
     cols += [_part_output(p, star) for p in fact.parts]
-    return feed.where(label_filter(fact)).select(*cols)
+    return spread(feed.where(label_filter(fact))).select(*cols)
 
 
 def build_fact(feed: DataFrame, fact: Fact, star: Star = CANCER_STAR, nulls: str = "mark") -> DataFrame:
@@ -157,5 +174,5 @@ def view_rows_from_feed(feed: DataFrame, view: View, star: Star = CANCER_STAR) -
     label_of = {p.dimension: p.column for p in (fact.separator, *fact.parts) if p.dimension}
     out_cols = [F.col(label_of[vc.dimension]).alias(vc.column) if vc.dimension else F.col(vc.column)
                 for vc in view.columns]
-    return (feed.where(label_filter(fact)).select(row_id.alias(fact.id_column), *out_cols)
+    return (spread(feed.where(label_filter(fact))).select(row_id.alias(fact.id_column), *out_cols)
             .dropDuplicates([fact.id_column]).drop(fact.id_column))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import CANCER_STAR
 from starmart.operators.rank import dense_rank_key, grouped_index
-from starmart.operators.star import join_with_suffix, pooled_labels, union_all, union_distinct
+from starmart.operators.star import join_with_suffix, labels_by_dimension, union_all, union_distinct
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_feeds, read_table
 
@@ -48,10 +48,7 @@ def dim_cancer_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_number_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of the five dimensions numbered 1..n in label order, NULL last."""
     feeds = read_feeds(spark, data_dir)
-    members = union_all([
-        pooled_labels(feeds, dim, keep_nulls=True).distinct().select(F.lit(dim.name).alias("dimension"), "label")
-        for dim in CANCER_STAR.dimensions
-    ])
+    members = labels_by_dimension(feeds, CANCER_STAR.dimensions).distinct()
     return grouped_index(members, "dimension", [F.col("label").asc_nulls_last()], "member_key").select(
         "dimension", "member_key", "label")
 

@@ -16,7 +16,7 @@ from starmart.functions.keys import hash_key
 from starmart.functions.labels import fold_label
 from starmart.model import CANCER_STAR
 from starmart.operators.profile import grid, unpivot_row
-from starmart.operators.star import build_fact, label_filter, pooled_labels, union_all
+from starmart.operators.star import build_fact, label_filter, labels_by_dimension, union_all
 from starmart.sources.feeds import read_feeds, read_table
 from starmart.session import new_run_dir
 
@@ -206,11 +206,9 @@ SELECT k.reason, (SELECT count(*) FROM r WHERE r.reason = k.reason) AS n_rows FR
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that fold to the same text and so split one member into several ids."""
     feeds = read_feeds(spark, data_dir)
-    counted = union_all([
-        pooled_labels(feeds, dim).groupBy("label").agg(F.count("*").alias("n_rows"))
-        .select(F.lit(dim.name).alias("dimension"), "label", "n_rows")
-        for dim in CANCER_STAR.dimensions
-    ]).withColumn("folded_label", fold_label(F.col("label")))
+    labels = labels_by_dimension(feeds, CANCER_STAR.dimensions).where(F.col("label").isNotNull())
+    counted = (labels.groupBy("dimension", "label").agg(F.count("*").alias("n_rows"))
+               .withColumn("folded_label", fold_label(F.col("label"))))
     spread = counted.groupBy("dimension", "folded_label").agg(F.count("*").alias("n_labels"))
     return (counted.join(spread.where(F.col("n_labels") >= 2), ["dimension", "folded_label"], "left_semi")
             .select("dimension", "folded_label", "label", "n_rows"))
@@ -349,11 +347,7 @@ def _dimension_sources_sql() -> str:
 def new_dimension_members(spark: SparkSession, data_dir: str, since: datetime = DEFAULT_CUTOFF_TIME) -> DataFrame:
     """Members all of whose rows were loaded at or after ``since``: new in the latest load."""
     feeds = read_feeds(spark, data_dir)
-    pooled = union_all([
-        union_all([feeds[f].select(F.lit(dim.name).alias("dimension"), F.col(c).alias("label"), "LOADED_AT")
-                   for f, c in dim.sources])
-        for dim in CANCER_STAR.dimensions
-    ]).where(F.col("label").isNotNull())
+    pooled = labels_by_dimension(feeds, CANCER_STAR.dimensions, ("LOADED_AT",)).where(F.col("label").isNotNull())
     firsts = pooled.groupBy("dimension", "label").agg(F.min("LOADED_AT").alias("first_loaded_at"))
     return firsts.where(F.col("first_loaded_at") >= F.lit(since)).select(
         "dimension", "label", hash_key(F.col("label")).alias("id"), "first_loaded_at")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.fields import parse_record
 from starmart.model import CANCER_STAR, Feed, Star
 from starmart.sources.catalog import StarStore
+from starmart.sources.feeds import spread
 
 LANDING = ["file_name", "landed_at"]
 LOADED_FILES = "LOADED_FILES"
@@ -44,15 +45,15 @@ def feed_of(file_name) -> F.Column:
 def feed_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Typed records of one feed's files (header lines left out) with ``reason`` for invalid ones."""
     values, reason = parse_record(F.col("line"), feed_columns(feed))
-    return (lines.where((feed_of(F.col("file_name")) == feed.name) & (F.col("line_no") > 1))
-            .select(*LANDING, "line_no", "line", *values, reason.alias("reason")))
+    mine = spread(lines.where((feed_of(F.col("file_name")) == feed.name) & (F.col("line_no") > 1)))
+    return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"))
 
 
 def legacy_records(lines: DataFrame) -> DataFrame:
     """Typed records of legacy files: no header, twelve fields each."""
     values, reason = parse_record(F.col("line"), LEGACY_COLUMNS)
-    return (lines.where(F.col("file_name").startswith("legacy/"))
-            .select(*LANDING, "line_no", "line", *values, reason.alias("reason")))
+    mine = spread(lines.where(F.col("file_name").startswith("legacy/")))
+    return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"))
 
 
 def landing_status(records: DataFrame, already_loaded: DataFrame | None = None) -> DataFrame:
