@@ -7,7 +7,6 @@ hashed id, so a fact merge reads and rewrites only the partitions the batch touc
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -17,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.model import Dimension, Fact, Star, View
-from starmart.operators.star import build_dimension, build_fact, fact_columns
+from starmart.operators.star import (
+    build_dimension, double_columns, fact_columns, fact_rows, label_filter, partition_value,
+)
 from starmart.sources.catalog import AUDIT_COLUMN, StarStore
 
 
@@ -43,6 +44,27 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return target.join(source.select(key), key, "left_anti").unionByName(source)
 
 
+def upsert_hashed(target: DataFrame, source: DataFrame, key: str, doubles: list[str] = ()) -> DataFrame:
+    """Upsert for tables keyed by a content hash, in one aggregation.
+
+    Every column but the doubles and the audit stamp is a function of the key, so target
+    and source rows of one key group together on those columns; the group takes the
+    source's stamp and doubles when the source has the key.  Identical source rows collapse
+    on the way.  Unlike an anti-join, the source is computed once and only one shuffle runs.
+    Rows with a NULL key match nothing and are kept as they are.
+    """
+    flagged = target.withColumn("__src", F.lit(0)).unionByName(source.withColumn("__src", F.lit(1)))
+    keyed = flagged.where(F.col(key).isNotNull())
+    group = [c for c in target.columns if c not in doubles and c != AUDIT_COLUMN]
+
+    def prefer_source(c: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("__src") == 1, F.col(c))), F.max(F.col(c))).alias(c)
+
+    merged = keyed.groupBy(*group).agg(*[prefer_source(c) for c in [*doubles, AUDIT_COLUMN]])
+    return merged.select(*target.columns).unionByName(
+        flagged.where(F.col(key).isNull()).select(*target.columns))
+
+
 def _with_audit(df: DataFrame, stamp: datetime) -> DataFrame:
     return drop_metadata_columns(df).select(*[c for c in df.columns if c != AUDIT_COLUMN], audit_stamp(stamp))
 
@@ -64,7 +86,7 @@ def merge_dimension(store: StarStore, dim: Dimension, members: DataFrame, stamp:
     """Upsert members by id into the stored dimension (created if missing)."""
     ensure_dimension(store, dim)
     source = _with_audit(members.where(F.col(dim.label_column).isNotNull()), stamp)
-    merged = upsert(store.table(dim.name), source, dim.id_column)
+    merged = upsert_hashed(store.table(dim.name), source, dim.id_column)
     store.replace_table(dim.name, merged)
 
 
@@ -82,21 +104,22 @@ def partition_predicate(column: str, values: list) -> Column:
     return pred
 
 
-def merge_fact(store: StarStore, fact: Fact, rows: DataFrame, stamp: datetime, feed_schema: StructType) -> None:
-    """Upsert fact rows by id, rewriting only the partitions the rows fall in.
+def merge_fact(store: StarStore, fact: Fact, feed_rows: DataFrame, stamp: datetime) -> None:
+    """Upsert a batch's fact rows by id, rewriting only the partitions the rows fall in.
 
-    The batch's fact rows are staged once (hashing and de-duplication run a single time);
-    the touched partitions are read from the staged rows and prune the target scan.
+    The touched partitions are read off the feed rows (one cheap column scan; a fact row
+    keeps its feed row's partition value), so the target scan is pruned before the fact
+    rows are hashed and de-duplicated, once, inside the write.
     """
-    ensure_fact(store, fact, feed_schema)
-    staged_path = store.path("staging", "facts", fact.name, uuid.uuid4().hex[:12])
-    _with_audit(rows, stamp).write.parquet(staged_path)
-    source = store.spark.read.parquet(staged_path)
-    values = touched_partition_values(source, fact.partition_column)
+    ensure_fact(store, fact, feed_rows.schema)
+    part = fact.partition_column
+    values = touched_partition_values(
+        feed_rows.where(label_filter(fact)).select(partition_value(fact, store.star)), part)
     if not values:
         return
-    target = store.table(fact.name).where(partition_predicate(fact.partition_column, values))
-    store.overwrite_partitions(fact.name, upsert(target, source, fact.id_column))
+    source = _with_audit(fact_rows(feed_rows, fact, store.star), stamp)
+    target = store.table(fact.name).where(partition_predicate(part, values))
+    store.overwrite_partitions(fact.name, upsert_hashed(target, source, fact.id_column, double_columns(fact)), part)
 
 
 def view_sql(store: StarStore, view: View) -> str:
@@ -154,9 +177,7 @@ def refresh_star(store: StarStore, batch: Mapping[str, DataFrame], stamp: dateti
         if relations is not None and fact.name not in relations:
             continue
         if fact.feed in batch:
-            rows = build_fact(batch[fact.feed], fact, star)
-            fact_tasks.append(lambda fact=fact, rows=rows: merge_fact(
-                store, fact, rows, stamp, batch[fact.feed].schema))
+            fact_tasks.append(lambda fact=fact: merge_fact(store, fact, batch[fact.feed], stamp))
     run_concurrently(fact_tasks)
     if publish:
         publish_views(store)

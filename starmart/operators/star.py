@@ -109,13 +109,41 @@ def fact_rows(feed: DataFrame, fact: Fact, star: Star = CANCER_STAR, nulls: str
     return spread(feed.where(label_filter(fact))).select(*cols)
 
 
+def double_columns(fact: Fact) -> list[str]:
+    """Fact columns holding doubles: hashed at fixed scale, so not exactly functions of the id."""
+    return [p.column for p in fact.parts if p.kind == "double"]
+
+
+def collapse_by_id(rows: DataFrame, id_column: str, doubles: list[str]) -> DataFrame:
+    """One row per id of rows whose non-double columns are all functions of the id.
+
+    Grouping on every non-double column (instead of ``dropDuplicates`` on the id, which has
+    to carry string payloads through a sort-based aggregate) keeps a hash aggregate with
+    map-side combining; doubles that agree to the hashed scale take their least value.
+    """
+    if not doubles:
+        return rows.distinct()
+    keys = [c for c in rows.columns if c not in doubles]
+    return rows.groupBy(*keys).agg(*[F.min(c).alias(c) for c in doubles]).select(*rows.columns)
+
+
 def build_fact(feed: DataFrame, fact: Fact, star: Star = CANCER_STAR, nulls: str = "mark") -> DataFrame:
     """One row per distinct fact id: repeated and republished rows collapse.
 
-    Rows are reduced by id alone, so the shuffle carries one 32-character key and partial
-    aggregation folds republished copies of a cell before they leave the map side.
+    Partial aggregation folds republished copies of a cell before they leave the map side,
+    so a hot headline cell costs one row per map task in the shuffle.
     """
-    return fact_rows(feed, fact, star, nulls).dropDuplicates([fact.id_column])
+    return collapse_by_id(fact_rows(feed, fact, star, nulls), fact.id_column, double_columns(fact))
+
+
+def partition_value(fact: Fact, star: Star = CANCER_STAR) -> Column:
+    """The fact's partition column computed from a feed row (a copied column or a label hash)."""
+    for part in (fact.separator, *fact.parts):
+        if part.dimension is None and part.column == fact.partition_column:
+            return F.col(part.column).alias(fact.partition_column)
+        if part.dimension and star.dimension(part.dimension).id_column == fact.partition_column:
+            return hash_key(F.col(part.column)).alias(fact.partition_column)
+    raise ValueError(f"{fact.name} has no column {fact.partition_column} to partition by")
 
 
 def fact_columns(fact: Fact, star: Star = CANCER_STAR) -> list[str]:
@@ -143,7 +171,7 @@ def resolve_keys(feed: DataFrame, fact: Fact, dims: Mapping[str, DataFrame], sta
     for p in fact.parts:
         texts.append(F.col(star.dimension(p.dimension).id_column) if p.dimension else value_text(F.col(p.column), p.kind))
     out = out.withColumn(fact.id_column, row_hash_key(sep_id, texts))
-    return out.select(*fact_columns(fact, star)).dropDuplicates([fact.id_column])
+    return collapse_by_id(out.select(*fact_columns(fact, star)), fact.id_column, double_columns(fact))
 
 
 def view_select(view: View, star: Star = CANCER_STAR) -> list[str]:
@@ -174,5 +202,5 @@ def view_rows_from_feed(feed: DataFrame, view: View, star: Star = CANCER_STAR) -
     label_of = {p.dimension: p.column for p in (fact.separator, *fact.parts) if p.dimension}
     out_cols = [F.col(label_of[vc.dimension]).alias(vc.column) if vc.dimension else F.col(vc.column)
                 for vc in view.columns]
-    return (spread(feed.where(label_filter(fact))).select(row_id.alias(fact.id_column), *out_cols)
-            .dropDuplicates([fact.id_column]).drop(fact.id_column))
+    rows = spread(feed.where(label_filter(fact))).select(row_id.alias(fact.id_column), *out_cols)
+    return collapse_by_id(rows, fact.id_column, double_columns(fact)).drop(fact.id_column)

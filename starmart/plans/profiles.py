@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key
 from starmart.functions.labels import fold_label
 from starmart.model import CANCER_STAR
 from starmart.operators.profile import grid, unpivot_row
+from starmart.plans import star_tables
 from starmart.operators.star import build_fact, label_filter, labels_by_dimension, union_all
 from starmart.sources.feeds import read_feeds, read_table
 from starmart.session import new_run_dir
@@ -209,8 +210,10 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = labels_by_dimension(feeds, CANCER_STAR.dimensions).where(F.col("label").isNotNull())
     counted = (labels.groupBy("dimension", "label").agg(F.count("*").alias("n_rows"))
                .withColumn("folded_label", fold_label(F.col("label"))))
-    spread = counted.groupBy("dimension", "folded_label").agg(F.count("*").alias("n_labels"))
-    return (counted.join(spread.where(F.col("n_labels") >= 2), ["dimension", "folded_label"], "left_semi")
+    # A folded form covers only the few exact labels that fold to it, so the window groups
+    # are small; a semi-join here would be pushed below the aggregate and rescan the feeds.
+    same_fold = Window.partitionBy("dimension", "folded_label")
+    return (counted.withColumn("n_labels", F.count("*").over(same_fold)).where(F.col("n_labels") >= 2)
             .select("dimension", "folded_label", "label", "n_rows"))
 
 
@@ -389,7 +392,7 @@ def fact_filter_sql(feed: str) -> str:
 
 
 def _fact_id_sql(feed: str) -> str:
-    from starmart.plans import star_tables as st
+    st = star_tables
     return {"incidence": st.INCIDENCE_FACT_SQL, "mortality": st.MORTALITY_FACT_SQL, "survival": st.SURVIVAL_FACT_SQL,
             "incidence_territory": st.INCIDENCE_TERRITORY_FACT_SQL}[feed]
 

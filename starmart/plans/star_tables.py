@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CANCER_STAR, View
 from starmart.operators.merge import AUDIT_COLUMN, publish_views, refresh_star
+from starmart.operators.star import build_dimension, fact_columns, resolve_keys
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_feeds
 
@@ -29,7 +30,6 @@ def _stored(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
 
 
 def _stored_fact(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
-    from starmart.operators.star import fact_columns
     return _stored(spark, data_dir, relation).select(*fact_columns(CANCER_STAR.fact(relation)))
 
 
@@ -84,7 +84,6 @@ def fact_incidence_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
     The dimensions are built from the four feeds; inner joins drop rows with a NULL label.
     Equal to ``fact_incidence``, which is why the hash form can skip the joins.
     """
-    from starmart.operators.star import build_dimension, resolve_keys
     feeds = read_feeds(spark, data_dir)
     dims = {d.name: build_dimension(feeds, d) for d in CANCER_STAR.dimensions}
     return resolve_keys(feeds["incidence"], CANCER_STAR.fact("INCIDENCE"), dims)

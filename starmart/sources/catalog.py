@@ -90,11 +90,19 @@ class StarStore:
         self.spark.sql(f"ALTER TABLE {self.name(relation)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.name(relation))
 
-    def overwrite_partitions(self, relation: str, rows: DataFrame) -> None:
-        """Replace exactly the partitions present in ``rows``; others keep their files."""
+    def overwrite_partitions(self, relation: str, rows: DataFrame, partition: str | None = None) -> None:
+        """Replace exactly the partitions present in ``rows``; others keep their files.
+
+        With ``partition`` given, rows are rebalanced on it first: adaptive execution then
+        gives each partition value about one task's worth of files, splitting a hot value
+        over several tasks and merging small ones, instead of every task writing a small
+        file into every value.
+        """
         columns = self.table(relation).columns
-        (rows.select(*columns).write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name(relation), overwrite=True))
+        out = rows.select(*columns)
+        if partition:
+            out = out.hint("rebalance", partition)
+        out.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(relation), overwrite=True)
         self.spark.catalog.refreshTable(self.name(relation))
 
     # -- views -------------------------------------------------------------------------

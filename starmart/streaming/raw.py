@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import CANCER_STAR, Star
 from starmart.sources.catalog import StarStore
+from starmart.sources.feeds import spread
 
 
 class RawFeeds:
@@ -31,9 +32,13 @@ class RawFeeds:
         return self.store.spark.createDataFrame([], self.star.feed(feed).raw_ddl).schema
 
     def append(self, feed: str, rows: DataFrame) -> None:
-        """Append rows (feed columns plus SOURCE_FILE and LOADED_AT) as new files."""
+        """Append rows (feed columns plus SOURCE_FILE and LOADED_AT) as new files.
+
+        A narrow source is spread first, so the load lands as several files and every later
+        micro-batch over them scans in parallel.
+        """
         cols = [f.name for f in self.schema(feed).fields]
-        rows.select(*cols).write.mode("append").parquet(self.folder(feed))
+        spread(rows.select(*cols)).write.mode("append").parquet(self.folder(feed))
 
     def append_window(self, feed: str, rows: DataFrame, start: datetime | None, end: datetime | None) -> None:
         """Append the rows loaded in ``[start, end)``; a bound of None is open."""
