@@ -162,20 +162,21 @@ class RevisionConflict(ValueError):
 
 ALERT_DDL = ("DATA_TYPE string, CANCER_GROUP_SITE string, YEAR int, SEX string, AGE_GROUP_YEARS string, "
              "LOADED_AT timestamp, previous_count bigint, new_count bigint")
-STATE_DDL = ("DATA_TYPE string, CANCER_GROUP_SITE string, SEX string, AGE_GROUP_YEARS string, bucket int, "
+STATE_DDL = ("DATA_TYPE string, CANCER_GROUP_SITE string, SEX string, AGE_GROUP_YEARS string, "
              "last_at timestamp, last_count bigint, last_batch bigint, before_at timestamp, before_count bigint, "
              "YEAR int")
-STATE_BUCKETS = 64
 
 
 class RevisionAlertsJob:
     """Flag each load that changes a cell's published incidence count.
 
     A batch is first reduced to distinct (cell, load time) versions, so a republished cell
-    costs one row per load.  The latest (time, count) of every cell is kept in a state table
-    partitioned by YEAR; a batch reads and rewrites only the years it touches.  Each state row also keeps the value it replaced, so a batch that
-    is replayed after a partial write starts again from the state before it.  The bucket
-    spreads a year's rewrite over tasks, so a hot year is not written by one task.
+    costs one row per load.  One window pass over the cell's earlier state and its new
+    versions yields the alerts, any same-time conflict and the cell's next state.  The state
+    table is partitioned by YEAR; a batch reads and rewrites only the years it touches, and
+    the rewrite is rebalanced so a hot year is split over several tasks.  Each state row also
+    keeps the value it replaced, so a batch replayed after a partial write starts again from
+    the state before it.
     """
 
     name = "revision_alerts"
@@ -196,45 +197,54 @@ class RevisionAlertsJob:
     def _body(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cells = batch.where(" AND ".join(f"{c} IS NOT NULL" for c in REVISION_CELL))
-        versions = cells.groupBy(*REVISION_CELL, "LOADED_AT").agg(
-            (F.countDistinct("COUNT") + F.max(F.col("COUNT").isNull().cast("int"))).alias("n_values"),
-            F.max("COUNT").alias("COUNT"))
-        versions = versions.withColumn("bucket", F.pmod(F.hash(*REVISION_CELL), F.lit(STATE_BUCKETS)))
-        staged = f"{self.stage_dir}/batch_id={batch_id}"
-        versions.write.mode("overwrite").parquet(staged)
-        versions = spark.read.parquet(staged)
-        bad = versions.where(F.col("n_values") > 1).limit(1).collect()
-        if bad:
-            raise RevisionConflict(f"cell loaded at one time with different counts: {bad[0].asDict()}")
-        touched = [r[0] for r in versions.select("YEAR").distinct().collect()]
+        touched = [r[0] for r in cells.select("YEAR").distinct().collect()]
         if not touched:
             write_batch(spark.createDataFrame([], ALERT_DDL), self.alerts_dir, batch_id)
             return
+        kept = ["last_at", "last_count", "last_batch", "before_at", "before_count"]
         state = self._state(spark).where(F.col("YEAR").isin(touched))
         replayed = F.col("last_batch") >= batch_id
         prior = state.select(
-            *REVISION_CELL, "bucket",
+            *REVISION_CELL, *kept,
             F.when(replayed, F.col("before_at")).otherwise(F.col("last_at")).alias("t"),
             F.when(replayed, F.col("before_count")).otherwise(F.col("last_count")).alias("c"),
+            F.lit(False).alias("is_new"),
         ).where(F.col("t").isNotNull())
-        new = versions.select(*REVISION_CELL, "bucket", F.col("LOADED_AT").alias("t"), F.col("COUNT").alias("c"))
-        combined = prior.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        w = Window.partitionBy(*REVISION_CELL).orderBy("t")
-        ordered = combined.withColumn("prev_t", F.lag("t").over(w)).withColumn("prev_c", F.lag("c").over(w))
-        alerts = ordered.where(F.col("is_new") & F.col("prev_t").isNotNull() & ~F.col("c").eqNullSafe(F.col("prev_c")))
+        versions = cells.select(*REVISION_CELL, "LOADED_AT", "COUNT").distinct()
+        new = versions.select(
+            *REVISION_CELL,
+            *[F.lit(None).cast(t).alias(k) for k, t in zip(kept, ["timestamp", "bigint", "bigint", "timestamp",
+                                                                   "bigint"])],
+            F.col("LOADED_AT").alias("t"), F.col("COUNT").alias("c"), F.lit(True).alias("is_new"))
+        cell = Window.partitionBy(*REVISION_CELL)
+        ordered = cell.orderBy("t", F.col("c").asc_nulls_first())
+        steps = prior.unionByName(new).select(
+            "*",
+            F.lag("t").over(ordered).alias("prev_t"), F.lag("c").over(ordered).alias("prev_c"),
+            F.lag("is_new").over(ordered).alias("prev_new"), F.lead("t").over(ordered).alias("next_t"),
+            F.max("is_new").over(cell).alias("touched"),
+            F.max(F.when(~F.col("is_new"), F.col("t"))).over(cell).alias("prior_t"),
+            F.max(F.when(~F.col("is_new"), F.col("c"))).over(cell).alias("prior_c"))
+        staged_path = f"{self.stage_dir}/batch_id={batch_id}"
+        steps.write.mode("overwrite").parquet(staged_path)
+        steps = spark.read.parquet(staged_path)
+        bad = steps.where(F.col("is_new") & F.col("prev_new") & (F.col("prev_t") == F.col("t"))).limit(1).collect()
+        if bad:
+            raise RevisionConflict(f"cell loaded at one time with different counts: {bad[0].asDict()}")
+        alerts = steps.where(F.col("is_new") & F.col("prev_t").isNotNull() & ~F.col("c").eqNullSafe(F.col("prev_c")))
         write_batch(alerts.select(*REVISION_CELL, F.col("t").alias("LOADED_AT"), F.col("prev_c").alias("previous_count"),
                                   F.col("c").alias("new_count")), self.alerts_dir, batch_id)
-        latest = combined.groupBy(*REVISION_CELL, "bucket").agg(
-            F.max("t").alias("last_at"), F.max_by("c", "t").alias("last_count"))
-        before = prior.select(*REVISION_CELL, F.col("t").alias("before_at"), F.col("c").alias("before_count"))
-        updated = (latest.join(new.select(*REVISION_CELL).distinct(), REVISION_CELL, "left_semi")
-                   .join(before, REVISION_CELL, "left").withColumn("last_batch", F.lit(batch_id).cast("bigint")))
-        kept = state.join(updated.select(*REVISION_CELL), REVISION_CELL, "left_anti")
-        columns = [f.name for f in spark.createDataFrame([], STATE_DDL).schema.fields]
-        next_state = f"{self.stage_dir}/state_batch_id={batch_id}"
-        kept.select(*columns).unionByName(updated.select(*columns)).write.mode("overwrite").parquet(next_state)
-        (spark.read.parquet(next_state).repartition("YEAR", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("YEAR").parquet(self.state_dir))
+        last = steps.where(F.col("next_t").isNull())
+        touched_cell = F.col("touched")
+        next_state = last.select(
+            *REVISION_CELL,
+            F.when(touched_cell, F.col("t")).otherwise(F.col("last_at")).alias("last_at"),
+            F.when(touched_cell, F.col("c")).otherwise(F.col("last_count")).alias("last_count"),
+            F.when(touched_cell, F.lit(batch_id).cast("bigint")).otherwise(F.col("last_batch")).alias("last_batch"),
+            F.when(touched_cell, F.col("prior_t")).otherwise(F.col("before_at")).alias("before_at"),
+            F.when(touched_cell, F.col("prior_c")).otherwise(F.col("before_count")).alias("before_count"))
+        (next_state.hint("rebalance", "YEAR").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("YEAR").parquet(self.state_dir))
 
     def run(self) -> None:
         stream = self.raw.change_feed("incidence").select(*REVISION_CELL, "LOADED_AT", "COUNT")
