@@ -132,40 +132,61 @@ PREVIEW_RELATIONS_SQL = _star_ctes() + " " + " UNION ALL ".join(
 )
 
 
-def constraint_rules(store: StarStore) -> list[tuple[str, str, DataFrame]]:
-    """(relation, rule, one-row count) for every rule of the stored star."""
-    rules = []
+def _rows(relation: str, one_row: DataFrame, rules: list[str]) -> DataFrame:
+    """Unpivot a one-row aggregate with a column per rule into (relation, rule, v) rows."""
+    return one_row.select(F.inline(F.array(*[
+        F.struct(F.lit(relation).alias("relation"), F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("v"))
+        for r in rules])))
+
+
+def _extra_per_key(t: DataFrame, key: str) -> DataFrame:
+    """Rows beyond the first per non-NULL key, as a one-row frame (column ``n``)."""
+    return (t.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("k"))
+            .agg(F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).alias("n")))
+
+
+def constraint_rules(store: StarStore) -> list[DataFrame]:
+    """(relation, rule, v) frames covering every rule of the stored star.
+
+    Per table, one aggregate counts NULL ids, NULL labels and orphan references (the fact
+    joined to each dimension's distinct ids, so duplicate dimension rows cannot multiply
+    it), and one grouping per key counts duplicates.
+    """
+    out = []
+    dim_names = {d.name for d in CANCER_STAR.dimensions}
     for rel in STORED_RELATIONS:
         t = store.table(rel)
-        idc = F.col(_id_column(rel))
-        dupes = t.where(idc.isNotNull()).groupBy(idc).agg(F.count("*").alias("n")).agg(
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
-        rules.append((rel, "pk_unique", dupes))
-        rules.append((rel, "pk_not_null", t.agg(F.count_if(idc.isNull()).alias("v"))))
-    for dim in CANCER_STAR.dimensions:
-        t = store.table(dim.name)
-        label = F.col(dim.label_column)
-        rules.append((dim.name, "label_not_null", t.agg(F.count_if(label.isNull()).alias("v"))))
-        extra = t.where(label.isNotNull()).groupBy(label).agg(F.countDistinct(dim.id_column).alias("n")).agg(
-            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
-        rules.append((dim.name, "label_unique", extra))
-    for fact in CANCER_STAR.facts:
-        t = store.table(fact.name)
-        for part in (fact.separator, *fact.parts):
-            if part.dimension is None:
-                continue
-            dim = CANCER_STAR.dimension(part.dimension)
-            orphans = t.join(store.table(dim.name).select(dim.id_column), dim.id_column, "left_anti")
-            rules.append((fact.name, f"fk_{dim.id_column}", orphans.agg(F.count("*").alias("v"))))
-    return rules
+        idc = _id_column(rel)
+        if rel in dim_names:
+            dim = CANCER_STAR.dimension(rel)
+            label = dim.label_column
+            flat = t.agg(F.count_if(F.col(idc).isNull()).alias("pk_not_null"),
+                         F.count_if(F.col(label).isNull()).alias("label_not_null"))
+            out.append(_rows(rel, flat, ["pk_not_null", "label_not_null"]))
+            pairs = t.where(F.col(label).isNotNull()).select(label, idc).distinct()
+            out.append(_rows(rel, _extra_per_key(pairs, label).withColumnRenamed("n", "label_unique"),
+                             ["label_unique"]))
+        else:
+            fact = CANCER_STAR.fact(rel)
+            checked, rules = t, []
+            for part in (fact.separator, *fact.parts):
+                if part.dimension is None:
+                    continue
+                dim = CANCER_STAR.dimension(part.dimension)
+                ids = store.table(dim.name).select(F.col(dim.id_column), F.lit(True).alias(f"has_{dim.id_column}"))
+                checked = checked.join(ids.distinct(), dim.id_column, "left")
+                rules.append(dim.id_column)
+            flat = checked.agg(F.count_if(F.col(idc).isNull()).alias("pk_not_null"),
+                               *[F.count_if(F.col(f"has_{c}").isNull()).alias(f"fk_{c}") for c in rules])
+            out.append(_rows(rel, flat, ["pk_not_null", *[f"fk_{c}" for c in rules]]))
+        out.append(_rows(rel, _extra_per_key(t, idc).withColumnRenamed("n", "pk_unique"), ["pk_unique"]))
+    return out
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of key, uniqueness, not-null and reference rules on the refreshed star."""
     store = build_star(spark, data_dir, "constraints")
-    return union_all([df.select(F.lit(rel).alias("relation"), F.lit(rule).alias("rule"),
-                                F.col("v").cast("bigint").alias("violations"))
-                      for rel, rule, df in constraint_rules(store)])
+    return union_all(constraint_rules(store)).withColumnRenamed("v", "violations")
 
 
 def _constraints_sql() -> str:

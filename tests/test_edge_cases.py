@@ -180,8 +180,9 @@ def test_constraint_rules_count_each_violation(spark):
     for name in ("MORTALITY", "SURVIVAL", "INCIDENCE_TERRITORY", "STATE_TERRITORY"):
         assert not store.table_exists(name)
     got = {}
-    for rel, rule, df in constraint_rules_available(store):
-        got[(rel, rule)] = df.first()["v"]
+    for df in constraint_rules_available(store):
+        for r in df.collect():
+            got[(r.relation, r.rule)] = r.v
     assert got[("SEX", "pk_unique")] == 1
     assert got[("SEX", "label_not_null")] == 1
     assert got[("INCIDENCE", "fk_SEX_ID")] == 1
