@@ -36,12 +36,14 @@ def drop_metadata_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if "METADATA" in c])
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: str | list[str]) -> DataFrame:
     """Target rows whose key the source lacks, then every source row.
 
+    For tables whose payload is not a function of the key (a cell and its latest value).
     A NULL key matches nothing, as in SQL, so such rows are kept and inserted.
     """
-    return target.join(source.select(key), key, "left_anti").unionByName(source)
+    keys = [key] if isinstance(key, str) else list(key)
+    return target.join(source.select(*keys), keys, "left_anti").unionByName(source)
 
 
 def upsert_hashed(target: DataFrame, source: DataFrame, key: str, doubles: list[str] = ()) -> DataFrame:
@@ -66,7 +68,9 @@ def upsert_hashed(target: DataFrame, source: DataFrame, key: str, doubles: list[
 
 
 def _with_audit(df: DataFrame, stamp: datetime) -> DataFrame:
-    return drop_metadata_columns(df).select(*[c for c in df.columns if c != AUDIT_COLUMN], audit_stamp(stamp))
+    """The rows without metadata columns, stamped with this run's audit time."""
+    kept = drop_metadata_columns(df)
+    return kept.select(*[c for c in kept.columns if c != AUDIT_COLUMN], audit_stamp(stamp))
 
 
 def ensure_dimension(store: StarStore, dim: Dimension) -> bool:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.merge import upsert
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_table
 from starmart.operators.star import union_all
@@ -63,7 +64,7 @@ def _current_table(spark: SparkSession, df: DataFrame, cell: list[str], label: s
     name = label.upper()
     store.ensure_target(name, current.schema)
     target = store.table(name).drop("META_UPDATED_AT")
-    merged = target.join(current.select(*cell), cell, "left_anti").unionByName(current)
+    merged = upsert(target, current, cell)
     store.replace_table(name, merged.withColumn("META_UPDATED_AT", F.current_timestamp()))
     return store.table(name).drop("META_UPDATED_AT")
 
