@@ -82,68 +82,77 @@ def landing_status(records: DataFrame, already_loaded: DataFrame | None = None)
 
 
 class RawLoader:
-    """Appends landed records to the raw feed tables of a store, once per file name."""
+    """Appends landed records to the raw feed tables of a store, once per file name.
+
+    Every load writes its raw rows, loaded-file entries and quarantined lines into folders
+    named by its load id, overwriting them if the same load runs again; the tables read
+    all such folders.  A load replayed after a crash therefore replaces its own partial
+    output instead of adding to it, and ignores its own earlier loaded-file entries.
+    """
 
     def __init__(self, store: StarStore, star: Star = CANCER_STAR):
         self.store = store
         self.star = star
 
-    def raw_table(self, feed: Feed) -> str:
-        name = feed.name.upper()
-        schema = self.store.spark.createDataFrame([], feed.raw_ddl).schema
+    def _table(self, name: str, ddl: str, folder: str) -> str:
         if not self.store.table_exists(name):
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.store.spark.sql(f"CREATE TABLE {self.store.name(name)} ({cols}) USING parquet "
-                                 f"LOCATION '{self.store.path('raw', feed.name)}'")
+            self.store.spark.sql(f"CREATE TABLE {self.store.name(name)} ({ddl}) USING parquet "
+                                 f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.store.path(folder)}'")
         return name
 
-    def _registry(self) -> DataFrame:
-        if not self.store.table_exists(LOADED_FILES):
-            self.store.spark.sql(
-                f"CREATE TABLE {self.store.name(LOADED_FILES)} (file_name string, landed_at timestamp, "
-                f"feed string) USING parquet LOCATION '{self.store.path('raw', '_loaded_files')}'")
-        return self.store.table(LOADED_FILES)
-
-    def _quarantine(self, bad: DataFrame) -> None:
-        if not self.store.table_exists(QUARANTINE):
-            self.store.spark.sql(
-                f"CREATE TABLE {self.store.name(QUARANTINE)} (file_name string, landed_at timestamp, "
-                f"line_no bigint, line string, reason string) USING parquet "
-                f"LOCATION '{self.store.path('raw', '_quarantine')}'")
-        bad.select("file_name", "landed_at", "line_no", "line", "reason").write.insertInto(
-            self.store.name(QUARANTINE))
-
-    def load(self, lines: DataFrame) -> DataFrame:
+    def raw_table(self, feed: Feed) -> str:
+        schema = self.store.spark.createDataFrame([], feed.raw_ddl).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        return self._table(feed.name.upper(), cols, f"raw/{feed.name}")
+
+    def _write(self, rows: DataFrame, table: str, load_id: str, part: str) -> None:
+        location = self.store.path(*self._locations[table].split("/"), f"load_id={load_id}", part)
+        rows.select(*self.store.table(table).columns).write.mode("overwrite").parquet(location)
+
+    @property
+    def _locations(self) -> dict[str, str]:
+        out = {LOADED_FILES: "raw/_loaded_files", QUARANTINE: "raw/_quarantine"}
+        out.update({f.name.upper(): f"raw/{f.name}" for f in self.star.feeds})
+        return out
+
+    def load(self, lines: DataFrame, load_id: str | None = None) -> DataFrame:
         """Load every feed file of ``lines``; returns the per-landing report.
 
         Records are parsed once and staged, so validation, quarantine and the appends read
         the staged typed rows instead of parsing the text again.
         """
         spark = self.store.spark
-        parsed = [feed_records(lines, feed).withColumn("feed", F.lit(feed.name)) for feed in self.star.feeds]
-        stage_path = self.store.path("staging", "landing", _token())
-        staged_frames = []
-        for feed, df in zip(self.star.feeds, parsed):
-            path = f"{stage_path}/{feed.name}"
-            df.write.parquet(path)
-            staged_frames.append((feed, spark.read.parquet(path)))
-        registry = self._registry()
+        load_id = load_id or _token()
+        self._table(LOADED_FILES, "file_name string, landed_at timestamp, feed string, load_id string",
+                    self._locations[LOADED_FILES])
+        self._table(QUARANTINE, "file_name string, landed_at timestamp, line_no bigint, line string, reason string",
+                    self._locations[QUARANTINE])
+        stage_path = self.store.path("staging", "landing", load_id)
+        spark.catalog.refreshTable(self.store.name(LOADED_FILES))
+        self.store.table(LOADED_FILES).where(F.col("load_id") != load_id).write.mode("overwrite").parquet(
+            f"{stage_path}/_loaded_before")
+        registry = spark.read.parquet(f"{stage_path}/_loaded_before")
         reports = []
-        for feed, records in staged_frames:
+        for feed in self.star.feeds:
+            path = f"{stage_path}/{feed.name}"
+            feed_records(lines, feed).write.mode("overwrite").parquet(path)
+            records = spark.read.parquet(path)
             report = landing_status(records, registry.where(F.col("feed") == feed.name))
-            report = report.withColumn("feed", F.lit(feed.name))
             report_path = f"{stage_path}/_report_{feed.name}"
-            report.write.parquet(report_path)
+            report.withColumn("feed", F.lit(feed.name)).write.mode("overwrite").parquet(report_path)
             report = spark.read.parquet(report_path)
             loaded = report.where(F.col("status") == "loaded").select(*LANDING)
             rows = records.join(loaded, LANDING, "left_semi").select(
                 *feed.column_names, F.col("file_name").alias("SOURCE_FILE"), F.col("landed_at").alias("LOADED_AT"))
             table = self.raw_table(feed)
-            rows.select(*self.store.table(table).columns).write.insertInto(self.store.name(table))
-            loaded.withColumn("feed", F.lit(feed.name)).write.insertInto(self.store.name(LOADED_FILES))
-            self._quarantine(records.where(F.col("reason").isNotNull()))
+            self._write(rows, table, load_id, "rows")
+            self._write(records.where(F.col("reason").isNotNull()), QUARANTINE, load_id, feed.name)
+            self._write(loaded.select(*LANDING, F.lit(feed.name).alias("feed"), F.lit(load_id).alias("load_id")),
+                        LOADED_FILES, load_id, feed.name)
             reports.append(report)
-        self.store.spark.catalog.refreshTable(self.store.name(LOADED_FILES))
+        for table in self._locations:
+            if self.store.table_exists(table):
+                spark.catalog.refreshTable(self.store.name(table))
         out = reports[0]
         for r in reports[1:]:
             out = out.unionByName(r)

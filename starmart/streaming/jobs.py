@@ -270,7 +270,8 @@ class LandedFilesJob:
 
     Landed lines are appended to a landing folder whole landings at a time; each
     micro-batch goes through the same typed loader as a one-off load, whose table of loaded
-    names carries across batches and restarts.
+    names carries across batches and restarts.  The batch id names the load, so a replayed
+    batch overwrites its own raw rows instead of adding them again.
     """
 
     name = "landed_files"
@@ -286,7 +287,7 @@ class LandedFilesJob:
 
     def _body(self, batch: DataFrame, batch_id: int) -> None:
         feed_lines = batch.where(~F.col("file_name").startswith("legacy/"))
-        write_batch(self.loader.load(feed_lines), self.reports_dir, batch_id)
+        write_batch(self.loader.load(feed_lines, load_id=f"{self.name}-{batch_id}"), self.reports_dir, batch_id)
 
     def run(self) -> None:
         stream = self.store.spark.readStream.schema(LANDING_DDL).parquet(self.landing_dir)

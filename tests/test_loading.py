@@ -96,3 +96,27 @@ def test_second_load_adds_nothing(spark):
     second = loader.load(lines).collect()
     assert store.table("INCIDENCE").count() == before == 3
     assert all(r.status != "loaded" for r in second)
+
+
+def test_replayed_load_replaces_its_own_output(spark):
+    store = StarStore.fresh(spark, "replay")
+    loader = RawLoader(store)
+    lines = made_up_lines(spark)
+    first = sorted(tuple(r) for r in loader.load(lines, load_id="batch-1").collect())
+    again = sorted(tuple(r) for r in loader.load(lines, load_id="batch-1").collect())
+    assert first == again
+    assert store.table("INCIDENCE").count() == 3
+    assert store.table("QUARANTINED_LINES").count() == 1
+
+
+def test_streamed_landings_equal_one_load(spark):
+    import os
+    from starmart.plans import streams
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    once = loading.load_raw_feeds(spark, folder).groupBy("feed").agg(
+        F.sum("rows_loaded").alias("rows_loaded"), F.count_if(F.col("status") == "loaded").alias("files_loaded"),
+        F.count_if(F.col("status") == "failed").alias("files_failed"),
+        F.count_if(F.col("status") == "skipped").alias("files_skipped"))
+    streamed = streams.stream_load_landed_files(spark, folder)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, streamed.collect()))
+    assert sum(r.files_failed for r in streamed.collect()) > 0
