@@ -22,6 +22,7 @@ from starmart.streaming.raw import RawFeeds
 from starmart.streaming.refresh import StarRefresher
 from tests.test_keys import INCIDENCE_DDL
 
+# A statistics row made up for the tests.
 BASE = ("Actual", "Lung", 2018, "Males", "60-79", 120, "incidence/a.csv.gz", dt.datetime(2024, 1, 1))
 STAMPS = (dt.datetime(2030, 1, 1), dt.datetime(2030, 1, 2))
 
@@ -35,7 +36,7 @@ def with_count(row, count):
 
 
 def test_null_measure_merged_twice_is_one_row(spark):
-    store = StarStore.fresh(spark, "q2")
+    store = StarStore.fresh(spark, "null_measure")
     batch = {"incidence": incidence(spark, with_count(BASE, None))}
     refresh_star(store, batch, STAMPS[0])
     refresh_star(store, batch, STAMPS[1])
@@ -45,7 +46,7 @@ def test_null_measure_merged_twice_is_one_row(spark):
 
 
 def test_revised_measure_adds_a_row_and_repeats_collapse(spark):
-    store = StarStore.fresh(spark, "q3")
+    store = StarStore.fresh(spark, "revision")
     refresh_star(store, {"incidence": incidence(spark, BASE, BASE)}, STAMPS[0])
     assert store.table("INCIDENCE").count() == 1
     refresh_star(store, {"incidence": incidence(spark, with_count(BASE, 121))}, STAMPS[1])
@@ -53,14 +54,14 @@ def test_revised_measure_adds_a_row_and_repeats_collapse(spark):
 
 
 def test_null_label_drops_the_fact_row_and_stores_no_member(spark):
-    store = StarStore.fresh(spark, "q6")
+    store = StarStore.fresh(spark, "null_label")
     refresh_star(store, {"incidence": incidence(spark, BASE[:3] + (None,) + BASE[4:])}, STAMPS[0])
     assert store.table("INCIDENCE").count() == 0
     assert store.table("SEX").where(F.col("SEX_TYPE").isNull()).count() == 0
 
 
 def test_late_row_rewrites_only_its_partition(spark):
-    store = StarStore.fresh(spark, "q8")
+    store = StarStore.fresh(spark, "late_row")
     later = BASE[:2] + (2021,) + BASE[3:]
     refresh_star(store, {"incidence": incidence(spark, later)}, STAMPS[0])
     files_2021 = {f for f in store.table("INCIDENCE").inputFiles() if "YEAR=2021" in f}
@@ -93,11 +94,11 @@ def test_restart_after_failure_equals_clean_run(spark):
         return {rel: sorted(tuple(r) for r in store.table(rel).collect())
                 for rel in ("DATA_TYPE", "SEX", "AGE_GROUP", "CANCER_GROUP", "INCIDENCE")}
 
-    assert run("q9a", True) == run("q9b", False)
+    assert run("interrupted", True) == run("clean", False)
 
 
 def test_idle_refresh_consumes_nothing(spark):
-    store = StarStore.fresh(spark, "q5")
+    store = StarStore.fresh(spark, "idle")
     raw = RawFeeds(store)
     raw.append("incidence", incidence(spark, BASE))
     assert StarRefresher(store, raw).run(1, feeds=["incidence"]) == {"incidence": 1}
@@ -112,6 +113,7 @@ def test_split_side(spark):
 def test_field_typing(spark):
     cols = feed_columns(CANCER_STAR.feed("incidence"))
     values, reason = parse_record(F.col("line"), cols)
+    # Landed lines made up for the test, some deliberately malformed.
     lines = ["Actual|a. .b|2018|Males|60-79|12.0", "Actual|Lung|2018|Males|60-79|n.p.",
              "Actual|Lung|2O18|Males|60-79|5", "Actual|Lung|2018|Males|60-79", 'Actual|"a|""b"""|2018|Males|x|1',
              "Actual|Lung|2018|Males|60-79|12.5", "Actual||2018|Males|60-79|"]
@@ -137,7 +139,7 @@ def test_drill_across_ignores_data_type(spark):
 
 
 def test_publish_and_drop_views_are_repeatable(spark):
-    store = StarStore.fresh(spark, "q14")
+    store = StarStore.fresh(spark, "views")
     refresh_star(store, {"incidence": incidence(spark, BASE)}, STAMPS[0], publish=False)
     assert publish_views(store) == ["INCIDENCE_VIEW"]
     assert publish_views(store) == ["INCIDENCE_VIEW"]
@@ -169,7 +171,7 @@ def test_delimited_round_trip(spark, tmp_path):
 
 
 def test_constraint_rules_count_each_violation(spark):
-    store = StarStore.fresh(spark, "k2")
+    store = StarStore.fresh(spark, "constraints")
     refresh_star(store, {"incidence": incidence(spark, BASE)}, STAMPS[0])
     sex = store.table("SEX")
     extra = spark.createDataFrame([("x", None, STAMPS[0])], sex.schema)
@@ -203,7 +205,7 @@ def constraint_rules_available(store):
 
 
 def test_drill_across_pair_emitted_once_in_later_batch(spark):
-    store = StarStore.fresh(spark, "c7")
+    store = StarStore.fresh(spark, "pairs")
     raw = RawFeeds(store)
     raw.append("mortality", incidence(spark, with_count(BASE, 3)))
     CancerStatsJob(raw).run()

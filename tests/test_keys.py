@@ -18,6 +18,7 @@ def test_label_hash(spark):
 
 
 def test_incidence_row_ids(spark):
+    # Rows made up for the test; the expected ids are the published key vectors.
     rows = [("Actual", "Lung", 2018, "Males", "60-79", 120, "f", None),
             ("Actual", "Lung", 2018, "Males", "60-79", None, "f", None)]
     df = spark.createDataFrame(rows, INCIDENCE_DDL)

@@ -11,6 +11,8 @@ from starmart.operators.star import view_rows_from_feed
 from starmart.sources.catalog import StarStore
 from tests.test_keys import INCIDENCE_DDL
 
+# Feed values made up for the tests, with the dirt the feeds carry: case, trailing space,
+# hyphen for en dash, pipes and quotes in labels, NULLs.
 labels = st.sampled_from(["Actual", "actual", "Actual ", None])
 sites = st.sampled_from(["Lung", "Lung cancer | all", 'Skin "other"', None])
 sexes = st.sampled_from(["Males", "Females", None])
