@@ -244,3 +244,15 @@ def test_revision_conflict_fails(spark):
     raw.append("incidence", incidence(spark, BASE, with_count(BASE, 1)))
     with pytest.raises(Exception, match="different counts"):
         RevisionAlertsJob(raw).run()
+
+
+def test_view_freshness_marks_reopened_partitions(spark, sf001):
+    from starmart.plans import incremental, profiles
+    fresh = {(r.view_name, r.partition): r for r in incremental.view_freshness(spark, sf001).collect()}
+    touched = {r.partition for r in profiles.touched_partitions(spark, sf001).where("relation = 'INCIDENCE'").collect()}
+    for (view, part), r in fresh.items():
+        if view == "INCIDENCE_VIEW":
+            assert (r.n_rows_last_run > 0) == (part in touched)
+            assert r.last_updated_at == (incremental.RUN_STAMPS[1] if part in touched else incremental.RUN_STAMPS[0])
+    total = sum(r.n_rows for (v, _), r in fresh.items() if v == "INCIDENCE_VIEW")
+    assert total == incremental.refresh_star_from_feeds(spark, sf001).where("relation = 'INCIDENCE'").first().n_rows
