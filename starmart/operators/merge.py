@@ -7,6 +7,7 @@ hashed id, so a fact merge reads and rewrites only the partitions the batch touc
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.model import Dimension, Fact, Star, View
+from starmart.functions.keys import hash_key
 from starmart.operators.star import (
-    build_dimension, double_columns, fact_columns, fact_rows, label_filter, partition_value,
+    double_columns, fact_columns, fact_rows, label_filter, labels_by_dimension, partition_value,
 )
 from starmart.sources.catalog import AUDIT_COLUMN, StarStore
 
@@ -154,6 +156,26 @@ def publish_views(store: StarStore) -> list[str]:
     return published
 
 
+def batch_members(store: StarStore, batch: Mapping[str, DataFrame], dims: list[Dimension]) -> DataFrame | None:
+    """Distinct (dimension, label) pairs of a batch for all ``dims``, staged once.
+
+    One pass over each feed replaces one scan per dimension and source column; the
+    dimension merges then read this small staged set.
+    """
+    if not dims:
+        return None
+    pairs = labels_by_dimension(batch, dims).where(F.col("label").isNotNull()).distinct()
+    path = store.path("staging", "members", uuid.uuid4().hex[:12])
+    pairs.write.parquet(path)
+    return store.spark.read.parquet(path)
+
+
+def member_rows(members: DataFrame, dim: Dimension) -> DataFrame:
+    """One dimension's members from the staged pairs, with their label-hash ids."""
+    labels = members.where(F.col("dimension") == dim.name).select("label")
+    return labels.select(hash_key(F.col("label")).alias(dim.id_column), F.col("label").alias(dim.label_column))
+
+
 def refresh_star(store: StarStore, batch: Mapping[str, DataFrame], stamp: datetime | None = None,
                  stop_after_dimensions: bool = False, publish: bool = True,
                  relations: set[str] | None = None) -> None:
@@ -166,13 +188,10 @@ def refresh_star(store: StarStore, batch: Mapping[str, DataFrame], stamp: dateti
     """
     stamp = stamp or now_utc()
     star: Star = store.star
-    dim_tasks = []
-    for dim in star.dimensions:
-        if relations is not None and dim.name not in relations:
-            continue
-        members = build_dimension(batch, dim)
-        if members is not None:
-            dim_tasks.append(lambda dim=dim, members=members: merge_dimension(store, dim, members, stamp))
+    dims = [d for d in star.dimensions if (relations is None or d.name in relations)
+            and any(f in batch for f, _ in d.sources)]
+    members = batch_members(store, batch, dims)
+    dim_tasks = [lambda dim=dim: merge_dimension(store, dim, member_rows(members, dim), stamp) for dim in dims]
     run_concurrently(dim_tasks)
     if stop_after_dimensions:
         raise RefreshInterrupted("stopped after the dimension merges")
