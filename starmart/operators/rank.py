@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import shared_root
+
 
 def ordered_index(df: DataFrame, order: Sequence[Column], name: str, partitions: int | None = None) -> DataFrame:
     """Number the rows 1..n in ``order``, which must be a total order over the rows.
@@ -20,6 +22,7 @@ def ordered_index(df: DataFrame, order: Sequence[Column], name: str, partitions:
     numbering and the offsets see the same partition boundaries even if a task reruns.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("__part", F.spark_partition_id()))
