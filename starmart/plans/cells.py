@@ -100,28 +100,28 @@ def revised_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_CELL_COUNTS_SQL = """
 WITH r AS (SELECT * FROM incidence WHERE DATA_TYPE IS NOT NULL AND CANCER_GROUP_SITE IS NOT NULL
              AND YEAR IS NOT NULL AND SEX IS NOT NULL AND AGE_GROUP_YEARS IS NOT NULL),
-m AS (SELECT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, max(LOADED_AT) AS t,
+g AS (SELECT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, max(LOADED_AT) AS t,
         count(DISTINCT coalesce(CAST("COUNT" AS VARCHAR), '<null>')) AS n_versions
-      FROM r GROUP BY ALL)
-SELECT DISTINCT m.DATA_TYPE, m.CANCER_GROUP_SITE, m.YEAR, m.SEX, m.AGE_GROUP_YEARS, r."COUNT", m.t AS LOADED_AT,
-  m.n_versions
-FROM m JOIN r ON r.DATA_TYPE = m.DATA_TYPE AND r.CANCER_GROUP_SITE = m.CANCER_GROUP_SITE AND r.YEAR = m.YEAR
-  AND r.SEX = m.SEX AND r.AGE_GROUP_YEARS = m.AGE_GROUP_YEARS AND r.LOADED_AT = m.t
+      FROM r GROUP BY DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS),
+v AS (SELECT DISTINCT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, LOADED_AT, "COUNT" FROM r)
+SELECT g.DATA_TYPE, g.CANCER_GROUP_SITE, g.YEAR, g.SEX, g.AGE_GROUP_YEARS, v."COUNT", g.t AS LOADED_AT, g.n_versions
+FROM g JOIN v USING (DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS)
+WHERE v.LOADED_AT = g.t
 """
 
 SURVIVAL_LATEST_ESTIMATES_SQL = """
 WITH r AS (SELECT * FROM survival WHERE SURVIVAL_TYPE IS NOT NULL AND CANCER_GROUP_SITE IS NOT NULL
              AND PERIOD_YEARS IS NOT NULL AND SEX IS NOT NULL AND YEARS_AFTER_DIAGNOSIS IS NOT NULL
              AND AGE_GROUP_YEARS IS NOT NULL),
-m AS (SELECT SURVIVAL_TYPE, CANCER_GROUP_SITE, PERIOD_YEARS, SEX, YEARS_AFTER_DIAGNOSIS, AGE_GROUP_YEARS,
-        max(LOADED_AT) AS t,
-        count(DISTINCT (SURVIVAL, CI_95_LOWER_BOUND, CI_95_UPPER_BOUND)) AS n_versions
-      FROM r GROUP BY ALL)
-SELECT DISTINCT m.SURVIVAL_TYPE, m.CANCER_GROUP_SITE, m.PERIOD_YEARS, m.SEX, m.YEARS_AFTER_DIAGNOSIS,
-  m.AGE_GROUP_YEARS, r.SURVIVAL, r.CI_95_LOWER_BOUND, r.CI_95_UPPER_BOUND, m.t AS LOADED_AT, m.n_versions
-FROM m JOIN r ON r.SURVIVAL_TYPE = m.SURVIVAL_TYPE AND r.CANCER_GROUP_SITE = m.CANCER_GROUP_SITE
-  AND r.PERIOD_YEARS = m.PERIOD_YEARS AND r.SEX = m.SEX AND r.YEARS_AFTER_DIAGNOSIS = m.YEARS_AFTER_DIAGNOSIS
-  AND r.AGE_GROUP_YEARS = m.AGE_GROUP_YEARS AND r.LOADED_AT = m.t
+g AS (SELECT SURVIVAL_TYPE, CANCER_GROUP_SITE, PERIOD_YEARS, SEX, YEARS_AFTER_DIAGNOSIS, AGE_GROUP_YEARS,
+        max(LOADED_AT) AS t, count(DISTINCT (SURVIVAL, CI_95_LOWER_BOUND, CI_95_UPPER_BOUND)) AS n_versions
+      FROM r GROUP BY SURVIVAL_TYPE, CANCER_GROUP_SITE, PERIOD_YEARS, SEX, YEARS_AFTER_DIAGNOSIS, AGE_GROUP_YEARS),
+v AS (SELECT DISTINCT SURVIVAL_TYPE, CANCER_GROUP_SITE, PERIOD_YEARS, SEX, YEARS_AFTER_DIAGNOSIS, AGE_GROUP_YEARS,
+        LOADED_AT, SURVIVAL, CI_95_LOWER_BOUND, CI_95_UPPER_BOUND FROM r)
+SELECT g.SURVIVAL_TYPE, g.CANCER_GROUP_SITE, g.PERIOD_YEARS, g.SEX, g.YEARS_AFTER_DIAGNOSIS, g.AGE_GROUP_YEARS,
+  v.SURVIVAL, v.CI_95_LOWER_BOUND, v.CI_95_UPPER_BOUND, g.t AS LOADED_AT, g.n_versions
+FROM g JOIN v USING (SURVIVAL_TYPE, CANCER_GROUP_SITE, PERIOD_YEARS, SEX, YEARS_AFTER_DIAGNOSIS, AGE_GROUP_YEARS)
+WHERE v.LOADED_AT = g.t
 """
 
 REVISED_CELLS_SQL = " UNION ALL ".join(
