@@ -35,7 +35,7 @@ def shared_root(spark: SparkSession) -> str:
     temporary folder, registered as its checkpoint directory.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
