@@ -75,7 +75,9 @@ class StarStore:
             return False
         cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != AUDIT_COLUMN]
         cols.append(f"`{AUDIT_COLUMN}` timestamp")
-        parted = f" PARTITIONED BY (`{partition}`)" if partition else ""
+        # The overwrite mode is a property of the table, so a partition overwrite leaves the other
+        # partitions alone whatever the session is set to.
+        parted = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition}`)" if partition else ""
         location = self.path("tables", relation, uuid.uuid4().hex[:12])
         self.spark.sql(
             f"CREATE TABLE {self.name(relation)} ({', '.join(cols)}) USING parquet{parted} LOCATION '{location}'"
@@ -102,7 +104,7 @@ class StarStore:
         out = rows.select(*columns)
         if partition:
             out = out.hint("rebalance", partition)
-        out.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(relation), overwrite=True)
+        out.write.insertInto(self.name(relation), overwrite=True)
         self.spark.catalog.refreshTable(self.name(relation))
 
     # -- views -------------------------------------------------------------------------
