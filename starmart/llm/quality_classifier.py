@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 18
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 800_000
 #: A text's n-gram shares add up to this, so that weights stay near 1.
 TEXT_MASS = 20.0
 _RUNS = [(re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a"), (re.compile(r"\d+"), "0")]

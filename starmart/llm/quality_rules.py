@@ -21,7 +21,7 @@ from starmart.llm.tables import stored
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 800_000
 #: Measures with a band, and the least distance of a band's ends from the quartiles.
 BANDS = {"chars_per_token": 0.25, "byte_share": 0.03, "token_entropy": 0.05}
 

@@ -46,8 +46,8 @@ class RunNames:
         if len(data) >= len(RunNames._up):
             RunNames._up, RunNames._down = _powers(_BASE, 2 * len(data)), _powers(_INVERSE, 2 * len(data))
         self.n_words = len(words)
-        self.ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64) - 1
-        self.starts = np.concatenate(([0], self.ends[:-1] + 1)) if words else self.ends
+        spaces = np.flatnonzero(data == 0x20)
+        self.starts, self.ends = np.concatenate(([0], spaces + 1)), np.append(spaces, len(data))
         self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * self._up[: len(data)])))
 
     def of(self, length: int) -> np.ndarray:

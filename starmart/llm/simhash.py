@@ -43,10 +43,10 @@ def text_fingerprint(text: str | None, shingle_words: int = 4) -> int:
     if not words:
         return 0
     joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    starts = np.concatenate(([0], ends[:-1]))
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 0x20)
     span = min(shingle_words, len(words))
-    starts, ends = starts[: len(words) - span + 1].tolist(), (ends[span - 1:] - 1).tolist()
+    starts = np.concatenate(([0], spaces + 1))[: len(words) - span + 1].tolist()
+    ends = np.append(spaces, len(joined))[span - 1:].tolist()
     ones = np.zeros(64, np.int64)
     for at in range(0, len(starts), SHINGLES_AT_ONCE):
         digests = b"".join([xxhash.xxh64_digest(joined[s:e], HASH_SEED)

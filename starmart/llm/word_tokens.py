@@ -8,51 +8,55 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from os.path import commonprefix
+from struct import pack
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Entries a cache may hold before it starts afresh; bounds a worker's memory to about 100 MB.
-CACHE_ENTRIES = 300_000
+#: Entries a cache may hold before it starts afresh; bounds a worker's memory to about 200 MB.
+CACHE_ENTRIES = 800_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 class _PieceIds(dict):
-    """Normalized pre-token -> its ids as little-endian 32-bit integers."""
+    """Lower-case piece of a Western word -> its ids as little-endian 32-bit integers."""
 
-    def __init__(self, model):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.model = model
+        self.model = tokenizer.model
+        self.alphabet = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        ids = np.array([token.id for token in self.model.tokenize(piece)], "<u4").tobytes()
-        self[piece] = ids
+        ids = self[piece] = _packed([t.id for t in self.model.tokenize(piece.translate(self.alphabet))])
         return ids
 
 
 class WordIds(dict):
     """Word -> its ids as little-endian 32-bit integers, for a lower-casing BPE tokenizer with word ends."""
 
-    #: The tokenizer's own split of a lower-case ASCII word; other words go through the library's split.
-    ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    #: Words that lower-case letter by letter and have one spelling in Unicode, and how the tokenizer splits
+    #: them; all others go through the library's own normalizer and split.
+    WESTERN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.pieces = _PieceIds(self.tokenizer.model)
+        self.special = commonprefix([t.content for t in self.tokenizer.get_added_tokens_decoder().values()])
+        self.pieces = _PieceIds(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        if any(s in word for s in self.special):
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        elif word.isascii() and word.isprintable():
-            ids = b"".join(map(self.pieces.__getitem__, self.ASCII_PIECES.findall(word.lower())))
+        if self.WESTERN.fullmatch(word) and self.special not in word:
+            ids = b"".join(map(self.pieces.__getitem__, self.PIECES.findall(word.lower())))
         else:
-            plain = self.tokenizer.normalizer.normalize_str(word)
-            ids = b"".join(self.pieces[p] for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
