@@ -72,27 +72,28 @@ def _plan(counted: DataFrame, target_entropy: float | None, max_repeats: float |
         passes = round(size * weight / source["own"], 9) if source["own"] else 1.0
         rows.append((source["mix_source"], int(passes), (passes % 1.0) * source["own"],
                      max(1, source["rows"] // BLOCK_DOCS)))
-    return counted.sparkSession.createDataFrame(rows, "mix_source string, whole int, rest double, blocks long")
+    # The driver has just held these rows, one per source, so they are small enough to send to every task.
+    return F.broadcast(counted.sparkSession.createDataFrame(rows, "mix_source string, mix_whole int, mix_rest double, mix_blocks long"))
 
 
 def _last_pass(counted: DataFrame, plan: DataFrame) -> DataFrame:
-    """``plan`` with where each source's last pass ends: ``end_block`` and ``end_doc``, both places in its order."""
+    """``plan`` with where each source's last pass ends: ``mix_end_block`` and ``mix_end_doc``, both places in its order."""
     dealt = counted.join(plan, "mix_source").select("*", *_places("last"))
-    blocks = dealt.groupBy("mix_source", "rest", "mix_block").agg(F.sum("mix_tokens").alias("held"))
+    blocks = dealt.groupBy("mix_source", "mix_rest", "mix_block").agg(F.sum("mix_tokens").alias("held"))
     in_order = Window.partitionBy("mix_source").orderBy("mix_block")
     cut = (blocks.withColumn("upto", F.sum("held").over(in_order))
-           .where("upto > rest and upto - held <= rest")
-           .select("mix_source", "mix_block", (F.col("rest") - F.col("upto") + F.col("held")).alias("room")))
+           .where("upto > mix_rest and upto - held <= mix_rest")
+           .select("mix_source", "mix_block", (F.col("mix_rest") - F.col("upto") + F.col("held")).alias("room")))
     by_doc = Window.partitionBy("mix_source").orderBy("mix_doc")
     docs = dealt.join(cut, ["mix_source", "mix_block"]).withColumn("upto", F.sum("mix_tokens").over(by_doc))
-    ends = (docs.groupBy("mix_source", F.col("mix_block").alias("end_block"))
-            .agg(F.max(F.when(F.col("upto") <= F.col("room"), F.col("mix_doc"))).alias("end_doc")))
+    ends = (docs.groupBy("mix_source", F.col("mix_block").alias("mix_end_block"))
+            .agg(F.max(F.when(F.col("upto") <= F.col("room"), F.col("mix_doc"))).alias("mix_end_doc")))
     return plan.join(ends, "mix_source", "left")
 
 
 def _places(salt: str) -> list[Column]:
     """A document's block and its own place, both as positions in a pseudo-random order of the source."""
-    block = F.pmod(F.xxhash64("mix_id"), F.col("blocks"))
+    block = F.pmod(F.xxhash64("mix_id"), F.col("mix_blocks"))
     return [F.xxhash64("mix_source", block, F.lit(salt)).alias("mix_block"),
             F.xxhash64("mix_id", F.lit(salt)).alias("mix_doc")]
 
@@ -110,7 +111,7 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     Where the last pass ends is one row per source, and each document decides by itself whether it
     comes before, so texts are not shuffled and no source is gathered in one task.  Null sources are one
     source.  Documents without words take part in whole passes, and a source that has no others is used
-    once.  Rows that repeat a ``doc_id`` are used alike.  An empty table gives an empty mixture.
+    once.  Columns of ``docs`` that start with ``mix_`` are left out.  Rows that repeat a ``doc_id`` are used alike.  An empty table gives an empty mixture.
     """
     shared_root(docs.sparkSession)
     own = [c for c in docs.columns if not c.startswith("mix_")]
@@ -119,11 +120,11 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
                         F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("mix_tokens"))
     counted = keyed.select("mix_source", "mix_id", "mix_tokens").checkpoint()
     plan = _last_pass(counted, _plan(counted, target_entropy, max_repeats, budget)).checkpoint()
-    in_last = (F.col("rest") > 0) & ((F.col("mix_block") < F.col("end_block")) | (
-        (F.col("mix_block") == F.col("end_block")) & (F.col("mix_doc") <= F.col("end_doc"))))
-    used = (keyed.join(plan, "mix_source").select("*", *_places("last"))
-            .withColumn("times", F.col("whole") + F.coalesce(in_last, F.lit(False)).cast("int"))
-            .where("times > 0"))
+    in_last = (F.col("mix_rest") > 0) & ((F.col("mix_block") < F.col("mix_end_block")) | (
+        (F.col("mix_block") == F.col("mix_end_block")) & (F.col("mix_doc") <= F.col("mix_end_doc"))))
+    used = (keyed.join(F.broadcast(plan), "mix_source").select("*", *_places("last"))
+            .withColumn("mix_times", F.col("mix_whole") + F.coalesce(in_last, F.lit(False)).cast("int"))
+            .where("mix_times > 0"))
     return used.select(*own,
-                       F.explode(F.sequence(F.lit(1), F.col("times"))).alias("mix_pass"),
+                       F.explode(F.sequence(F.lit(1), F.col("mix_times"))).alias("mix_pass"),
                        "mix_block", "mix_doc", "mix_tokens")

@@ -126,7 +126,7 @@ def apply_quality_rules(docs: DataFrame, vocabulary_path: str, reach: float = 4.
     measured = stored(measure_texts(docs, vocabulary_path).withColumn("base_failed", base_failed())
                       .withColumn("norm", F.coalesce("lang", F.concat(F.lit("script "), "script"))), "measures")
     quartiles = measured.where("not base_failed").groupBy("norm").agg(
-        *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_quartiles") for m in BANDS])
+        *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_quartiles") for m in BANDS]).checkpoint()
     inside = F.lit(True)
     for measure, least in BANDS.items():
         low, high = F.col(f"{measure}_quartiles")[0], F.col(f"{measure}_quartiles")[1]

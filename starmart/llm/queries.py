@@ -21,9 +21,8 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as its archive record tells it: payload size and digest, and the page it repeats, if any."""
     records = warc.read_archives(warc.archive_pages(read_table(spark, data_dir, "pages")))
-    page = F.udf(lambda identifier: None if identifier is None else warc.record_number(identifier), "long")
-    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                          page("refers_to").alias("refers_to"), "url", "error")
+    return records.select(warc.record_number(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          warc.record_number(F.col("refers_to")).alias("refers_to"), "url", "error")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

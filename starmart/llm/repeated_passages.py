@@ -168,15 +168,15 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     All columns stay as they are but ``text``.  Documents without repeated passages are unchanged.
     """
     cuts = (repeated_passages(docs, min_words).where("not first").groupBy("doc_id")
-            .agg(F.collect_list(F.struct("first_word", "n_words")).alias("cuts")))
+            .agg(F.collect_list(F.struct("first_word", "n_words")).alias("repeats_to_cut")))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.Series:
         return pd.Series([t if t is None or f is None else cut_words(t, list(zip(f, c)))
                           for t, f, c in zip(texts, firsts, counts)], dtype=object)
 
-    joined = docs.join(cuts.withColumnRenamed("cuts", "_cuts"), "doc_id", "left")
-    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(cut("text", "_cuts.first_word", "_cuts.n_words"))
-    return (joined.withColumn("_text", text)
-            .where(F.col("_cuts").isNull() | F.col("_text").rlike(r"[^ \t-\r]"))
-            .select(*[F.col("_text").alias("text") if c == "text" else F.col(c) for c in docs.columns]))
+    joined = docs.join(cuts, "doc_id", "left")
+    text = F.when(F.col("repeats_to_cut").isNull(), F.col("text")).otherwise(cut("text", "repeats_to_cut.first_word", "repeats_to_cut.n_words"))
+    return (joined.withColumn("text_after_cuts", text)
+            .where(F.col("repeats_to_cut").isNull() | F.col("text_after_cuts").rlike(r"[^ \t-\r]"))
+            .select(*[F.col("text_after_cuts").alias("text") if c == "text" else F.col(c) for c in docs.columns]))

@@ -14,7 +14,7 @@ from urllib.parse import quote
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import stored
@@ -35,10 +35,10 @@ def record_id(number: int) -> str:
     return f"<urn:uuid:{uuid.UUID(int=number & (1 << 64) - 1)}>"
 
 
-def record_number(identifier: str) -> int:
+def record_number(identifier: Column) -> Column:
     """The number that ``record_id`` was given."""
-    number = uuid.UUID(identifier.strip("<>")).int
-    return number - (1 << 64) if number >> 63 else number
+    digits = F.regexp_replace(identifier, "[->]", "")
+    return F.conv(F.right(digits, F.lit(16)), 16, -10).cast("long")
 
 
 def build_record(number: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
