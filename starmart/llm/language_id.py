@@ -39,6 +39,10 @@ BUCKETS = 1 << 16
 #: A language uses a script if at least this share of its training letters is written in it.
 SCRIPT_SHARE = 0.01
 UNDETERMINED = "und"
+#: What a change of language costs, in units of log-probability.
+SWITCH_PENALTY = 12.0
+#: Letters and other characters labelled together, which bounds a worker's memory.
+CHARS_AT_ONCE = 8_000_000
 
 
 @cache
@@ -157,34 +161,42 @@ def train_languages(docs: DataFrame, docs_per_language: int = 2000) -> LanguageM
                          (shares >= SCRIPT_SHARE).T.copy())
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
+def _label(texts: list[str | None], model: LanguageModel, switch_penalty: float) -> Iterator[tuple]:
+    """Language, share of letters and spans of each text."""
+    scored = [model.word_scores(t if t and model.languages else "") for t in texts]
+    labels = viterbi([s for s, _ in scored], switch_penalty) if any(len(s) for s, _ in scored) else []
+    for i, (_, letters) in enumerate(scored):
+        if not len(letters):
+            yield UNDETERMINED, 0.0, []
+            continue
+        held = np.bincount(labels[i], weights=letters, minlength=len(model.languages))
+        turns = np.concatenate(([0], np.flatnonzero(np.diff(labels[i])) + 1, [len(letters)]))
+        yield model.languages[held.argmax()], held.max() / held.sum(), [
+            {"lang": model.languages[labels[i][a]], "first_word": int(a), "n_words": int(b - a)}
+            for a, b in zip(turns[:-1], turns[1:])]
+
+
+def _labelled(text: str, model: LanguageModel, switch_penalty: float) -> Column:
+    """The labels of column ``text`` as a struct ``(lang_pred, score, spans)``."""
+
+    @F.pandas_udf("lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>")
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            part = np.cumsum([len(t or "") for t in batch]) // CHARS_AT_ONCE
+            rows = [row for _, texts in batch.groupby(part) for row in _label(texts.to_list(), model, switch_penalty)]
+            yield pd.DataFrame(rows, columns=["lang_pred", "score", "spans"])
+
+    return label(text)
+
+
+def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``(doc_id, lang_pred, score, spans)`` of every row.
 
     ``spans`` lists the text's runs of one language with first word and number of words, a word being a
     run of letters.  ``lang_pred`` is the language of most letters and ``score`` its share of them.  Null
     texts, texts without letters and all texts under an empty model are ``und`` with score 0.
     """
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n_languages = len(model.languages)
-        for batch in batches:
-            scored = [model.word_scores(t if t and n_languages else "") for t in batch["text"]]
-            labels = viterbi([s for s, _ in scored], switch_penalty) if any(len(s) for s, _ in scored) else None
-            rows = []
-            for i, (doc_id, (_, letters)) in enumerate(zip(batch["doc_id"], scored)):
-                if not len(letters):
-                    rows.append((doc_id, UNDETERMINED, 0.0, []))
-                    continue
-                held = np.bincount(labels[i], weights=letters, minlength=n_languages)
-                turns = np.concatenate(([0], np.flatnonzero(np.diff(labels[i])) + 1, [len(letters)]))
-                spans = [{"lang": model.languages[labels[i][a]], "first_word": int(a), "n_words": int(b - a)}
-                         for a, b in zip(turns[:-1], turns[1:])]
-                rows.append((doc_id, model.languages[held.argmax()], held.max() / held.sum(), spans))
-            yield pd.DataFrame(rows, columns=["doc_id", "lang_pred", "score", "spans"])
-
-    return docs.select("doc_id", "text").mapInPandas(
-        label, "doc_id long, lang_pred string, score double, "
-               "spans array<struct<lang: string, first_word: int, n_words: int>>")
+    return docs.select("doc_id", _labelled("text", model, switch_penalty).alias("label")).select("doc_id", "label.*")
 
 
 def id_fold(folds: int) -> Column:
@@ -194,5 +206,5 @@ def id_fold(folds: int) -> Column:
 
 def in_known_languages(docs: DataFrame, model: LanguageModel, min_share: float = 0.3) -> DataFrame:
     """``docs`` without texts that have no letters or in which no language has ``min_share`` of them."""
-    kept = label_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).where(F.col("score") >= min_share)
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    label = _labelled("text", model, SWITCH_PENALTY)
+    return docs.where((label["lang_pred"] != UNDETERMINED) & (label["score"] >= min_share))

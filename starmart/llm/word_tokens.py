@@ -13,8 +13,8 @@ from struct import pack
 
 from tokenizers import Tokenizer
 
-#: Entries a cache may hold before it starts afresh; bounds a worker's memory to about 200 MB.
-CACHE_ENTRIES = 800_000
+#: Entries a cache may hold before it starts afresh; bounds a worker's memory to about 100 MB.
+CACHE_ENTRIES = 400_000
 
 
 def _packed(ids: list[int]) -> bytes:
