@@ -42,7 +42,7 @@ UNDETERMINED = "und"
 #: What a change of language costs, in units of log-probability.
 SWITCH_PENALTY = 12.0
 #: Letters and other characters labelled together, which bounds a worker's memory.
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 4_000_000
 
 
 @cache

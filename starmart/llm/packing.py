@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.word_tokens import word_ids
+from starmart.llm.word_tokens import WordIds
 from starmart.session import shared_root
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = 4096, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = word_ids(tokenizer_path).text_ids
+        ids_of = WordIds(tokenizer_path).text_ids
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

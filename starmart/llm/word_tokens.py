@@ -1,20 +1,19 @@
 """Token ids of whole texts, looked up word by word.
 
 A tokenizer that never merges across white space gives a text the ids of its words, one after the
-other.  Words repeat, so a worker tokenizes each distinct word once and joins the remembered ids.
+other.  Words repeat, so a task tokenizes each distinct word once and joins the remembered ids.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from os.path import commonprefix
 from struct import pack
 
 from tokenizers import Tokenizer
 
-#: Entries a cache may hold before it starts afresh; bounds a worker's memory to about 100 MB.
-CACHE_ENTRIES = 400_000
+#: Entries a cache may hold before it starts afresh; bounds a task's memory to about 200 MB.
+CACHE_ENTRIES = 800_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -63,9 +62,3 @@ class WordIds(dict):
     def text_ids(self, text: str | None) -> bytes:
         """All ids of a text, without special tokens around it; a null text has none."""
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
-
-
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    """The tokenizer at ``path`` with its caches, kept for as long as the Python worker lives."""
-    return WordIds(path)
