@@ -126,7 +126,7 @@ def viterbi(scores: list[np.ndarray], switch_penalty: float) -> list[np.ndarray]
     return found
 
 
-def train_languages(docs: DataFrame, docs_per_language: int = 2000) -> LanguageModel:
+def train_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageModel:
     """Trigram model of the values of ``lang``, from at most ``docs_per_language`` texts of each.
 
     The texts are those whose ids hash lowest, so the choice depends neither on order nor on partitions.
