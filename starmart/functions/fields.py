@@ -13,8 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUOTED = r'"(?:[^"]|"")*"'
-INTEGER = r"^-?[0-9]+(\.0)?$"
-DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER = r"^-?[0-9]+(\.0)?\z"
+DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 CSV_OPTIONS = {"sep": "|", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
 
@@ -38,7 +38,7 @@ def split_fields(line: Column, n: int) -> Column:
 def typed_value(text: Column, kind: str) -> Column:
     """The field text as ``kind`` (int, bigint, double, string); NULL when it does not fit."""
     if kind in ("int", "bigint"):
-        return F.when(text.rlike(INTEGER), F.regexp_replace(text, r"\.0$", "").try_cast(kind))
+        return F.when(text.rlike(INTEGER), F.regexp_replace(text, r"\.0\z", "").try_cast(kind))
     if kind == "double":
         return F.when(text.rlike(DECIMAL), text.try_cast("double"))
     return text

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key, row_hash_key, value_text
 from starmart.model import CANCER_STAR, Dimension, Fact, FactPart, Star, View
-from starmart.sources.feeds import spread
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -106,7 +105,7 @@ def fact_rows(feed: DataFrame, fact: Fact, star: Star = CANCER_STAR, nulls: str
     row_id = row_hash_key(separator, [_part_text(p) for p in fact.parts], nulls=nulls)
     cols = [row_id.alias(fact.id_column), separator.alias(sep_dim.id_column)]
     cols += [_part_output(p, star) for p in fact.parts]
-    return spread(feed.where(label_filter(fact))).select(*cols)
+    return feed.where(label_filter(fact)).select(*cols)
 
 
 def double_columns(fact: Fact) -> list[str]:
@@ -202,5 +201,5 @@ def view_rows_from_feed(feed: DataFrame, view: View, star: Star = CANCER_STAR) -
     label_of = {p.dimension: p.column for p in (fact.separator, *fact.parts) if p.dimension}
     out_cols = [F.col(label_of[vc.dimension]).alias(vc.column) if vc.dimension else F.col(vc.column)
                 for vc in view.columns]
-    rows = spread(feed.where(label_filter(fact))).select(row_id.alias(fact.id_column), *out_cols)
+    rows = feed.where(label_filter(fact)).select(row_id.alias(fact.id_column), *out_cols)
     return collapse_by_id(rows, fact.id_column, double_columns(fact)).drop(fact.id_column)

@@ -73,7 +73,7 @@ SELECT * FROM r WHERE rank <= 10
 
 
 def _counted(store: StarStore, names) -> DataFrame:
-    return union_all([store.table(n).groupBy(F.lit(n).alias("view_name")).agg(F.count("*").alias("n_rows"))
+    return union_all([store.table(n).agg(F.count("*").alias("n_rows")).select(F.lit(n).alias("view_name"), "n_rows")
                       for n in names])
 
 

@@ -7,6 +7,8 @@ after it; they suit full rebuilds, while incremental refreshes use the hash keys
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,3 +113,39 @@ SELECT m.YEAR, m.SEX, m.AGE_GROUP_YEARS, m.CANCER_GROUP_SITE, m."COUNT" AS COUNT
 FROM m JOIN i ON m.YEAR = i.YEAR AND m.SEX = i.SEX AND m.AGE_GROUP_YEARS = i.AGE_GROUP_YEARS
   AND m.CANCER_GROUP_SITE = i.CANCER_GROUP_SITE
 """
+
+
+def publish_cancer_stats_view(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:
+    """Publish the drill-across as a stored view, append later rows to its tables, and count its pairs by year.
+
+    The view belongs to its store's database, so another store's view of that name stays as it is.
+    """
+    store = StarStore.fresh(spark, "stats_view")
+    feeds = {name.upper(): read_table(spark, data_dir, name) for name in ("incidence", "mortality")}
+    early = F.col("LOADED_AT") < F.lit(cutoff)
+    for name, rows in feeds.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE {store.name(name)} ({columns}) USING parquet LOCATION '{store.path('raw', name)}'")
+        rows.where(early).write.insertInto(store.name(name))
+    sides = [f"(SELECT DISTINCT {', '.join(f'`{c}`' for c in RECORD)} FROM {store.name(t)})" for t in ("MORTALITY", "INCIDENCE")]
+    store.publish_view("CANCER_STATS_VIEW",
+                       f"SELECT {', '.join(CELL)}, m.`COUNT` AS COUNT_MORTALITY, i.`COUNT` AS COUNT_INCIDENCE "
+                       f"FROM {sides[0]} m JOIN {sides[1]} i USING ({', '.join(CELL)})")
+    view = store.table("CANCER_STATS_VIEW")
+    before = view.groupBy("YEAR").agg(F.count("*").alias("pairs_before")).checkpoint()
+    for name, rows in feeds.items():
+        rows.where(~early).write.insertInto(store.name(name))
+    after = store.table("CANCER_STATS_VIEW").groupBy("YEAR").agg(F.count("*").alias("pairs_after"))
+    return after.join(before, "YEAR", "left").select(
+        "YEAR", F.coalesce("pairs_before", F.lit(0)).alias("pairs_before"), "pairs_after")
+
+
+_PAIRS_SQL = """SELECT YEAR, count(*) AS n
+  FROM (SELECT DISTINCT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, "COUNT" FROM mortality WHERE {when}) m
+  JOIN (SELECT DISTINCT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, "COUNT" FROM incidence WHERE {when}) i
+  USING (YEAR, SEX, AGE_GROUP_YEARS, CANCER_GROUP_SITE) GROUP BY YEAR"""
+
+PUBLISHED_CANCER_STATS_SQL = f"""
+WITH b AS ({_PAIRS_SQL.format(when="LOADED_AT < TIMESTAMP '2024-06-01'")}), a AS ({_PAIRS_SQL.format(when="true")})
+SELECT YEAR, coalesce(b.n, 0) AS pairs_before, a.n AS pairs_after FROM a LEFT JOIN b USING (YEAR)
+"""

@@ -91,7 +91,8 @@ def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = df.groupBy(*df.columns).agg(F.count("*").alias("n"))
         records = rows.groupBy(*feed.column_names).agg(F.sum("n").alias("n"), F.count("*").alias("k"))
         frames.append(records.agg(
-            F.sum("n").cast("bigint").alias("n_rows"), F.sum("k").cast("bigint").alias("n_distinct_rows"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
             F.count("*").alias("n_distinct_records"),
         ).select(F.lit(feed.name).alias("feed"), "*"))
     return union_all(frames)

@@ -43,9 +43,9 @@ def table_change_feed(spark: SparkSession, data_dir: str, cutoff: datetime = DEF
         jobs.append(job)
 
     _in_two_loads(spark, data_dir, raw, FEEDS, cutoff, run)
-    return union_all([jobs[-1].delivered(f).groupBy(F.lit(f).alias("feed")).agg(
+    return union_all([jobs[-1].delivered(f).agg(
         F.count("*").alias("rows_delivered"), F.min("LOADED_AT").alias("first_loaded_at"),
-        F.max("LOADED_AT").alias("last_loaded_at")) for f in FEEDS])
+        F.max("LOADED_AT").alias("last_loaded_at")).select(F.lit(f).alias("feed"), "*") for f in FEEDS])
 
 
 TABLE_CHANGE_FEED_SQL = " UNION ALL ".join(

@@ -7,19 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.model import CANCER_STAR, Star
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Used before heavy per-row work (hashing, parsing): a file with one or two row groups
-    scans as one or two tasks, which would leave that work on as many cores.  Wide inputs
-    (many files or row groups) are returned unchanged, so at scale this adds no shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from starmart.functions.fields import parse_record
 from starmart.model import CANCER_STAR, Feed, Star
 from starmart.sources.catalog import StarStore
-from starmart.sources.feeds import spread
 
 LANDING = ["file_name", "landed_at"]
 LOADED_FILES = "LOADED_FILES"
@@ -45,25 +44,30 @@ def feed_of(file_name) -> F.Column:
 def feed_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Typed records of one feed's files (header lines left out) with ``reason`` for invalid ones."""
     values, reason = parse_record(F.col("line"), feed_columns(feed))
-    mine = spread(lines.where((feed_of(F.col("file_name")) == feed.name) & (F.col("line_no") > 1)))
+    mine = lines.where((feed_of(F.col("file_name")) == feed.name) & (F.col("line_no") > 1))
     return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"))
 
 
 def legacy_records(lines: DataFrame) -> DataFrame:
     """Typed records of legacy files: no header, twelve fields each."""
     values, reason = parse_record(F.col("line"), LEGACY_COLUMNS)
-    mine = spread(lines.where(F.col("file_name").startswith("legacy/")))
+    mine = lines.where(F.col("file_name").startswith("legacy/"))
     return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"))
 
 
-def landing_status(records: DataFrame, already_loaded: DataFrame | None = None) -> DataFrame:
+def landing_status(records: DataFrame, already_loaded: DataFrame | None = None,
+                   landed: DataFrame | None = None) -> DataFrame:
     """One row per landing: status, rows loaded and bad records.
 
     Per file name, the earliest landing without bad records loads; landings after it are
-    skipped, earlier ones failed.  A name in ``already_loaded`` is skipped altogether.
+    skipped, earlier ones failed.  A name in ``already_loaded`` is skipped altogether.  ``landed``
+    adds the landings that hold no record, such as files with only a header: they load no rows.
     """
     landings = records.groupBy(*LANDING).agg(
         F.count("*").alias("n_records"), F.count("reason").alias("n_bad"))
+    if landed is not None:
+        landings = (landed.select(*LANDING).distinct().join(landings, LANDING, "left")
+                    .select(*LANDING, *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_records", "n_bad")]))
     first_good = landings.where(F.col("n_bad") == 0).groupBy("file_name").agg(
         F.min("landed_at").alias("first_good"))
     out = landings.join(first_good, "file_name", "left")
@@ -132,12 +136,18 @@ class RawLoader:
         self.store.table(LOADED_FILES).where(F.col("load_id") != load_id).write.mode("overwrite").parquet(
             f"{stage_path}/_loaded_before")
         registry = spark.read.parquet(f"{stage_path}/_loaded_before")
+        # One pass over the landed lines; each feed then reads its own part.
+        (lines.withColumn("feed", feed_of(F.col("file_name"))).where(F.col("feed").isin([f.name for f in self.star.feeds]))
+         .write.mode("overwrite").partitionBy("feed").parquet(f"{stage_path}/_lines"))
+        landed_lines = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in lines.schema)}, "
+                                         "feed string").parquet(f"{stage_path}/_lines")
         reports = []
         for feed in self.star.feeds:
             path = f"{stage_path}/{feed.name}"
-            feed_records(lines, feed).write.mode("overwrite").parquet(path)
+            mine = landed_lines.where(F.col("feed") == feed.name)
+            feed_records(mine, feed).write.mode("overwrite").parquet(path)
             records = spark.read.parquet(path)
-            report = landing_status(records, registry.where(F.col("feed") == feed.name))
+            report = landing_status(records, registry.where(F.col("feed") == feed.name), mine)
             report_path = f"{stage_path}/_report_{feed.name}"
             report.withColumn("feed", F.lit(feed.name)).write.mode("overwrite").parquet(report_path)
             report = spark.read.parquet(report_path)

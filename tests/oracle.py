@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("incidence", "mortality", "survival", "incidence_territory", "legacy_incidence", "landing_lines",
-          "sheet_cells")
+          "sheet_cells", "workbook_files", "orders", "customer")
 
 
 def data_dir(sf: str) -> str:
