@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.fields import field_problem, typed_value
+from starmart.model import CANCER_STAR
+from starmart.operators.merge import now_utc
+from starmart.operators.star import union_all
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_table
-from starmart.sources.landing import LANDING, QUARANTINE, RawLoader, landing_status, legacy_records
+from starmart.sources.landing import LANDING, QUARANTINE, RawLoader, feed_columns, landing_status, legacy_records
+from starmart.sources.workbooks import DATA_SHEETS, DataSheet
+from starmart.sources.xlsx import decode_files
+
+#: What a loaded record may hold, over all feeds.
+RECORD_COLUMNS = {
+    "DATA_TYPE": "string", "CANCER_GROUP_SITE": "string", "YEAR": "int", "PERIOD_YEARS": "string", "SEX": "string",
+    "AGE_GROUP_YEARS": "string", "STATE_OR_TERRITORY": "string", "YEARS_AFTER_DIAGNOSIS": "int", "COUNT": "bigint",
+    "SURVIVAL": "double", "CI_95_LOWER_BOUND": "double", "CI_95_UPPER_BOUND": "double",
+}
 
 
 def load_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +49,52 @@ def load_legacy_files(spark: SparkSession, data_dir: str) -> DataFrame:
               f"USING parquet LOCATION '{store.path('raw', 'legacy_incidence')}'")
     rows.select(*store.table("RAW_INCIDENCE_LEGACY").columns).write.insertInto(store.name("RAW_INCIDENCE_LEGACY"))
     return store.table("RAW_INCIDENCE_LEGACY")
+
+
+def sheet_records(sheet_rows: DataFrame, layout: DataSheet) -> DataFrame:
+    """Typed records of one feed's data sheets, with ``problem`` where a cell does not fit its column."""
+    value = F.exists("cells", lambda c: c.isNotNull() & (c != ""))
+    in_sheet = Window.partitionBy("workbook")
+    body = (sheet_rows.where(F.col("sheet") == layout.sheet).withColumn("filled", value)
+            .withColumn("last", F.max(F.when(F.col("filled"), F.col("row_idx"))).over(in_sheet))
+            .where(F.col("filled") & (F.col("row_idx") > layout.preamble_rows + 1)
+                   & (F.col("row_idx") <= F.col("last") - layout.footer_rows)))
+    feed = next(f for f in CANCER_STAR.feeds if f.name == layout.feed)
+    columns = feed_columns(feed)
+    cells = [F.get("cells", F.lit(i)) for i in range(len(columns))]
+    texts = [F.when((c != "") & (c != layout.sentinel), c) for c in cells]
+    if layout.year_position:
+        body = body.where(texts[layout.year_position - 1].isNotNull())
+    problems = [field_problem(t, kind, limit, name) for t, (name, kind, limit) in zip(texts, columns)]
+    return body.select(F.col("workbook").alias("path"), "row_idx", F.coalesce(*problems).alias("problem"),
+                       *[typed_value(t, kind).alias(name) for t, (name, kind, _) in zip(texts, columns)])
+
+
+def load_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load report workbooks into the typed raw tables straight from their files; one row per loaded sheet row.
+
+    A file that cannot be read, or in which any record has a cell that does not fit, loads nothing and is
+    listed in the store's table ``FAILED_WORKBOOKS``.
+    """
+    store = StarStore.fresh(spark, "workbook_load")
+    loader, stamp = RawLoader(store), now_utc()
+    files = read_table(spark, data_dir, "workbook_files")
+    decoded = store.path("staging", "sheet_rows")
+    decode_files(files).write.parquet(decoded)
+    loaded = []
+    for layout in DATA_SHEETS:
+        feed = next(f for f in CANCER_STAR.feeds if f.name == layout.feed)
+        staged = store.path("staging", "records", feed.name)
+        sheet_records(spark.read.parquet(decoded), layout).write.parquet(staged)
+        records = spark.read.parquet(staged)
+        good = records.join(records.where("problem IS NOT NULL").select("path").distinct(), "path", "left_anti")
+        loader.append(feed, good.select("*", F.col("path").alias("SOURCE_FILE"), F.lit(stamp).alias("LOADED_AT")), "workbooks")
+        renamed = good.withColumnRenamed(feed.type_column, "DATA_TYPE")
+        loaded.append(renamed.select("path", "row_idx", F.lit(feed.name).alias("feed"), *[
+            F.col(c) if c in renamed.columns else F.lit(None).cast(kind).alias(c) for c, kind in RECORD_COLUMNS.items()]))
+    rows = union_all(loaded)
+    failed = files.select("path").join(rows.select("path").distinct(), "path", "left_anti")
+    spark.sql(f"CREATE TABLE {store.name('FAILED_WORKBOOKS')} (path string) USING parquet "
+              f"LOCATION '{store.path('raw', '_failed_workbooks')}'")
+    failed.write.insertInto(store.name("FAILED_WORKBOOKS"))
+    return rows

@@ -119,6 +119,12 @@ class RawLoader:
         out.update({f.name.upper(): f"raw/{f.name}" for f in self.star.feeds})
         return out
 
+    def append(self, feed: Feed, rows: DataFrame, load_id: str) -> None:
+        """Add typed rows with SOURCE_FILE and LOADED_AT to a feed's raw table; the same load replaces its own rows."""
+        table = self.raw_table(feed)
+        self._write(rows, table, load_id, "rows")
+        self.store.spark.catalog.refreshTable(self.store.name(table))
+
     def load(self, lines: DataFrame, load_id: str | None = None) -> DataFrame:
         """Load every feed file of ``lines``; returns the per-landing report.
 

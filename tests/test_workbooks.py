@@ -1,9 +1,12 @@
 """Workbook conversion: the written delimited files read back to the converted records."""
 
 import os
+import xml.etree.ElementTree as ET
 from collections import Counter
 
+from starmart.plans.loading import load_workbook_files
 from starmart.plans.workbooks import WRITE_OPTIONS, convert_workbooks
+from starmart.sources import xlsx
 from starmart.sources.workbooks import DATA_SHEETS
 
 
@@ -18,3 +21,16 @@ def test_converted_files_round_trip(spark, sf001, tmp_path):
         back = spark.read.schema(ddl).options(**options).csv(os.path.join(out, target))
         want = Counter(tuple(r.fields) for r in records.where(records.target == target).collect())
         assert Counter(tuple(r) for r in back.collect()) == want
+
+
+def test_workbooks_load_straight_from_files(spark, sf001):
+    """Damaged files load nothing; text runs are joined, phonetic guides left out, rows counted by position."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    node = ET.fromstring(f'<si xmlns="{main}"><r><t>Lung </t></r><r><t>cancer</t></r><rPh sb="0" eb="1"><t>x</t></rPh></si>')
+    assert xlsx._text(node) == "Lung cancer"
+    files = spark.read.parquet(os.path.join(sf001, "workbook_files.parquet"))
+    damaged = files.selectExpr("path", "substring(content, 1, 200) AS content")
+    assert xlsx.decode_files(damaged).count() == 0
+    loaded = load_workbook_files(spark, sf001)
+    assert loaded.count() == loaded.select("path", "row_idx").distinct().count() > 0
+    assert loaded.where("row_idx <= 6 OR (feed <> 'survival' AND YEAR IS NULL)").count() == 0
