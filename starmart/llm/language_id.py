@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import shared_root
+
 #: Blocks of letters by script: first and last code point.
 SCRIPT_RANGES = {
     "Latin": [(0x41, 0x24F), (0x1E00, 0x1EFF)],
@@ -132,9 +134,14 @@ def train_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageM
     The texts are those whose ids hash lowest, so the choice depends neither on order nor on partitions.
     Rows without text or language teach nothing.
     """
+    shared_root(docs.sparkSession)
     known = docs.where("lang is not null and text is not null")
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(lowest))
+    # Three times as many ids as are needed hash below this share, so no language is ranked as a whole.
+    shares = known.groupBy("lang").agg((F.lit(3.0 * docs_per_language) / F.count("*")).alias("share"))
+    hashed = known.select("doc_id", "lang", (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0 ** 53)).alias("hash"))
+    lowest = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = (hashed.join(shares.checkpoint(), "lang").where(F.col("hash") < F.col("share"))
+              .withColumn("place", F.row_number().over(lowest))
               .where(F.col("place") <= docs_per_language).select("doc_id").distinct())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
