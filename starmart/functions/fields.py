@@ -53,18 +53,24 @@ def field_problem(text: Column, kind: str, limit: int | None, name: str) -> Colu
     return F.when(text.isNotNull() & typed_value(text, kind).isNull(), F.lit(f"{name} is not a valid {kind}"))
 
 
-def parse_record(line: Column, columns: Sequence[tuple[str, str, int | None]]) -> tuple[list[Column], Column]:
-    """Typed columns and the first reason a record is invalid (NULL for a valid record).
+def parse_record(line: Column, columns: Sequence[tuple[str, str, int | None]]
+                 ) -> tuple[list[Column], Column, Column, Column]:
+    """Typed columns, the first reason a record is invalid (NULL for a valid one), and what is wrong with it.
 
-    ``columns`` are ``(name, type, max length)`` in field order.
+    ``columns`` are ``(name, type, max length)`` in field order.  The last two columns say whether its
+    types fail (the field count or a number) and whether, with the right count, a label is too long.
     """
     n = len(columns)
     fields = split_fields(line, n)
     texts = [fields.getField(f"f{i}") for i in range(n)]
     values = [typed_value(t, kind).alias(name) for t, (name, kind, _) in zip(texts, columns)]
     count = field_count(line)
+    malformed = unbalanced_quote(line) | (count != n)
+    problems = {kind_is_text: F.coalesce(F.lit(None).cast("string"), *[
+        field_problem(t, kind, limit, name) for t, (name, kind, limit) in zip(texts, columns)
+        if (kind == "string") == kind_is_text]).isNotNull() for kind_is_text in (True, False)}
     reason = (F.when(unbalanced_quote(line), F.lit("unbalanced quote"))
-              .when(count != n, F.format_string(f"%d fields, expected {n}", count)))
-    for t, (name, kind, limit) in zip(texts, columns):
-        reason = reason.when(field_problem(t, kind, limit, name).isNotNull(), field_problem(t, kind, limit, name))
-    return values, reason
+              .when(count != n, F.format_string(f"%d fields, expected {n}", count))
+              .otherwise(F.coalesce(*[field_problem(t, kind, limit, name)
+                                      for t, (name, kind, limit) in zip(texts, columns)])))
+    return values, reason, malformed | problems[False], ~malformed & problems[True]

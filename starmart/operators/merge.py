@@ -12,14 +12,14 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmart.model import Dimension, Fact, Star, View
+from starmart.model import CANCER_STAR, Dimension, Fact, Star, View
 from starmart.functions.keys import hash_key
 from starmart.operators.star import (
-    double_columns, fact_columns, fact_rows, label_filter, labels_by_dimension, partition_value,
+    build_fact, double_columns, fact_columns, fact_rows, label_filter, labels_by_dimension, partition_value,
 )
 from starmart.sources.catalog import AUDIT_COLUMN, StarStore
 
@@ -128,6 +128,24 @@ def merge_fact(store: StarStore, fact: Fact, feed_rows: DataFrame, stamp: dateti
     store.overwrite_partitions(fact.name, upsert_hashed(target, source, fact.id_column, double_columns(fact)), part)
 
 
+def rebuild_fact(store: StarStore, fact: Fact, feed_rows: DataFrame, first_year: int, stamp: datetime) -> None:
+    """Replace a year-based fact's partitions from ``first_year`` on by what the raw feed gives.
+
+    Earlier years and rows without a year keep their files and audit times.  A year the feed no
+    longer has is emptied.  Only the chosen years are read, from the feed as from the table.
+    """
+    ensure_fact(store, fact, feed_rows.schema)
+    part = fact.partition_column
+    chosen = F.col(part) >= first_year
+    stored_years = set(touched_partition_values(store.table(fact.name).where(chosen), part))
+    wanted = feed_rows.where(chosen)
+    feed_years = set(touched_partition_values(wanted.where(label_filter(fact)), part))
+    if feed_years:
+        store.overwrite_partitions(fact.name, _with_audit(build_fact(wanted, fact, store.star), stamp), part)
+    for year in sorted(stored_years - feed_years):
+        store.clear_partition(fact.name, part, year)
+
+
 def view_sql(store: StarStore, view: View) -> str:
     """SQL of a dashboard view over the stored tables: the fact joined to its dimensions."""
     star = store.star
@@ -156,6 +174,21 @@ def publish_views(store: StarStore) -> list[str]:
     return published
 
 
+def open_star(spark: SparkSession, root: str, star: Star = CANCER_STAR) -> StarStore:
+    """The star kept in a storage folder, ready to query, whichever process wrote it.
+
+    The catalog of a new process may know none of its tables; they are declared again over the
+    files, and the views over them.  Relations without files are empty.
+    """
+    store = StarStore(spark, root, star)
+    for dim in star.dimensions:
+        ensure_dimension(store, dim)
+    for fact in star.facts:
+        ensure_fact(store, fact, spark.createDataFrame([], star.feed(fact.feed).raw_ddl).schema)
+    publish_views(store)
+    return store
+
+
 def batch_members(store: StarStore, batch: Mapping[str, DataFrame], dims: list[Dimension]) -> DataFrame | None:
     """Distinct (dimension, label) pairs of a batch for all ``dims``, staged once.
 
@@ -167,6 +200,7 @@ def batch_members(store: StarStore, batch: Mapping[str, DataFrame], dims: list[D
     pairs = labels_by_dimension(batch, dims).where(F.col("label").isNotNull()).distinct()
     path = store.path("staging", "members", uuid.uuid4().hex[:12])
     pairs.write.parquet(path)
+    store.supersede(path)
     return store.spark.read.parquet(path)
 
 

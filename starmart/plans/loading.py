@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.fields import field_problem, typed_value
-from starmart.model import CANCER_STAR
+from starmart.model import CANCER_STAR, Feed
 from starmart.operators.merge import now_utc
 from starmart.operators.star import union_all
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_table
-from starmart.sources.landing import LANDING, QUARANTINE, RawLoader, feed_columns, landing_status, legacy_records
+from starmart.sources.landing import (
+    LANDING, QUARANTINE, RawLoader, feed_columns, landed_folder, landing_status, legacy_records,
+)
 from starmart.sources.workbooks import DATA_SHEETS, DataSheet
 from starmart.sources.xlsx import decode_files
 
@@ -26,7 +30,30 @@ RECORD_COLUMNS = {
 def load_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed feed file into the four raw tables; one status row per landing."""
     store = StarStore.fresh(spark, "raw_load")
-    return RawLoader(store).load(read_table(spark, data_dir, "landing_lines"))
+    return RawLoader(store).load(read_table(spark, data_dir, "landing_lines")).drop("type_failures", "length_failures")
+
+
+def raw_table_lengths_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed feed files and tell over-long labels from failed types, per landing."""
+    store = StarStore.fresh(spark, "raw_lengths")
+    return RawLoader(store).load(read_table(spark, data_dir, "landing_lines")).drop("bad_records")
+
+
+def load_feed_folder(spark: SparkSession, folder: str, store: StarStore) -> DataFrame:
+    """Load a folder of feed files into a store's raw tables; returns every record they then hold.
+
+    File names loaded before are skipped, so loading the folder again adds nothing.
+    """
+    loader = RawLoader(store)
+    loader.load(landed_folder(spark, folder, store.path("staging", "folders", uuid.uuid4().hex[:12])))
+    return union_all([as_record(store.table(loader.raw_table(feed)), feed, ["SOURCE_FILE"]) for feed in CANCER_STAR.feeds])
+
+
+def as_record(rows: DataFrame, feed: Feed, first: list[str]) -> DataFrame:
+    """A feed's rows with the columns of all feeds: the columns ``first``, the feed's name, then the fields."""
+    renamed = rows.withColumnRenamed(feed.type_column, "DATA_TYPE")
+    return renamed.select(*first, F.lit(feed.name).alias("feed"), *[
+        F.col(c) if c in renamed.columns else F.lit(None).cast(kind).alias(c) for c, kind in RECORD_COLUMNS.items()])
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +116,7 @@ def load_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
         records = spark.read.parquet(staged)
         good = records.join(records.where("problem IS NOT NULL").select("path").distinct(), "path", "left_anti")
         loader.append(feed, good.select("*", F.col("path").alias("SOURCE_FILE"), F.lit(stamp).alias("LOADED_AT")), "workbooks")
-        renamed = good.withColumnRenamed(feed.type_column, "DATA_TYPE")
-        loaded.append(renamed.select("path", "row_idx", F.lit(feed.name).alias("feed"), *[
-            F.col(c) if c in renamed.columns else F.lit(None).cast(kind).alias(c) for c, kind in RECORD_COLUMNS.items()]))
+        loaded.append(as_record(good, feed, ["path", "row_idx"]))
     rows = union_all(loaded)
     failed = files.select("path").join(rows.select("path").distinct(), "path", "left_anti")
     spark.sql(f"CREATE TABLE {store.name('FAILED_WORKBOOKS')} (path string) USING parquet "

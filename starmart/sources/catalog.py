@@ -2,21 +2,25 @@
 
 Parquet tables cannot ``MERGE``, so dimensions are rewritten into a fresh version folder
 and the table is pointed at it, while facts replace only the partitions a batch touches
-(dynamic partition overwrite).  Files of earlier versions are left in place.
+(dynamic partition overwrite).  Versions are numbered, so a process that knows only the root
+folder finds the current one and its catalog can be filled again from the files.  Earlier
+versions stay until ``clean`` removes them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.model import CANCER_STAR, Star
 from starmart.session import new_run_dir
+from starmart.sources import storage
 
 AUDIT_COLUMN = "META_UPDATED_AT"
+FIRST_VERSION = "v00000000"
 _SAFE_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 
 
@@ -29,18 +33,20 @@ def _check(name: str) -> str:
 class StarStore:
     """The stored star of one model: tables, views and their files."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str, star: Star = CANCER_STAR):
+    def __init__(self, spark: SparkSession, root: str, star: Star = CANCER_STAR):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = _check(database)
+        folder = re.sub(r"\W", "_", self.root.rsplit("/", 1)[-1])
+        self.database = f"{folder}_{hashlib.md5(self.root.encode()).hexdigest()[:8]}".lower()
         self.star = star
+        self._written: dict[str, str] = {}  # where this object wrote each table's current rows
+        self._superseded: list[str] = []
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, star: Star = CANCER_STAR) -> "StarStore":
         """A new, empty store in its own folder below the shared root."""
-        root = new_run_dir(spark, label)
-        return cls(spark, root, f"starmart_{_check(label)}_{uuid.uuid4().hex[:10]}", star)
+        return cls(spark, new_run_dir(spark, _check(label)), star)
 
     # -- names and lookups -------------------------------------------------------------
     def name(self, relation: str) -> str:
@@ -67,9 +73,10 @@ class StarStore:
 
     # -- tables ------------------------------------------------------------------------
     def ensure_target(self, relation: str, schema: StructType, partition: str | None = None) -> bool:
-        """Create ``relation`` empty with ``schema`` plus the audit column if it is missing.
+        """Create ``relation`` with ``schema`` plus the audit column if the catalog lacks it.
 
-        Returns True when the table was created.  An existing table is left as it is.
+        The table is empty unless an earlier process left its rows in the store's folder.  Returns
+        True when the table was created.  An existing table is left as it is.
         """
         if self.table_exists(relation):
             return False
@@ -78,19 +85,49 @@ class StarStore:
         # The overwrite mode is a property of the table, so a partition overwrite leaves the other
         # partitions alone whatever the session is set to.
         parted = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition}`)" if partition else ""
-        location = self.path("tables", relation, uuid.uuid4().hex[:12])
+        # A partitioned table keeps its first folder; others live in their last completely written one.
+        complete = [] if partition else [v for v in self._versions(relation) if storage.exists(
+            self.spark, self.path("tables", relation, v, "_SUCCESS"))]
+        location = self.path("tables", relation, complete[-1] if complete else FIRST_VERSION)
         self.spark.sql(
             f"CREATE TABLE {self.name(relation)} ({', '.join(cols)}) USING parquet{parted} LOCATION '{location}'"
         )
+        if partition and storage.exists(self.spark, location):
+            self.spark.sql(f"ALTER TABLE {self.name(relation)} RECOVER PARTITIONS")
         return True
 
+    def _versions(self, relation: str) -> list[str]:
+        return storage.subfolders(self.spark, self.path("tables", relation))
+
+    def point_at(self, relation: str, location: str) -> None:
+        """Make ``relation`` read the rows just written to ``location``."""
+        self.spark.sql(f"ALTER TABLE {self.name(relation)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.name(relation))
+        before = self._written.get(relation)
+        if before and before != location:
+            self.supersede(before)
+        self._written[relation] = location
+
+    def supersede(self, folder: str) -> None:
+        """Mark a folder this object wrote as no longer needed."""
+        self._superseded.append(folder)
+
+    def clean(self) -> list[tuple[str, int]]:
+        """Remove superseded folders; returns each one's path below the root and the bytes freed.
+
+        Only folders that this object wrote are removed.  Call it between refreshes, when no query
+        still reads an earlier version.
+        """
+        folders, self._superseded = self._superseded, []
+        return [(f[len(self.root) + 1:], storage.remove(self.spark, f)) for f in folders]
+
     def replace_table(self, relation: str, rows: DataFrame) -> None:
         """Write ``rows`` to a new version folder and point the table at it."""
-        location = self.path("tables", relation, uuid.uuid4().hex[:12])
+        number = max([int(v[1:]) for v in self._versions(relation)], default=0) + 1
+        location = self.path("tables", relation, f"v{number:08d}")
         columns = self.table(relation).columns
         rows.select(*columns).write.parquet(location)
-        self.spark.sql(f"ALTER TABLE {self.name(relation)} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(self.name(relation))
+        self.point_at(relation, location)
 
     def overwrite_partitions(self, relation: str, rows: DataFrame, partition: str | None = None) -> None:
         """Replace exactly the partitions present in ``rows``; others keep their files.
@@ -107,6 +144,14 @@ class StarStore:
         out.write.insertInto(self.name(relation), overwrite=True)
         self.spark.catalog.refreshTable(self.name(relation))
 
+    def clear_partition(self, relation: str, partition: str, value: int) -> None:
+        """Remove all rows of one partition."""
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.table(relation).schema
+                            if f.name != partition)
+        self.spark.sql(f"INSERT OVERWRITE {self.name(relation)} PARTITION (`{partition}` = {int(value)}) "
+                       f"SELECT {nothing} WHERE false")
+        self.spark.catalog.refreshTable(self.name(relation))
+
     # -- views -------------------------------------------------------------------------
     def publish_view(self, name: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {query}")

@@ -1,7 +1,7 @@
 """Loading landed pipe-delimited files into the typed raw tables.
 
-Landed files arrive as rows of ``(file_name, landed_at, line_no, line)``; a landing is one
-``(file_name, landed_at)``.  Records are typed by position against the feed's fixed schema.
+Landed files arrive as rows of ``(file_name, landed_at, line_no, line)``, which ``landed_folder``
+reads from a folder of text files; a landing is one ``(file_name, landed_at)``.  Records are typed by position against the feed's fixed schema.
 A landing with any invalid record loads nothing (its lines go to quarantine), the first
 valid landing of a file name loads, and later landings of a loaded name are skipped.  Loaded
 names are remembered in a table, so running the load again adds nothing.
@@ -9,15 +9,18 @@ names are remembered in a table, so running the load again adds nothing.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.fields import parse_record
 from starmart.model import CANCER_STAR, Feed, Star
 from starmart.sources.catalog import StarStore
 
+log = logging.getLogger(__name__)
+
 LANDING = ["file_name", "landed_at"]
 LOADED_FILES = "LOADED_FILES"
 QUARANTINE = "QUARANTINED_LINES"
@@ -41,16 +44,40 @@ def feed_of(file_name) -> F.Column:
     return F.substring_index(file_name, "/", 1)
 
 
+def landed_folder(spark: SparkSession, folder: str, staged: str) -> DataFrame:
+    """Landed lines of the text files (gzipped or plain) in ``folder/<feed>/``, written to ``staged`` first.
+
+    A file is named by its feed's folder and its own name, and landed when it was last modified.
+    Spark reads a gzipped file in one task and numbers rows in reading order, so a line's number is
+    its distance from the least number in its file.  Plain files may be split over tasks; the
+    blocks' starts then keep their lines in order.
+    """
+    url = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+             .select(F.substring_index(F.url_decode(url), "/", -2).alias("file_name"),
+                     F.col("_metadata.file_modification_time").alias("landed_at"),
+                     F.struct(F.col("_metadata.file_block_start").alias("block"),
+                              F.monotonically_increasing_id().alias("row")).alias("place"), F.col("value").alias("line")))
+    lines.write.parquet(staged)
+    lines = spark.read.parquet(staged)
+    blocks = lines.groupBy("file_name", "place.block").agg(F.min("place.row").alias("first_row"), F.count("*").alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    placed = lines.withColumn("block", F.col("place.block")).join(starts, ["file_name", "block"])
+    return placed.select(*LANDING, (F.col("before") + F.col("place.row") - F.col("first_row") + 1).alias("line_no"), "line")
+
+
 def feed_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Typed records of one feed's files (header lines left out) with ``reason`` for invalid ones."""
-    values, reason = parse_record(F.col("line"), feed_columns(feed))
+    values, reason, type_failure, length_failure = parse_record(F.col("line"), feed_columns(feed))
     mine = lines.where((feed_of(F.col("file_name")) == feed.name) & (F.col("line_no") > 1))
-    return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"))
+    return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"),
+                       type_failure.alias("type_failure"), length_failure.alias("length_failure"))
 
 
 def legacy_records(lines: DataFrame) -> DataFrame:
     """Typed records of legacy files: no header, twelve fields each."""
-    values, reason = parse_record(F.col("line"), LEGACY_COLUMNS)
+    values, reason, _, _ = parse_record(F.col("line"), LEGACY_COLUMNS)
     mine = lines.where(F.col("file_name").startswith("legacy/"))
     return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"))
 
@@ -85,6 +112,12 @@ def landing_status(records: DataFrame, already_loaded: DataFrame | None = None,
         F.when(status == "skipped", 0).otherwise(F.col("n_bad")).cast("bigint").alias("bad_records"))
 
 
+def failure_counts(records: DataFrame) -> DataFrame:
+    """Records per landing whose types fail, and whose labels are longer than declared."""
+    return records.groupBy(*LANDING).agg(F.count_if("type_failure").alias("type_failures"),
+                                         F.count_if("length_failure").alias("length_failures"))
+
+
 class RawLoader:
     """Appends landed records to the raw feed tables of a store, once per file name.
 
@@ -105,9 +138,10 @@ class RawLoader:
         return name
 
     def raw_table(self, feed: Feed) -> str:
-        schema = self.store.spark.createDataFrame([], feed.raw_ddl).schema
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        return self._table(feed.name.upper(), cols, f"raw/{feed.name}")
+        """The feed's raw table, created if missing; Spark rejects inserted labels longer than declared."""
+        cols = [f"`{name}` {f'varchar({limit})' if limit else kind}" for name, kind, limit in feed_columns(feed)]
+        cols += ["`SOURCE_FILE` string", "`LOADED_AT` timestamp"]
+        return self._table(feed.name.upper(), ", ".join(cols), f"raw/{feed.name}")
 
     def _write(self, rows: DataFrame, table: str, load_id: str, part: str) -> None:
         location = self.store.path(*self._locations[table].split("/"), f"load_id={load_id}", part)
@@ -126,7 +160,7 @@ class RawLoader:
         self.store.spark.catalog.refreshTable(self.store.name(table))
 
     def load(self, lines: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Load every feed file of ``lines``; returns the per-landing report.
+        """Load every feed file of ``lines``; returns the per-landing report and logs each raw table's columns.
 
         Records are parsed once and staged, so validation, quarantine and the appends read
         the staged typed rows instead of parsing the text again.
@@ -154,6 +188,9 @@ class RawLoader:
             feed_records(mine, feed).write.mode("overwrite").parquet(path)
             records = spark.read.parquet(path)
             report = landing_status(records, registry.where(F.col("feed") == feed.name), mine)
+            report = report.join(failure_counts(records), LANDING, "left").select(*report.columns, *[
+                F.when(F.col("status") == "skipped", 0).otherwise(F.coalesce(n, F.lit(0))).cast("bigint").alias(n)
+                for n in ("type_failures", "length_failures")])
             report_path = f"{stage_path}/_report_{feed.name}"
             report.withColumn("feed", F.lit(feed.name)).write.mode("overwrite").parquet(report_path)
             report = spark.read.parquet(report_path)
@@ -166,13 +203,15 @@ class RawLoader:
             self._write(loaded.select(*LANDING, F.lit(feed.name).alias("feed"), F.lit(load_id).alias("load_id")),
                         LOADED_FILES, load_id, feed.name)
             reports.append(report)
+            log.info("%s: %s", table, ", ".join(self.store.table(table).columns))
         for table in self._locations:
             if self.store.table_exists(table):
                 spark.catalog.refreshTable(self.store.name(table))
         out = reports[0]
         for r in reports[1:]:
             out = out.unionByName(r)
-        return out.select("file_name", "landed_at", "feed", "status", "rows_loaded", "bad_records")
+        return out.select("file_name", "landed_at", "feed", "status", "rows_loaded", "bad_records",
+                          "type_failures", "length_failures")
 
 
 def _token() -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.merge import partition_predicate, touched_partition_values
 from starmart.sources.catalog import StarStore
 from starmart.sources.landing import RawLoader
 from starmart.streaming.raw import RawFeeds, run_available
@@ -21,20 +22,19 @@ CELL = ["YEAR", "SEX", "AGE_GROUP_YEARS", "CANCER_GROUP_SITE"]
 REVISION_CELL = ["DATA_TYPE", "CANCER_GROUP_SITE", "YEAR", "SEX", "AGE_GROUP_YEARS"]
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Rows a ``foreachBatch`` job wrote to ``folder/batch_id=N``, optionally only N < before."""
-    ddl = schema.add("batch_id", "long")
+def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Rows a ``foreachBatch`` job wrote to ``folder/batch_id=N``, with that column."""
+    ddl = StructType(schema.fields).add("batch_id", "long")
     try:
-        df = spark.read.schema(ddl).parquet(folder)
+        return spark.read.schema(ddl).parquet(folder)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], ddl)
-    return df if before is None else df.where(F.col("batch_id") < before)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, *partitions: str) -> None:
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{folder}/batch_id={batch_id}")
 
 
 class FileSinkJob:
@@ -64,7 +64,8 @@ class CancerStatsJob:
     Each batch's records are reduced to those not seen before; new mortality records pair
     with all incidence records seen so far and new incidence records with the mortality
     records seen before this batch, so every pair is emitted once, in the batch where its
-    later record arrives.  Seen records are stored, not held as join state.
+    later record arrives.  Seen records are stored by YEAR, not held as join state, and a batch
+    reads only the years it has records of.
     """
 
     name = "cancer_stats"
@@ -83,11 +84,13 @@ class CancerStatsJob:
     def _body(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         records = batch.select("side", *RECORD).distinct()
-        old = read_batches(spark, self.seen_dir, StructType(self.record_schema.fields), before=batch_id).drop("batch_id")
+        years = touched_partition_values(batch, "YEAR")
+        seen = read_batches(spark, self.seen_dir, self.record_schema).where(partition_predicate("YEAR", years))
+        old = seen.where(F.col("batch_id") < batch_id).drop("batch_id")
         keys = ["side", *RECORD]
         new = records.join(old, [records[k].eqNullSafe(old[k]) for k in keys], "left_anti")
-        write_batch(new, self.seen_dir, batch_id)
-        new = spark.read.parquet(f"{self.seen_dir}/batch_id={batch_id}")
+        write_batch(new, self.seen_dir, batch_id, "YEAR")
+        new = read_batches(spark, self.seen_dir, self.record_schema).where(F.col("batch_id") == batch_id)
 
         def side(df, s, count_name):
             return df.where(F.col("side") == s).select(*CELL, F.col("COUNT").alias(count_name))
@@ -134,7 +137,8 @@ class LateRowsJob:
 
     def _body(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        old = read_batches(spark, self.starts_dir, StructType(self.start_schema.fields), before=batch_id)
+        # Each batch writes the starts known by then, so the last one's are enough.
+        old = read_batches(spark, self.starts_dir, self.start_schema).where(F.col("batch_id") == batch_id - 1)
         fresh = batch.where(F.col("YEAR") >= self.cutoff).groupBy("feed").agg(F.min("LOADED_AT").alias("start"))
         starts = old.drop("batch_id").unionByName(fresh).groupBy("feed").agg(F.min("start").alias("start"))
         write_batch(starts, self.starts_dir, batch_id)
