@@ -8,6 +8,8 @@ quoted sections blanked out, since ``from_csv`` reads empty and missing fields a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,24 +55,34 @@ def field_problem(text: Column, kind: str, limit: int | None, name: str) -> Colu
     return F.when(text.isNotNull() & typed_value(text, kind).isNull(), F.lit(f"{name} is not a valid {kind}"))
 
 
-def parse_record(line: Column, columns: Sequence[tuple[str, str, int | None]]
-                 ) -> tuple[list[Column], Column, Column, Column]:
-    """Typed columns, the first reason a record is invalid (NULL for a valid one), and what is wrong with it.
+def _field_texts(line: Column, n: int) -> list[Column]:
+    fields = split_fields(line, n)
+    return [fields.getField(f"f{i}") for i in range(n)]
+
+
+def parse_record(line: Column, columns: Sequence[tuple[str, str, int | None]]) -> tuple[list[Column], Column]:
+    """Typed columns and the first reason a record is invalid (NULL for a valid record).
 
-    ``columns`` are ``(name, type, max length)`` in field order.  The last two columns say whether its
-    types fail (the field count or a number) and whether, with the right count, a label is too long.
+    ``columns`` are ``(name, type, max length)`` in field order.
     """
     n = len(columns)
-    fields = split_fields(line, n)
-    texts = [fields.getField(f"f{i}") for i in range(n)]
-    values = [typed_value(t, kind).alias(name) for t, (name, kind, _) in zip(texts, columns)]
+    fields = list(zip(_field_texts(line, n), columns))
+    values = [typed_value(t, kind).alias(name) for t, (name, kind, _) in fields]
     count = field_count(line)
-    malformed = unbalanced_quote(line) | (count != n)
-    problems = {kind_is_text: F.coalesce(F.lit(None).cast("string"), *[
-        field_problem(t, kind, limit, name) for t, (name, kind, limit) in zip(texts, columns)
-        if (kind == "string") == kind_is_text]).isNotNull() for kind_is_text in (True, False)}
     reason = (F.when(unbalanced_quote(line), F.lit("unbalanced quote"))
               .when(count != n, F.format_string(f"%d fields, expected {n}", count))
-              .otherwise(F.coalesce(*[field_problem(t, kind, limit, name)
-                                      for t, (name, kind, limit) in zip(texts, columns)])))
-    return values, reason, malformed | problems[False], ~malformed & problems[True]
+              .otherwise(F.coalesce(*[field_problem(t, kind, limit, name) for t, (name, kind, limit) in fields])))
+    return values, reason
+
+
+def record_failures(line: Column, columns: Sequence[tuple[str, str, int | None]]) -> tuple[Column, Column]:
+    """Whether a record's types fail (its field count or a number), and whether a label is too long.
+
+    Labels are measured only in records with the right number of fields.
+    """
+    n = len(columns)
+    malformed = unbalanced_quote(line) | (field_count(line) != n)
+    numbers, labels = [], []
+    for text, (name, kind, limit) in zip(_field_texts(line, n), columns):
+        (labels if kind == "string" else numbers).append(field_problem(text, kind, limit, name).isNotNull())
+    return malformed | reduce(or_, numbers, F.lit(False)), ~malformed & reduce(or_, labels, F.lit(False))

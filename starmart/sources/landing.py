@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.fields import parse_record
+from starmart.functions.fields import parse_record, record_failures
 from starmart.model import CANCER_STAR, Feed, Star
 from starmart.sources.catalog import StarStore
 
@@ -69,7 +69,8 @@ def landed_folder(spark: SparkSession, folder: str, staged: str) -> DataFrame:
 
 def feed_records(lines: DataFrame, feed: Feed) -> DataFrame:
     """Typed records of one feed's files (header lines left out) with ``reason`` for invalid ones."""
-    values, reason, type_failure, length_failure = parse_record(F.col("line"), feed_columns(feed))
+    values, reason = parse_record(F.col("line"), feed_columns(feed))
+    type_failure, length_failure = record_failures(F.col("line"), feed_columns(feed))
     mine = lines.where((feed_of(F.col("file_name")) == feed.name) & (F.col("line_no") > 1))
     return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"),
                        type_failure.alias("type_failure"), length_failure.alias("length_failure"))
@@ -77,7 +78,7 @@ def feed_records(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def legacy_records(lines: DataFrame) -> DataFrame:
     """Typed records of legacy files: no header, twelve fields each."""
-    values, reason, _, _ = parse_record(F.col("line"), LEGACY_COLUMNS)
+    values, reason = parse_record(F.col("line"), LEGACY_COLUMNS)
     mine = lines.where(F.col("file_name").startswith("legacy/"))
     return mine.select(*LANDING, "line_no", "line", *values, reason.alias("reason"))
 
