@@ -140,7 +140,8 @@ def train_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageM
     shares = known.groupBy("lang").agg((F.lit(3.0 * docs_per_language) / F.count("*")).alias("share"))
     hashed = known.select("doc_id", "lang", (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0 ** 53)).alias("hash"))
     lowest = Window.partitionBy("lang").orderBy("hash", "doc_id")
-    chosen = (hashed.join(shares.checkpoint(), "lang").where(F.col("hash") < F.col("share"))
+    # One row a language, fewer than the model holds, so every task can have them all.
+    chosen = (hashed.join(F.broadcast(shares.checkpoint()), "lang").where(F.col("hash") < F.col("share"))
               .withColumn("place", F.row_number().over(lowest))
               .where(F.col("place") <= docs_per_language).select("doc_id").distinct())
 
