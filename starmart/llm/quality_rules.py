@@ -23,7 +23,7 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 CACHE_ENTRIES = 800_000
 #: Measures with a band, and the least distance of a band's ends from the quartiles.
-BANDS = {"chars_per_token": 0.25, "byte_share": 0.03, "token_entropy": 0.05}
+BANDS = {"chars_per_token": 0.25, "byte_share": 0.03, "entropy_level": 0.02}
 
 
 class _PieceIds(dict):
@@ -115,22 +115,33 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def apply_quality_rules(docs: DataFrame, vocabulary_path: str, reach: float = 4.0) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, vocabulary_path: str, reach: float = 3.0) -> DataFrame:
     """Measures of every text with ``base_failed`` and ``kept``.
 
     Bands are set by language, or by main script where the language is null: from the lower quartile to
-    the upper, widened on both sides by ``reach`` times their distance, more for short texts, in which one
-    code or number weighs more.  Quartiles are taken over all texts
+    the upper, widened on both sides by ``reach`` times their distance.  Quartiles are taken over all texts
     that pass the base rules.  A text outside any band is rejected; one in a group of its own is inside.
+
+    ``token_entropy`` falls with the logarithm of a text's length, so its band is set after that trend is
+    taken out and holds for texts of any length.  The other two bands are wider for short texts, in which
+    one code or number weighs more.
     """
     measured = stored(measure_texts(docs, vocabulary_path).withColumn("base_failed", base_failed())
                       .withColumn("norm", F.coalesce("lang", F.concat(F.lit("script "), "script"))), "measures")
-    quartiles = measured.where("not base_failed").groupBy("norm").agg(
+    length = F.log(F.greatest("n_words", F.lit(1)))
+    trends = measured.where("not base_failed").groupBy("norm").agg(
+        F.coalesce(F.regr_slope("token_entropy", length), F.lit(0.0)).alias("trend")).checkpoint()
+    # One row a language or script, so every task can have them all.
+    levelled = (measured.join(F.broadcast(trends), "norm", "left")
+                .withColumn("entropy_level", F.col("token_entropy") - F.col("trend") * length))
+    quartiles = levelled.where("not base_failed").groupBy("norm").agg(
         *[F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_quartiles") for m in BANDS]).checkpoint()
     inside = F.lit(True)
     for measure, least in BANDS.items():
         low, high = F.col(f"{measure}_quartiles")[0], F.col(f"{measure}_quartiles")[1]
-        margin = F.greatest(reach * (high - low), F.lit(least)) * (1 + 50 / F.greatest("n_words", F.lit(1)))
+        margin = F.greatest(reach * (high - low), F.lit(least))
+        if measure != "entropy_level":
+            margin *= 1 + 50 / F.greatest("n_words", F.lit(1))
         inside &= F.coalesce(F.col(measure).between(low - margin, high + margin), F.lit(True))
-    return (measured.join(quartiles, "norm", "left").withColumn("kept", ~F.col("base_failed") & inside)
+    return (levelled.join(F.broadcast(quartiles), "norm", "left").withColumn("kept", ~F.col("base_failed") & inside)
             .select(*[c for c in measured.columns if c not in ("norm", "base_failed")], "base_failed", "kept"))

@@ -221,6 +221,36 @@ def test_rules_count_words_and_reject_what_the_vocabulary_does_not_fit(spark, od
     assert quality_rules.apply_quality_rules(no_docs, path).count() == 0
 
 
+def test_each_vocabulary_measure_rejects_by_itself(spark):
+    common = ("the river stone walked under morning and house garden window people water light road small green night "
+              "table letter paper music winter summer father mother school story hand door tree white black horse "
+              "field mountain island bridge market village church").split()
+    rng = random.Random(11)
+    texts = [rng.choices(common, k=int(60 * 1.06 ** i)) for i in range(60)]
+    # Made-up junk: words cut up by signs, letters that the vocabulary lacks, and a short text of few words.
+    cut_up = [w[:2] + "%" + w[2:] for w in rng.choices(common, k=300)]
+    unknown = [w + "\U000103a0" * (i % 20 == 0) for i, w in enumerate(rng.choices(common, k=300))]
+    few = rng.choices(common[:12], k=100)
+    rows = [(i, " ".join(t), "en") for i, t in enumerate([*texts, cut_up, unknown, few])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality_rules.apply_quality_rules(docs, vocabulary("piece_bpe_32k.model")).toPandas().set_index("doc_id").sort_index()
+    assert not found["base_failed"].any() and found["kept"].tolist() == [True] * 60 + [False] * 3
+    plain = found.loc[:59]
+    assert found["chars_per_token"][60] < plain["chars_per_token"].min() and found["byte_share"][60] == 0
+    assert found["byte_share"][61] > 0.04 and found["byte_share"][62] == 0
+    assert plain["chars_per_token"].min() - 0.25 < found["chars_per_token"][62] < plain["chars_per_token"].max() + 0.25
+    assert found["token_entropy"][62] > plain["token_entropy"].min()
+
+
+def test_labelled_junk_is_rejected_and_clean_text_kept(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    found = quality_rules.apply_quality_rules(docs, vocabulary("piece_bpe_32k.model")).where("not base_failed")
+    kept = {r["quality"]: r["kept"] for r in found.join(labels, "doc_id").groupBy("quality")
+            .agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.05 and kept[1] > 0.99
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(4)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(400)]
