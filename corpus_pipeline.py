@@ -15,7 +15,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language of the corpus; texts without letters or without a main language go."""
+    """Documents in a language of the corpus; texts without letters, mostly in other scripts or without a main language go."""
     return language_id.in_known_languages(docs, language_id.train_languages(docs))
 
 

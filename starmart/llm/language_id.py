@@ -85,16 +85,17 @@ class LanguageModel:
     scores: np.ndarray
     uses_script: np.ndarray
 
-    def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Scores (word, language) and letters of each word."""
+    def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores (word, language) and letters of each word, and whether any language uses its script."""
         buckets, starts, scripts = _words(text)
         if not len(starts):
-            return np.zeros((0, len(self.languages)), np.float32), np.zeros(0, np.int64)
+            return np.zeros((0, len(self.languages)), np.float32), np.zeros(0, np.int64), np.zeros(0, bool)
         scores = np.add.reduceat(self.scores[buckets], starts, axis=0)
         allowed = self.uses_script[scripts]
         scores[~allowed] = -1e4
-        scores[~allowed.any(axis=1)] = 0
-        return scores, np.diff(np.append(starts, len(buckets)))
+        known = allowed.any(axis=1)
+        scores[~known] = 0
+        return scores, np.diff(np.append(starts, len(buckets))), known
 
 
 def viterbi(scores: list[np.ndarray], switch_penalty: float) -> list[np.ndarray]:
@@ -170,29 +171,29 @@ def train_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageM
 
 
 def _label(texts: list[str | None], model: LanguageModel, switch_penalty: float) -> Iterator[tuple]:
-    """Language, share of letters and spans of each text."""
+    """Language, its share of letters, the share of letters in known scripts, and spans of each text."""
     scored = [model.word_scores(t if t and model.languages else "") for t in texts]
-    labels = viterbi([s for s, _ in scored], switch_penalty) if any(len(s) for s, _ in scored) else []
-    for i, (_, letters) in enumerate(scored):
+    labels = viterbi([s for s, *_ in scored], switch_penalty) if any(len(s) for s, *_ in scored) else []
+    for i, (_, letters, known) in enumerate(scored):
         if not len(letters):
-            yield UNDETERMINED, 0.0, []
+            yield UNDETERMINED, 0.0, 0.0, []
             continue
-        held = np.bincount(labels[i], weights=letters, minlength=len(model.languages))
+        held = np.bincount(labels[i], weights=letters * known, minlength=len(model.languages))
         turns = np.concatenate(([0], np.flatnonzero(np.diff(labels[i])) + 1, [len(letters)]))
-        yield model.languages[held.argmax()], held.max() / held.sum(), [
+        yield model.languages[held.argmax()], held.max() / letters.sum(), held.sum() / letters.sum(), [
             {"lang": model.languages[labels[i][a]], "first_word": int(a), "n_words": int(b - a)}
             for a, b in zip(turns[:-1], turns[1:])]
 
 
 def _labelled(text: str, model: LanguageModel, switch_penalty: float) -> Column:
-    """The labels of column ``text`` as a struct ``(lang_pred, score, spans)``."""
+    """The labels of column ``text`` as a struct ``(lang_pred, score, known_share, spans)``."""
 
-    @F.pandas_udf("lang_pred string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>")
+    @F.pandas_udf("lang_pred string, score double, known_share double, spans array<struct<lang: string, first_word: int, n_words: int>>")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             part = np.cumsum([len(t or "") for t in batch]) // CHARS_AT_ONCE
             rows = [row for _, texts in batch.groupby(part) for row in _label(texts.to_list(), model, switch_penalty)]
-            yield pd.DataFrame(rows, columns=["lang_pred", "score", "spans"])
+            yield pd.DataFrame(rows, columns=["lang_pred", "score", "known_share", "spans"])
 
     return label(text)
 
@@ -201,10 +202,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float
     """``(doc_id, lang_pred, score, spans)`` of every row.
 
     ``spans`` lists the text's runs of one language with first word and number of words, a word being a
-    run of letters.  ``lang_pred`` is the language of most letters and ``score`` its share of them.  Null
-    texts, texts without letters and all texts under an empty model are ``und`` with score 0.
+    run of letters.  ``lang_pred`` is the language of most letters and ``score`` its share of all letters.
+    Words in a script that no language of the model uses join the span around them but count for no
+    language, so a text of nothing else has score 0.  Null texts, texts without letters and all texts under
+    an empty model are ``und`` with score 0.
     """
-    return docs.select("doc_id", _labelled("text", model, switch_penalty).alias("label")).select("doc_id", "label.*")
+    return docs.select("doc_id", _labelled("text", model, switch_penalty).alias("label")).select(
+        "doc_id", "label.lang_pred", "label.score", "label.spans")
 
 
 def id_fold(folds: int) -> Column:
@@ -213,6 +217,11 @@ def id_fold(folds: int) -> Column:
 
 
 def in_known_languages(docs: DataFrame, model: LanguageModel, min_share: float = 0.3) -> DataFrame:
-    """``docs`` without texts that have no letters or in which no language has ``min_share`` of them."""
+    """``docs`` without texts that are not in the model's languages.
+
+    Those are texts without letters, texts with over half of their letters in scripts that no language of
+    the model uses, and texts in which no language has ``min_share`` of the letters.  An unknown language
+    in a known script can't be told from the known ones and stays.
+    """
     label = _labelled("text", model, SWITCH_PENALTY)
-    return docs.where((label["lang_pred"] != UNDETERMINED) & (label["score"] >= min_share))
+    return docs.where((label["lang_pred"] != UNDETERMINED) & (label["known_share"] >= 0.5) & (label["score"] >= min_share))

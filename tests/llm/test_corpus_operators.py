@@ -131,13 +131,15 @@ def test_language_spans_and_undetermined_texts(spark, no_docs):
     rows = [(i, text(s, i), lang) for i, (s, lang) in enumerate([(first, "aa"), (second, "bb"), (third, "cc")] * 20)]
     model = language_id.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     mixed = text(first, 100, 40) + ". " + text(second, 101, 25)
-    asked = [(1, mixed), (2, None), (3, ""), (4, "123 !?"), (5, text(third, 102)), (6, text(second, 103, 5)), (7, "漢字")]
+    asked = [(1, mixed), (2, None), (3, ""), (4, "123 !?"), (5, text(third, 102)), (6, text(second, 103, 5)), (7, "漢字"),
+             (8, text(first, 104, 20) + " " + "漢字漢字漢字漢字漢字 " * 20), (9, text(first, 105, 40) + " 漢字漢字")]
     docs = spark.createDataFrame(asked, "doc_id long, text string")
     found = {r["doc_id"]: r for r in language_id.label_languages(docs, model).collect()}
     assert [found[i]["lang_pred"] for i in range(1, 7)] == ["aa", "und", "und", "und", "cc", "bb"]
     assert [tuple(s) for s in found[1]["spans"]] == [("aa", 0, 40), ("bb", 40, 25)]
-    assert found[7]["lang_pred"] in model.languages
-    assert sorted(r["doc_id"] for r in language_id.in_known_languages(docs, model).collect()) == [1, 5, 6, 7]
+    assert found[7]["lang_pred"] in model.languages and found[7]["score"] == 0
+    assert found[8]["lang_pred"] == "aa" and found[8]["score"] == pytest.approx(120 / 320)
+    assert sorted(r["doc_id"] for r in language_id.in_known_languages(docs, model).collect()) == [1, 5, 6, 9]
     nothing = language_id.train_languages(no_docs)
     assert {r["lang_pred"] for r in language_id.label_languages(docs, nothing).collect()} == {"und"}
 
