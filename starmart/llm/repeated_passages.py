@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored
+from starmart.llm.tables import stored, with_row_ids
+from starmart.session import shared_root
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -165,9 +166,13 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with each repeated passage left only where it occurs first; texts that were nothing else go.
 
-    All columns stay as they are but ``text``.  Documents without repeated passages are unchanged.
+    All columns stay as they are but ``text``.  Documents without repeated passages are unchanged.  Rows
+    without a ``doc_id``, and rows that share one but differ in text, are documents of their own after all others.
     """
-    cuts = (repeated_passages(docs, min_words).where("not first").groupBy("doc_id")
+    shared_root(docs.sparkSession)
+    rows = with_row_ids(docs)
+    passages = repeated_passages(rows.select(F.col("own_row_id").alias("doc_id"), "text"), min_words)
+    cuts = (passages.where("not first").groupBy(F.col("doc_id").alias("own_row_id"))
             .agg(F.collect_list(F.struct("first_word", "n_words")).alias("repeats_to_cut")))
 
     @F.pandas_udf("string")
@@ -175,7 +180,7 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return pd.Series([t if t is None or f is None else cut_words(t, list(zip(f, c)))
                           for t, f, c in zip(texts, firsts, counts)], dtype=object)
 
-    joined = docs.join(cuts, "doc_id", "left")
+    joined = rows.join(cuts, "own_row_id", "left")
     text = F.when(F.col("repeats_to_cut").isNull(), F.col("text")).otherwise(cut("text", "repeats_to_cut.first_word", "repeats_to_cut.n_words"))
     return (joined.withColumn("text_after_cuts", text)
             .where(F.col("repeats_to_cut").isNull() | F.col("text_after_cuts").rlike(r"[^ \t-\r]"))

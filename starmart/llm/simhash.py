@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.tables import with_row_ids
 from starmart.session import shared_root
 
 HASH_SEED = 42
@@ -164,6 +165,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` without near duplicates: of each group the document with the smallest id stays."""
-    kept = near_duplicates(docs, shingle_words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` without near duplicates: of each group the document with the smallest id stays.
+
+    Rows without a ``doc_id``, and rows that share one but differ in text, are documents of their own.  They
+    stay only where their group has no other document, the one whose hash is lowest.  Rows equal in
+    ``doc_id`` and text are one document, of which any row stays.
+    """
+    shared_root(docs.sparkSession)
+    rows = with_row_ids(docs)
+    groups = near_duplicates(rows.select(F.col("own_row_id").alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("own_row_id")).distinct()
+    return rows.join(kept, "own_row_id", "left_semi").dropDuplicates(["own_row_id"]).select(*docs.columns)

@@ -1,8 +1,9 @@
-"""Intermediate tables in the folder that driver and executors share."""
+"""Intermediate tables in the folder that driver and executors share, and ids that tell their rows apart."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.session import new_run_dir
 
@@ -16,3 +17,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``own_row_id`` that only rows of equal ``doc_id`` and text share.
+
+    It is the ``doc_id`` where that is enough.  Rows without one, and rows whose ``doc_id`` stands for
+    several texts, get a hash of both from 2**62 on, so they come after the others.
+    """
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("own_row_id", F.coalesce("doc_id", hashed))
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return keyed
+    texts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
+    several = texts.where("low != high").select(F.col("doc_id").alias("own_row_id"), F.lit(True).alias("several_texts"))
+    return (keyed.join(several, "own_row_id", "left")
+            .withColumn("own_row_id", F.when(F.col("several_texts"), hashed).otherwise(F.col("own_row_id"))).drop("several_texts"))

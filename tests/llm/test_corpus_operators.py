@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -81,6 +81,21 @@ def test_near_duplicates_are_chains_of_close_fingerprints(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    shared = words(60, 55)
+    big = (1 << 53) + 1
+    rows = [(None, words(61, 90)), (None, words(62, 90) + " " + shared), (None, words(63, 90)), (None, words(63, 90)),
+            (4, words(64, 90)), (4, words(65, 90) + " " + shared), (big, words(66, 90) + " " + shared), (7, words(67, 90)),
+            (None, words(67, 90)), (8, words(68, 90)), (8, words(68, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.one_of_each_group(docs)
+    assert Counter(tuple(r) for r in kept.collect()) == Counter(set(rows) - {(None, words(67, 90))})
+    left = [tuple(r) for r in repeated_passages.without_repeats(kept).collect()]
+    assert len(left) == 8 and [i for i, text in left if shared in text] == [big]
+    assert {(i, text.strip()) for i, text in left} == {
+        (i, text if i == big else text.removesuffix(" " + shared)) for i, text in set(rows) - {(None, words(67, 90))}}
+
+
 def test_every_close_pair_of_a_dense_cluster_is_linked(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centre = rng.integers(1 << 62)
