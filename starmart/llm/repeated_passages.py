@@ -1,12 +1,13 @@
-"""Passages that occur more than once in a corpus, found through sparse suffix arrays.
+"""Passages that occur more than once in a corpus, found by grouping hashed runs of words.
 
 Of all suffixes of all texts only those are retained that start at a minimiser: the position whose next
 ``PREFIX_WORDS`` words have the least name among ``GAP`` positions in a row.  The choice depends on the
 words alone, so a passage of ``PREFIX_WORDS + GAP - 1`` words keeps the same suffix wherever it occurs.
 
-Suffixes are ordered by name, a 64-bit value for a run of words, as in suffix sorting by doubling: equal
-prefixes are neighbours, and a passage shared by a third of all documents is still summed before the
-shuffle.  Suffixes with an equal neighbour are extended to the left and to the right by naming the runs of
+No suffixes are sorted.  Their prefixes are grouped by name, a 64-bit hash of a run of words, which takes
+the place of a sorted suffix array: neighbours in word order can miss a passage's best partner, and a passage
+shared by a third of all documents would meet in one task, while groups are summed before the shuffle.
+Suffixes whose prefix occurs again are extended to the left and to the right by naming the runs of
 ``min_words`` words around them, and those found again are the repeated passages.
 """
 
