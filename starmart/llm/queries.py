@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
-    language_id, mixing, nearest_vectors, packing, quality_classifier, quality_rules, repeated_passages, simhash, warc,
+    language_id, mixing, nearest_vectors, packing, phrase_automata, quality_classifier, quality_rules, repeated_passages,
+    simhash, token_alignment, warc,
 )
 from starmart.sources.feeds import read_table
 
@@ -72,3 +73,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary line up in every document, and how common their token pairs are."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.align_tokens(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def without_earlier_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without runs of 13 words that an earlier document has."""
+    return phrase_automata.remove_earlier_phrases(read_table(spark, data_dir, "documents"))
