@@ -2,15 +2,16 @@
 
 Phrases are runs of a fixed number of words.  First the recurring ones are confirmed.  Each phrase holds a shorter run of words
 whose hash is the least in it, its anchor, so only phrases with an anchor that two documents share are compared, and
-those found in two documents are traced to the first of them.  Then documents are dealt into blocks.  An automaton for each block is
-compiled from the passages of the first documents that its phrases were traced to, and every document of the block is streamed through it.
-Hashes only choose what is compiled; what the automaton finds are equal words.
+those found in two documents are traced to the first of them.  Then documents are dealt into blocks.  Automata for each block are
+compiled from the passages of the first documents that its phrases were traced to, and every document of the block is streamed through them.
+Hashes only choose what is compiled; what the automata find are equal words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -22,14 +23,15 @@ from starmart.llm.repeated_passages import RunNames, minimisers
 from starmart.llm.tables import stored
 from starmart.session import shared_root
 
-#: Phrases a block's documents may hold on average, which bounds the automaton of a task.
+#: Phrases that the documents of a block hold on average, and that one automaton may hold.
 BLOCK_PHRASES = 50_000
+AUTOMATON_PHRASES = 200_000
 #: Place in the order of documents of a row without an id: after all others.
 LAST = (1 << 63) - 1
 
 
 def _anchor_words(phrase_words: int) -> int:
-    return phrase_words // 2 + 1
+    return (phrase_words + 1) // 2
 
 
 def _list(rows: list[np.ndarray]) -> pa.ListArray:
@@ -87,31 +89,63 @@ def _candidates(docs: DataFrame, phrase_words: int) -> DataFrame:
     return docs.mapInArrow(rows, "place long, text_name long, text string, phrases array<long>, passages array<string>")
 
 
-def phrase_automaton(passages: list[tuple[int, str]], phrase_words: int) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
-    """An automaton over numbered words that tells of every phrase the first place it comes from, and the words' numbers."""
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+def _blocks(found: DataFrame) -> DataFrame:
+    """``found`` with a ``block`` each.
+
+    Documents whose least phrase is the same mostly share many, so they go to one block, which then needs each passage once.
+    A phrase that is the least of too many documents has them spread over several blocks.
+    """
+    phrases = found.select(F.array_min("phrases").alias("least"), F.size("phrases").alias("held"))
+    common = stored(phrases.groupBy("least").agg(F.sum("held").alias("total")).where(F.col("total") > BLOCK_PHRASES), "common-phrases")
+    n_blocks = 1 + (phrases.agg(F.sum("held")).first()[0] or 0) // BLOCK_PHRASES
+    part = F.pmod(F.xxhash64("place"), 1 + F.floor(F.coalesce("total", F.lit(0)) / BLOCK_PHRASES))
+    return (found.withColumn("least", F.array_min("phrases")).join(common, "least", "left")
+            .withColumn("block", F.pmod(F.xxhash64("least", part), F.lit(n_blocks)).cast("int")).drop("least", "total"))
+
+
+def phrase_automata(passages: list[tuple[int, str]], phrase_words: int) -> Iterator[tuple[ahocorasick.Automaton, dict[bytes, str]]]:
+    """Automata that tell of every phrase of the passages the first place it comes from.
+
+    An automaton reads words as single characters, and comes with the character of each word it knows.
+    """
+    characters: dict[bytes, str] = {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    held = 0
     for place, passage in sorted(passages, reverse=True):
-        words = tuple([numbers.setdefault(w, len(numbers) + 1) for w in passage.encode().split()])
-        for at in range(len(words) - phrase_words + 1):
-            automaton.add_word(words[at:at + phrase_words], place)
-    automaton.make_automaton()
-    return automaton, numbers
+        words = passage.encode().split()
+        for start in range(0, len(words) - phrase_words + 1, AUTOMATON_PHRASES):
+            part = "".join([characters.setdefault(w, chr(len(characters) + 1)) for w in words[start:start + AUTOMATON_PHRASES + phrase_words - 1]])
+            for at in range(len(part) - phrase_words + 1):
+                automaton.add_word(part[at:at + phrase_words], place)
+            held += len(part)
+            if held >= AUTOMATON_PHRASES:
+                automaton.make_automaton()
+                yield automaton, characters
+                characters, automaton, held = {}, ahocorasick.Automaton(ahocorasick.STORE_INTS), 0
+    if held:
+        automaton.make_automaton()
+        yield automaton, characters
 
 
 def _locate(texts: pa.Table, sources: pa.Table, phrase_words: int) -> pa.Table:
     """Number of words that repeat an earlier document, and digest of the others, for the documents of a block."""
     passages = [(p, t) for p, own in zip(sources.column("source").to_pylist(), sources.column("passages").to_pylist()) for t in own]
+    places, split = texts.column("place").to_pylist(), [t.as_py().encode().split() for t in texts.column("text")]
+    ends: list[list[int]] = [[] for _ in places]
+    for automaton, characters in phrase_automata(passages, phrase_words):
+        for place, words, found in zip(places, split, ends):
+            text = "".join([characters.get(w, "\0") for w in words])
+            found += [end for end, first in automaton.iter(text) if first < place]
     removed, digests = [], []
-    automaton, numbers = phrase_automaton(passages, phrase_words) if passages else (None, {})
-    for place, text in zip(texts.column("place").to_pylist(), texts.column("text")):
-        words = text.as_py().encode().split()
-        ends = [end for end, first in automaton.iter(tuple([numbers.get(w, 0) for w in words])) if first < place] if passages else []
-        starts = np.array(ends, np.int64) - phrase_words + 1
-        n = len(words) + 1
-        covered = np.cumsum(np.bincount(starts, minlength=n) - np.bincount(starts + phrase_words, minlength=n))[:-1] > 0
+    for words, found in zip(split, ends):
+        if not found:
+            removed.append(0)
+            digests.append(None)
+            continue
+        after, n = np.array(found, np.int64) + 1, len(words) + 1
+        covered = np.cumsum(np.bincount(after - phrase_words, minlength=n) - np.bincount(after, minlength=n))[:-1] > 0
         removed.append(int(covered.sum()))
-        digests.append(sha256(b" ".join([w for w, gone in zip(words, covered.tolist()) if not gone])).hexdigest())
+        digests.append(sha256(b" ".join(compress(words, (~covered).tolist()))).hexdigest())
     return pa.table({"place": texts.column("place"), "text_name": texts.column("text_name"),
                      "n_removed": pa.array(removed, pa.int64()), "kept_sha256": pa.array(digests, pa.string())})
 
@@ -130,23 +164,22 @@ def remove_earlier_phrases(docs: DataFrame, phrase_words: int = 13) -> DataFrame
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("place"), "text")
     marked = stored(_anchors(texts, phrase_words), "anchors")
     anchors = marked.select("place", F.explode("anchors").alias("name"))
-    met = (anchors.groupBy("name").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high")
-           .select("name").checkpoint())
+    met = stored(anchors.groupBy("name").count().where("count > 1").select("name"), "shared-anchors")
     shared = anchors.join(met, "name").groupBy("place").agg(F.collect_set("name").alias("shared"))
     found = stored(_candidates(texts.select("place", "text").where("text is not null").join(shared, "place"), phrase_words), "phrases")
 
-    phrases = found.select("place", F.explode("phrases").alias("name"))
-    first = (phrases.groupBy("name").agg(F.min("place").alias("source"), F.max("place").alias("last")).where("source < last")
-             .select("name", "source").checkpoint())
-    n_phrases = found.agg(F.sum(F.size("phrases"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("place"), F.lit(1 + n_phrases // BLOCK_PHRASES))
-    needed = phrases.join(first, "name").where("place > source").select(block.alias("source_block"), "source").distinct()
+    dealt = _blocks(found)
+    phrases = dealt.select("block", "place", F.explode("phrases").alias("name"))
+    first = stored(phrases.groupBy("name").agg(F.min("place").alias("source"), F.max("place").alias("last")).where("source < last")
+                   .select("name", "source"), "first-phrases")
+    needed = stored(phrases.join(first, "name").where("place > source").select(F.col("block").alias("source_block"), "source").distinct(),
+                    "needed-sources")
     sources = needed.join(found.select(F.col("place").alias("source"), "passages"), "source")
 
     def locate(own: pa.Table, other: pa.Table) -> pa.Table:
         return _locate(own, other, phrase_words)
 
-    changed = (found.select(block.alias("block"), "place", "text_name", "text").groupBy("block")
+    changed = (dealt.select("block", "place", "text_name", "text").groupBy("block")
                .cogroup(sources.groupBy("source_block")).applyInArrow(locate, "place long, text_name long, n_removed long, kept_sha256 string")
                .where("n_removed > 0").distinct())
     return (marked.select("doc_id", "place", "text_name", "n_words", "words_sha256").join(changed, ["place", "text_name"], "left")

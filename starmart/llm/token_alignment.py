@@ -9,6 +9,7 @@ over all blocks, and the sums go back to the blocks instead of to every token.
 from __future__ import annotations
 
 import json
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
@@ -28,7 +29,7 @@ from starmart.session import shared_root
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens of the documents that are summed up as one block, and ids in remembered windows, which bounds a task's memory.
 BLOCK_TOKENS = 2_000_000
-REMEMBERED_IDS = 3_000_000
+REMEMBERED_IDS = 1_500_000
 
 _ALIGNED = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
                       ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string()),
@@ -51,7 +52,8 @@ class Vocabulary:
 
     def __init__(self, pieces: list[bytes]):
         self.pieces = pieces
-        self.lengths = np.array([len(p) for p in pieces], np.int64)
+        self.sizes = [len(p) for p in pieces]
+        self.lengths = np.array(self.sizes, np.int64)
         self.spaced = np.array([p.startswith(b" ") for p in pieces])
 
 
@@ -84,37 +86,57 @@ class Pieces(Vocabulary):
         return self._model.encode(text)
 
 
-class Window:
-    """The groups of one window: the shortest runs of tokens of both sides that end at the same byte."""
-
-    def __init__(self, a: tuple[int, ...], b: tuple[int, ...], a_lengths: np.ndarray, b_lengths: np.ndarray):
-        a_ends, b_ends = np.cumsum(a_lengths[list(a)]), np.cumsum(b_lengths[list(b)])
-        shared = np.intersect1d(a_ends, b_ends)
-        groups, links, before = [], Counter(), (0, 0)
-        for upto in zip((np.searchsorted(a_ends, shared, "right")).tolist(), (np.searchsorted(b_ends, shared, "right")).tolist()):
-            own, other = a[before[0]:upto[0]], b[before[1]:upto[1]]
-            groups.append(",".join(map(str, own)) + "|" + ",".join(map(str, other)))
-            theirs = Counter(other)
-            for x, n in Counter(own).items():
-                for y, m in theirs.items():
-                    links[x << 32 | y] += n * m
-            before = upto
-        self.text, self.n_groups = ";".join(groups), len(groups)
-        self.codes, self.times = np.fromiter(links.keys(), np.int64), np.fromiter(links.values(), np.int64)
-
-
 class Aligner:
-    """Aligns texts one by one and remembers windows."""
+    """Aligns texts one by one and remembers windows: for each its groups as text, their number, and its pairs.
+
+    Groups are the shortest runs of tokens of both sides that end at the same byte.
+    """
 
     def __init__(self, a: Vocabulary, b: Vocabulary):
         self.a, self.b = a, b
         self.forget()
 
     def forget(self) -> None:
-        self.at: dict[tuple, int] = {}
-        self.windows: list[Window] = []
+        self.at: dict[bytes, int] = {}
+        self.texts: list[str] = []
+        self.n_groups, self.codes, self.times, self.ends = array("q"), array("q"), array("q"), array("q", [0])
         self.n_ids = 0
 
+    def _remember(self, key: bytes) -> int:
+        """``key`` is the window's tuple of ids, packed: those of ``a``, then those of ``b``, which count on from ``a``."""
+        ids, n = memoryview(key).cast("I").tolist(), len(self.a.pieces)
+        a, b = [i for i in ids if i < n], [i - n for i in ids if i >= n]
+        groups, links = [], {}
+        i = j = left = right = a_from = b_from = 0
+        while a_from < len(a):
+            if left <= right:
+                left += self.a.sizes[a[i]]
+                i += 1
+            else:
+                right += self.b.sizes[b[j]]
+                j += 1
+            if left != right:
+                continue
+            own, other = a[a_from:i], b[b_from:j]
+            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
+            if i - a_from == j - b_from == 1:
+                code = own[0] << 32 | other[0]
+                links[code] = links.get(code, 0) + 1
+            else:
+                theirs = Counter(other)
+                for x, n in Counter(own).items():
+                    for y, m in theirs.items():
+                        links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
+            a_from, b_from = i, j
+        self.texts.append(";".join(groups))
+        self.n_groups.append(len(groups))
+        self.codes.extend(links.keys())
+        self.times.extend(links.values())
+        self.ends.append(len(self.codes))
+        self.n_ids += len(a) + len(b)
+        at = self.at[key] = len(self.texts) - 1
+        return at
+
     def align(self, text: str | None) -> tuple[int, int, list[int]]:
         """Number of tokens on both sides, and the windows by number; none if a side doesn't give the text back."""
         if not text:
@@ -126,16 +148,13 @@ class Aligner:
         a_ids, b_ids = np.array(a), np.array(b)
         a_starts, b_starts = (np.cumsum(v.lengths[ids]) - v.lengths[ids] for v, ids in ((self.a, a_ids), (self.b, b_ids)))
         anchors = np.intersect1d(a_starts[self.a.spaced[a_ids]], b_starts[self.b.spaced[b_ids]], assume_unique=True)
-        a_cuts, b_cuts = np.searchsorted(a_starts, anchors).tolist(), np.searchsorted(b_starts, anchors).tolist()
-        found = []
-        for i, j, k, m in zip(a_cuts, [*a_cuts[1:], len(a)], b_cuts, [*b_cuts[1:], len(b)]):
-            key = (tuple(a[i:j]), tuple(b[k:m]))
-            at = self.at.get(key)
-            if at is None:
-                at = self.at[key] = len(self.windows)
-                self.windows.append(Window(*key, self.a.lengths, self.b.lengths))
-                self.n_ids += j - i + m - k
-            found.append(at)
+        a_cuts, b_cuts = (4 * np.append(np.searchsorted(starts, anchors), len(starts)) for starts in (a_starts, b_starts))
+        a_packed, b_packed = a_ids.astype(np.uint32).tobytes(), (b_ids + len(self.a.pieces)).astype(np.uint32).tobytes()
+        a_cuts, b_cuts = a_cuts.tolist(), b_cuts.tolist()
+        keys = [a_packed[i:j] + b_packed[k:m] for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+        found = list(map(self.at.get, keys))
+        if None in found:
+            found = [self.at[key] if key in self.at else self._remember(key) for key in keys]
         return len(a), len(b), found
 
 
@@ -157,9 +176,8 @@ class _Block:
     def add(self, doc_id: int | None, text: str | None, aligner: Aligner) -> None:
         n_a, n_b, found = aligner.align(text)
         used, times = np.unique(np.array(found, np.int64), return_counts=True)
-        windows = aligner.windows
-        digest = sha256(";".join([windows[w].text for w in found]).encode()).hexdigest() if found else ""
-        self.rows.append((doc_id, n_a, n_b, sum([windows[w].n_groups for w in found]), digest))
+        digest = sha256(";".join(map(aligner.texts.__getitem__, found)).encode()).hexdigest() if found else ""
+        self.rows.append((doc_id, n_a, n_b, digest))
         self.used.append(used)
         self.times.append(times)
         self.n_tokens += n_a + n_b
@@ -169,11 +187,13 @@ class _Block:
         n = len(self.rows)
         used, times = np.concatenate(self.used), np.concatenate(self.times)
         owner = np.repeat(np.arange(n), [len(u) for u in self.used])
+        n_groups = np.bincount(owner, np.array(aligner.n_groups, np.int64)[used] * times, n).astype(np.int64)
         held, used = np.unique(used, return_inverse=True)
-        windows = [aligner.windows[w] for w in held.tolist()]
-        sizes = np.array([len(w.codes) for w in windows], np.int64)
-        codes, places = np.unique(np.concatenate([np.zeros(0, np.int64), *(w.codes for w in windows)]), return_inverse=True)
-        links = np.concatenate([np.zeros(0, np.int64), *(w.times for w in windows)])
+        window_ends = np.array(aligner.ends, np.int64)
+        sizes = window_ends[held + 1] - window_ends[held]
+        pairs = _ranges(window_ends[held], sizes)
+        codes, places = np.unique(np.array(aligner.codes, np.int64)[pairs], return_inverse=True)
+        links = np.array(aligner.times, np.int64)[pairs]
         at = _ranges((np.cumsum(sizes) - sizes)[used], sizes[used])
         keys = np.repeat(owner, sizes[used]) * max(1, len(codes)) + places[at]
         weights = links[at] * np.repeat(times, sizes[used])
@@ -184,11 +204,11 @@ class _Block:
         owner, place = np.divmod(keys[first], max(1, len(codes)))
         per_doc = np.bincount(owner, minlength=n)
         n_links = np.add.reduceat(np.append(weights, 0), np.minimum(np.cumsum(per_doc) - per_doc, len(weights))) * (per_doc > 0)
-        ids, n_a, n_b, n_groups, digests = map(list, zip(*self.rows))
+        ids, n_a, n_b, digests = map(list, zip(*self.rows))
         none = np.zeros(1, np.int64)
         return pa.RecordBatch.from_arrays([
             pa.array([number] * (n + 1), pa.int64()), pa.array([*ids, None], pa.int64()), *(
-                pa.array([*c, None], pa.int64()) for c in (n_a, n_b, n_groups, n_links.tolist())), pa.array([*digests, None], pa.string()),
+                pa.array([*c, None], pa.int64()) for c in (n_a, n_b, n_groups.tolist(), n_links.tolist())), pa.array([*digests, None], pa.string()),
             _lists(place, np.append(per_doc, none), pa.int32()), _lists(weights, np.append(per_doc, none), pa.int64()),
             _lists(codes, np.append(np.zeros(n, np.int64), len(codes)), pa.int64()),
             _lists(np.bincount(place, minlength=len(codes)), np.append(np.zeros(n, np.int64), len(codes)), pa.int64())], schema=_ALIGNED)
