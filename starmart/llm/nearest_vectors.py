@@ -88,7 +88,7 @@ class Search:
     def _walk(self, group: Node, node: Node, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         most = (group.centre @ node.centre + group.length * node.radius + node.length * group.radius
                 + group.radius * node.radius)
-        if most * (1 + 1e-9) + 1 < self.scores[group.members, -1].min():
+        if most + abs(most) * 1e-9 + 1 < self.scores[group.members, -1].min():
             return
         if group.children and (group.radius >= node.radius or not node.children):
             for part in group.children:

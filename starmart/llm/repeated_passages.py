@@ -181,6 +181,7 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return pd.Series([t if t is None or f is None else cut_words(t, list(zip(f, c)))
                           for t, f, c in zip(texts, firsts, counts)], dtype=object)
 
+    cut = cut.asNondeterministic()  # or Spark would cut each text again for the filter below
     joined = rows.join(cuts, "own_row_id", "left")
     text = F.when(F.col("repeats_to_cut").isNull(), F.col("text")).otherwise(cut("text", "repeats_to_cut.first_word", "repeats_to_cut.n_words"))
     return (joined.withColumn("text_after_cuts", text)

@@ -10,7 +10,7 @@ travels once to each cell its ball reaches, and the cell's task spells out the v
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 from math import comb
 
@@ -28,6 +28,9 @@ HASH_SEED = 42
 #: Distinct fingerprints a cell holds on average, and values that a task spells out at a time.
 CELL_ROWS = 1024
 VALUES_AT_ONCE = 4_000_000
+#: A cell with so many times the average is full and is split on so many further bits.
+FULL_CELLS = 64
+SPLIT_BITS = 8
 #: Shingles whose bits are counted at a time, which bounds the memory of a very long text.
 SHINGLES_AT_ONCE = 65_536
 
@@ -116,34 +119,57 @@ def _meetings(fps: np.ndarray, reach: np.ndarray, cell: int, fixed: int) -> Iter
     yield pairs[:, 0], pairs[:, 1]
 
 
-def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+def _dealt(prints: DataFrame, fixed: int, bits: int, radius: int) -> DataFrame:
+    """``prints`` once in every cell of ``fixed + bits`` leading bits that what is left of its ball reaches.
+
+    Its ``cell`` so far has ``fixed`` leading bits, and ``reach`` of the bits after them may be changed.
+    """
+    if not bits:
+        return prints
+    masks = [int(m) for changed in range(min(radius, bits) + 1) for m in _masks(bits, changed)]
+    own = F.shiftrightunsigned("fp", 64 - fixed - bits).bitwiseAND(F.lit((1 << bits) - 1))
+    return (prints.select("*", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
+            .where(F.bit_count("mask") <= F.col("reach"))
+            .select("fp", "rep", F.shiftleft("cell", bits).bitwiseOR(own.bitwiseXOR(F.col("mask"))).alias("cell"),
+                    (F.col("reach") - F.bit_count("mask")).alias("reach")))
+
+
+def close_pairs(prints: DataFrame, max_bits: int = 4, cell_rows: int = CELL_ROWS) -> DataFrame:
     """``(left, right)`` links between distinct fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` has one row ``(fp, rep)`` per distinct fingerprint.  The links hold together all
     fingerprints that any chain of close pairs holds together, without listing every pair: those that
-    meet in one value are pairwise close, and each is linked to the first of them.
+    meet in one value are pairwise close, and each is linked to the first of them.  Cells start with about
+    ``cell_rows`` fingerprints; those that dense clusters fill are split on further bits.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even: both fingerprints change the same number of bits")
     radius = max_bits // 2
-    rows = prints.count()
-    fixed = min(20, max(0, int(np.ceil(np.log2(max(rows, 1) / CELL_ROWS)))))
-    reached = [int(m) for w in range(min(radius, fixed) + 1) for m in _masks(fixed, w)]
+    fixed = max(0, int(np.ceil(np.log2(max(prints.count(), 1) / cell_rows))))
+    waiting = _dealt(prints.select("fp", "rep", F.lit(0).cast("long").alias("cell"), F.lit(radius).alias("reach")), 0, fixed, radius)
+    cells = []
+    while fixed + SPLIT_BITS < 64:
+        full = (waiting.groupBy("cell").agg(F.count("*").alias("rows")).where(F.col("rows") > FULL_CELLS * cell_rows)
+                .select("cell").checkpoint())
+        if full.isEmpty():
+            break
+        cells.append(waiting.join(full, "cell", "left_anti").withColumn("fixed", F.lit(fixed)))
+        waiting = _dealt(waiting.join(full, "cell", "left_semi"), fixed, SPLIT_BITS, radius)
+        fixed += SPLIT_BITS
+    cells.append(waiting.withColumn("fixed", F.lit(fixed)))
 
     def collide(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("rep")
         fps, reps = group["fp"].to_numpy().view(np.uint64), group["rep"].to_numpy()
-        prefix = fps >> np.uint64(64 - fixed) if fixed else np.zeros(len(fps), np.uint64)
-        reach = radius - np.bitwise_count(prefix ^ np.uint64(key[0])).astype(np.int64)
-        found = [np.stack([a, b], 1) for a, b in _meetings(fps, reach, int(key[0]), fixed)] if len(fps) > 1 else []
+        fixed, cell = map(int, key)
+        meetings = _meetings(fps, group["reach"].to_numpy(np.int64), cell, fixed) if len(fps) > 1 else ()
+        found = [np.stack([a, b], 1) for a, b in meetings]
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         near = np.bitwise_count(fps[pairs[:, 0]] ^ fps[pairs[:, 1]]) <= max_bits
         return pd.DataFrame({"left": reps[pairs[near, 0]], "right": reps[pairs[near, 1]]})
 
-    own = F.shiftrightunsigned("fp", 64 - fixed) if fixed else F.lit(0).cast("long")
-    dealt = prints.select("fp", "rep", F.explode(F.lit(reached).cast("array<long>")).alias("mask"))
-    return (dealt.select("fp", "rep", own.bitwiseXOR(F.col("mask")).alias("cell"))
-            .groupBy("cell").applyInPandas(collide, "left long, right long").distinct())
+    return (reduce(DataFrame.unionByName, cells).groupBy("fixed", "cell")
+            .applyInPandas(collide, "left long, right long").distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -61,6 +61,22 @@ def test_components_of_paths_stars_and_loops(spark):
     assert components.connected_components(df.where("x < 0"), "x", "y").count() == 0
 
 
+@pytest.mark.parametrize("cell_rows", [1, 4, 1024])
+def test_close_fingerprints_of_a_dense_cluster_are_found_in_split_cells(spark, cell_rows):
+    rng = random.Random(8)
+    centre = rng.getrandbits(64)
+    prints = {centre ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for _ in range(500)}
+    prints = sorted(prints | {rng.getrandbits(64) for _ in range(50)})
+    df = spark.createDataFrame([(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(prints)], "fp long, rep long")
+    pairs = simhash.close_pairs(df, 4, cell_rows)
+    found = {r["node"]: r["component"] for r in components.connected_components(pairs, "left", "right").collect()}
+    group = {i: i for i in range(len(prints))}
+    close = [[j for j, q in enumerate(prints) if (p ^ q).bit_count() <= 4] for p in prints]
+    for _ in range(12):
+        group = {i: min(group[j] for j in near) for i, near in enumerate(close)}
+    assert {i: found.get(i, i) for i in group} == group
+
+
 def plain_fingerprint(text):
     tokens = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
     n = min(4, len(tokens))
@@ -331,3 +347,12 @@ def test_conversations_with_control_strings_read_back(spark):
     assert digests[1]["loss_sha256"] == warc.hashlib.sha256(spoken.encode()).hexdigest()
     assert (digests[1]["loss_chars"], digests[2]["n_turns"], digests[2]["loss_chars"]) == (len(spoken), 4, 2)
     assert chat_format.format_conversations(table.where("conv_id > 9")).count() == 0
+
+
+def test_nearest_vectors_with_large_negative_products(spark):
+    rng = np.random.default_rng(3)
+    rows = np.concatenate((rng.integers(-1_000_000, -900_000, (20, 8)), rng.integers(900_000, 1_000_000, (5000, 8))))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<long>").repartition(2)
+    got = nearest_vectors.nearest_vectors(df.where("vec_id = 0 or vec_id >= 20"), F.col("vec_id") == 0).orderBy("rank").collect()
+    products = sorted((-int(rows[0] @ v), i) for i, v in enumerate(rows) if i >= 20)
+    assert [(-r["score"], r["vec_id"]) for r in got] == products[:5]
