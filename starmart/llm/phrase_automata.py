@@ -46,10 +46,9 @@ def _anchors(docs: DataFrame, phrase_words: int) -> DataFrame:
         for batch in batches:
             n_words, digests, texts, anchors = [], [], [], []
             for value in batch.column("text"):
-                text = value.as_py() or ""
-                runs = RunNames(text)
+                runs = RunNames(value.as_py())
                 n_words.append(runs.n_words)
-                digests.append(sha256(b" ".join(text.encode().split())).hexdigest())
+                digests.append(sha256(runs.joined).hexdigest())
                 texts.append(int(runs.of(runs.n_words)[0].view(np.int64)) if runs.n_words else 0)
                 names = runs.of(size) if runs.n_words >= phrase_words else np.zeros(0, np.uint64)
                 anchors.append(np.unique(names[minimisers(names, phrase_words - size + 1)] if len(names) else names).view(np.int64))
@@ -68,8 +67,7 @@ def _candidates(docs: DataFrame, phrase_words: int) -> DataFrame:
         for batch in batches:
             texts, phrases, passages = [], [], []
             for value, shared in zip(batch.column("text"), batch.column("shared")):
-                text = value.as_py()
-                runs = RunNames(text)
+                runs = RunNames(value.as_py())
                 texts.append(int(runs.of(runs.n_words)[0].view(np.int64)) if runs.n_words else 0)
                 at, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
                 if runs.n_words >= phrase_words:
@@ -79,7 +77,7 @@ def _candidates(docs: DataFrame, phrase_words: int) -> DataFrame:
                     found = np.unique(runs.of(phrase_words)[at]).view(np.int64)
                 phrases.append(found)
                 breaks = np.flatnonzero(np.diff(at) > 1)
-                words = text.encode().split()
+                words = runs.joined.split(b" ")
                 passages.append([b" ".join(words[a:b + phrase_words]).decode() for a, b in
                                  zip(at[np.append(0, breaks + 1)].tolist(), at[np.append(breaks, -1)].tolist())] if len(at) else [])
             yield pa.RecordBatch.from_arrays([batch.column("place"), pa.array(texts, pa.int64()), batch.column("text"), _list(phrases),
@@ -103,8 +101,9 @@ def _blocks(found: DataFrame) -> DataFrame:
             .withColumn("block", F.pmod(F.xxhash64("least", part), F.lit(n_blocks)).cast("int")).drop("least", "total"))
 
 
-def phrase_automata(passages: list[tuple[int, str]], phrase_words: int) -> Iterator[tuple[ahocorasick.Automaton, dict[bytes, str]]]:
-    """Automata that tell of every phrase of the passages the first place it comes from.
+def phrase_automata(passages: list[tuple[int, str]], phrase_words: int,
+                    names: np.ndarray) -> Iterator[tuple[ahocorasick.Automaton, dict[bytes, str]]]:
+    """Automata that tell of every phrase of the passages with one of ``names`` the first place it comes from.
 
     An automaton reads words as single characters, and comes with the character of each word it knows.
     """
@@ -112,10 +111,11 @@ def phrase_automata(passages: list[tuple[int, str]], phrase_words: int) -> Itera
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     held = 0
     for place, passage in sorted(passages, reverse=True):
-        words = passage.encode().split()
+        runs = RunNames(passage)
+        words, wanted = runs.joined.split(b" "), np.isin(runs.of(phrase_words), names).tolist()
         for start in range(0, len(words) - phrase_words + 1, AUTOMATON_PHRASES):
             part = "".join([characters.setdefault(w, chr(len(characters) + 1)) for w in words[start:start + AUTOMATON_PHRASES + phrase_words - 1]])
-            for at in range(len(part) - phrase_words + 1):
+            for at in compress(range(len(part) - phrase_words + 1), wanted[start:]):
                 automaton.add_word(part[at:at + phrase_words], place)
             held += len(part)
             if held >= AUTOMATON_PHRASES:
@@ -130,9 +130,11 @@ def phrase_automata(passages: list[tuple[int, str]], phrase_words: int) -> Itera
 def _locate(texts: pa.Table, sources: pa.Table, phrase_words: int) -> pa.Table:
     """Number of words that repeat an earlier document, and digest of the others, for the documents of a block."""
     passages = [(p, t) for p, own in zip(sources.column("source").to_pylist(), sources.column("passages").to_pylist()) for t in own]
-    places, split = texts.column("place").to_pylist(), [t.as_py().encode().split() for t in texts.column("text")]
+    runs = [RunNames(t.as_py()) for t in texts.column("text")]
+    places, split = texts.column("place").to_pylist(), [r.joined.split(b" ") for r in runs]
+    names = np.unique(np.concatenate([r.of(phrase_words) for r in runs if r.n_words >= phrase_words] or [np.zeros(0, np.uint64)]))
     ends: list[list[int]] = [[] for _ in places]
-    for automaton, characters in phrase_automata(passages, phrase_words):
+    for automaton, characters in phrase_automata(passages, phrase_words, names):
         for place, words, found in zip(places, split, ends):
             text = "".join([characters.get(w, "\0") for w in words])
             found += [end for end, first in automaton.iter(text) if first < place]

@@ -44,7 +44,8 @@ class RunNames:
 
     def __init__(self, text: str | None):
         words = (text or "").encode("utf-8", "surrogatepass").split()
-        data = np.frombuffer(b" ".join(words), np.uint8)
+        self.joined = b" ".join(words)
+        data = np.frombuffer(self.joined, np.uint8)
         if len(data) >= len(RunNames._up):
             RunNames._up, RunNames._down = _powers(_BASE, 2 * len(data)), _powers(_INVERSE, 2 * len(data))
         self.n_words = len(words)

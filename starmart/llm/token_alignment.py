@@ -104,36 +104,38 @@ class Aligner:
 
     def _remember(self, key: bytes) -> int:
         """``key`` is the window's tuple of ids, packed: those of ``a``, then those of ``b``, which count on from ``a``."""
-        ids, n = memoryview(key).cast("I").tolist(), len(self.a.pieces)
+        n, a_sizes, b_sizes = len(self.a.pieces), self.a.sizes, self.b.sizes
+        ids = memoryview(key).cast("I").tolist()
         a, b = [i for i in ids if i < n], [i - n for i in ids if i >= n]
-        groups, links = [], {}
+        groups, links = [], []
         i = j = left = right = a_from = b_from = 0
-        while a_from < len(a):
+        while i < len(a) or j < len(b):
             if left <= right:
-                left += self.a.sizes[a[i]]
+                left += a_sizes[a[i]]
                 i += 1
             else:
-                right += self.b.sizes[b[j]]
+                right += b_sizes[b[j]]
                 j += 1
-            if left != right:
-                continue
-            own, other = a[a_from:i], b[b_from:j]
-            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            if i - a_from == j - b_from == 1:
-                code = own[0] << 32 | other[0]
-                links[code] = links.get(code, 0) + 1
-            else:
-                theirs = Counter(other)
-                for x, n in Counter(own).items():
-                    for y, m in theirs.items():
-                        links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
-            a_from, b_from = i, j
+            if left == right:
+                if i - a_from == j - b_from == 1:
+                    groups.append(f"{a[a_from]}|{b[b_from]}")
+                    links.append((a[a_from] << 32 | b[b_from], 1))
+                else:
+                    own, other = a[a_from:i], b[b_from:j]
+                    groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
+                    if len(own) * len(other) <= 16:
+                        links += [(x << 32 | y, 1) for x in own for y in other]
+                    else:
+                        theirs = Counter(other)
+                        links += [(x << 32 | y, times * m) for x, times in Counter(own).items() for y, m in theirs.items()]
+                a_from, b_from = i, j
         self.texts.append(";".join(groups))
         self.n_groups.append(len(groups))
-        self.codes.extend(links.keys())
-        self.times.extend(links.values())
+        codes, times = zip(*links)
+        self.codes.extend(codes)
+        self.times.extend(times)
         self.ends.append(len(self.codes))
-        self.n_ids += len(a) + len(b)
+        self.n_ids += len(ids)
         at = self.at[key] = len(self.texts) - 1
         return at
 
