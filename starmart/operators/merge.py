@@ -124,7 +124,7 @@ def merge_fact(store: StarStore, fact: Fact, feed_rows: DataFrame, stamp: dateti
     if not values:
         return
     source = _with_audit(fact_rows(feed_rows, fact, store.star), stamp)
-    target = store.table(fact.name).where(partition_predicate(part, values))
+    target = store.partitions(fact.name, part, values)
     store.overwrite_partitions(fact.name, upsert_hashed(target, source, fact.id_column, double_columns(fact)), part)
 
 

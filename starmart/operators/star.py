@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key, row_hash_key, value_text
@@ -28,9 +28,14 @@ def union_distinct(frames: list[DataFrame]) -> DataFrame:
     return union_all(frames).distinct()
 
 
-def sort_members(dim_df: DataFrame, dim: Dimension) -> DataFrame:
-    """A dimension ordered by label for presentation, NULL last (tables themselves are unordered)."""
-    return dim_df.orderBy(F.col(dim.label_column).asc_nulls_last())
+def sort_members(members: DataFrame) -> DataFrame:
+    """``(dimension, position, label)`` of ``(dimension, label)`` rows, numbered in reading order from 1.
+
+    Letters decide first, then accents, then case, by Unicode's own order for all languages; a binary order would
+    put capitals and accented letters apart.  Labels that this order holds equal follow by code point.
+    """
+    reading = Window.partitionBy("dimension").orderBy(F.collate("label", "UNICODE"), "label")
+    return members.select("dimension", F.row_number().over(reading).alias("position"), "label")
 
 
 def join_with_suffix(left: DataFrame, right: DataFrame, on: list[str], suffix: str, how: str = "inner") -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +12,11 @@ from starmart.operators.star import union_all
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_table
 from starmart.sources.landing import (
-    LANDING, QUARANTINE, RawLoader, feed_columns, landed_folder, landing_status, legacy_records,
+    LANDING, QUARANTINE, RawLoader, feed_columns, landing_status, legacy_records,
 )
 from starmart.sources.workbooks import DATA_SHEETS, DataSheet
 from starmart.sources.xlsx import decode_files
+from starmart.streaming.jobs import FolderLoad
 
 #: What a loaded record may hold, over all feeds.
 RECORD_COLUMNS = {
@@ -42,11 +41,12 @@ def raw_table_lengths_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_feed_folder(spark: SparkSession, folder: str, store: StarStore) -> DataFrame:
     """Load a folder of feed files into a store's raw tables; returns every record they then hold.
 
-    File names loaded before are skipped, so loading the folder again adds nothing.
+    Loading the folder again reads only the files that came since, so it adds nothing else.
     """
-    loader = RawLoader(store)
-    loader.load(landed_folder(spark, folder, store.path("staging", "folders", uuid.uuid4().hex[:12])))
-    return union_all([as_record(store.table(loader.raw_table(feed)), feed, ["SOURCE_FILE"]) for feed in CANCER_STAR.feeds])
+    folder_load = FolderLoad(store, folder)
+    folder_load.run()
+    loader = folder_load.loader
+    return union_all([as_record(loader.table(loader.raw_table(feed)), feed, ["SOURCE_FILE"]) for feed in CANCER_STAR.feeds])
 
 
 def as_record(rows: DataFrame, feed: Feed, first: list[str]) -> DataFrame:
@@ -59,8 +59,9 @@ def as_record(rows: DataFrame, feed: Feed, first: list[str]) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed feed record that cannot be typed, with the first rule it breaks."""
     store = StarStore.fresh(spark, "quarantine")
-    RawLoader(store).load(read_table(spark, data_dir, "landing_lines"))
-    return store.table(QUARANTINE)
+    loader = RawLoader(store)
+    loader.load(read_table(spark, data_dir, "landing_lines"))
+    return loader.table(QUARANTINE)
 
 
 def load_legacy_files(spark: SparkSession, data_dir: str) -> DataFrame:

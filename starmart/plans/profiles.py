@@ -251,11 +251,10 @@ def dropped_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = []
     for name, df in read_feeds(spark, data_dir).items():
         fact = CANCER_STAR.fact_for_feed(name)
-        counts = df.groupBy(F.lit(name).alias("feed")).agg(
-            F.count("*").alias("n_rows"), F.count_if(~label_filter(fact)).alias("n_dropped"))
-        facts = build_fact(df, fact).groupBy(F.lit(name).alias("feed")).agg(F.count("*").alias("n_facts"))
-        frames.append(counts.join(facts, "feed", "left").select(
-            "feed", "n_rows", "n_dropped", F.coalesce("n_facts", F.lit(0)).alias("n_facts")))
+        counts = df.agg(F.count("*").alias("n_rows"), F.count_if(~label_filter(fact)).alias("n_dropped"))
+        facts = build_fact(df, fact).agg(F.count("*").alias("n_facts"))
+        feed = F.lit(name).alias("feed")
+        frames.append(counts.select(feed, "*").join(facts.select(feed, "*"), "feed"))
     return union_all(frames)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CANCER_STAR, View
 from starmart.operators.merge import AUDIT_COLUMN, publish_views, refresh_star
-from starmart.operators.star import build_dimension, fact_columns, resolve_keys
+from starmart.operators.star import build_dimension, fact_columns, labels_by_dimension, resolve_keys, sort_members
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_feeds
 
@@ -120,6 +120,12 @@ def view_territory(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # DuckDB statements of the same results over the raw feeds.
 
+def sorted_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of every dimension in reading order, for the filter lists of dashboards."""
+    labels = labels_by_dimension(read_feeds(spark, data_dir), CANCER_STAR.dimensions)
+    return sort_members(labels.where("label is not null").select("dimension", "label").distinct())
+
+
 DATA_TYPE_DIMENSION_SQL = """
 SELECT md5(label) AS DATA_TYPE_ID, label AS DATA_TYPE_NAME FROM (
   SELECT DATA_TYPE AS label FROM incidence UNION SELECT DATA_TYPE FROM mortality

@@ -1,4 +1,7 @@
-"""Star tables in a catalog database whose files live under one shared root folder.
+"""Star tables in catalog databases whose files live under one shared root folder.
+
+A store has a database for each layer: raw tables as loaded, rows staged by a refresh, and the star itself.
+Tables of different layers may therefore share a name, as the raw feed and the fact ``INCIDENCE`` do.
 
 Parquet tables cannot ``MERGE``, so dimensions are rewritten into a fresh version folder
 and the table is pointed at it, while facts replace only the partitions a batch touches
@@ -13,7 +16,8 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from starmart.model import CANCER_STAR, Star
 from starmart.session import new_run_dir
@@ -21,6 +25,11 @@ from starmart.sources import storage
 
 AUDIT_COLUMN = "META_UPDATED_AT"
 FIRST_VERSION = "v00000000"
+#: Layers beside the star's own.
+RAW, STAGING = "raw", "staging"
+#: Partition column of tables that are partitioned by text.  Spark stores a blank partition value as NULL, so this
+#: one holds the value behind a sign, and the value itself stays an ordinary column.
+TEXT_PARTITION = "PARTITION_KEY"
 _SAFE_NAME = re.compile(r"^[A-Za-z0-9_]+$")
 
 
@@ -33,21 +42,32 @@ def _check(name: str) -> str:
 class StarStore:
     """The stored star of one model: tables, views and their files."""
 
-    def __init__(self, spark: SparkSession, root: str, star: Star = CANCER_STAR):
+    def __init__(self, spark: SparkSession, root: str, star: Star = CANCER_STAR, layer: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         folder = re.sub(r"\W", "_", self.root.rsplit("/", 1)[-1])
-        self.database = f"{folder}_{hashlib.md5(self.root.encode()).hexdigest()[:8]}".lower()
+        self._prefix = f"{folder}_{hashlib.md5(self.root.encode()).hexdigest()[:8]}".lower()
+        self.database = f"{self._prefix}_{layer}" if layer else self._prefix
         self.star = star
         self._written: dict[str, str] = {}  # where this object wrote each table's current rows
         self._superseded: list[str] = []
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog{layer and '-' + layer}'")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str, star: Star = CANCER_STAR) -> "StarStore":
         """A new, empty store in its own folder below the shared root."""
         return cls(spark, new_run_dir(spark, _check(label)), star)
 
+    def layer(self, name: str) -> "StarStore":
+        """The store's tables of another layer: the same folder, a database of their own."""
+        other = StarStore(self.spark, self.root, self.star, name)
+        other._superseded = self._superseded  # cleaned together
+        return other
+
+    def databases(self) -> list[str]:
+        """The databases of all layers that the catalog knows."""
+        return [d for d in (self._prefix, *(f"{self._prefix}_{n}" for n in (RAW, STAGING))) if self.spark.catalog.databaseExists(d)]
+
     # -- names and lookups -------------------------------------------------------------
     def name(self, relation: str) -> str:
         return f"`{self.database}`.`{_check(relation)}`"
@@ -56,7 +76,16 @@ class StarStore:
         return "/".join([self.root, *parts])
 
     def table(self, relation: str) -> DataFrame:
-        return self.spark.table(self.name(relation))
+        return self.spark.table(self.name(relation)).drop(TEXT_PARTITION)
+
+    def partitions(self, relation: str, partition: str, values: list) -> DataFrame:
+        """Rows of the partitions ``values``, without reading others; None stands for rows without a value."""
+        rows = self.spark.table(self.name(relation))
+        by_text = TEXT_PARTITION in rows.columns
+        present = [f"={v}" if by_text else v for v in values if v is not None]
+        column = F.col(TEXT_PARTITION if by_text else partition)
+        chosen = column.isin(present) if present else F.lit(False)
+        return rows.where(chosen | column.isNull() if None in values else chosen).drop(TEXT_PARTITION)
 
     def _table_type(self, relation: str) -> str | None:
         if not self.spark.catalog.tableExists(f"{self.database}.{relation}"):
@@ -82,6 +111,9 @@ class StarStore:
             return False
         cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != AUDIT_COLUMN]
         cols.append(f"`{AUDIT_COLUMN}` timestamp")
+        if partition and schema[partition].dataType == StringType():
+            partition = TEXT_PARTITION
+            cols.append(f"`{TEXT_PARTITION}` string")
         # The overwrite mode is a property of the table, so a partition overwrite leaves the other
         # partitions alone whatever the session is set to.
         parted = f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (`{partition}`)" if partition else ""
@@ -118,7 +150,8 @@ class StarStore:
         Only folders that this object wrote are removed.  Call it between refreshes, when no query
         still reads an earlier version.
         """
-        folders, self._superseded = self._superseded, []
+        folders = list(self._superseded)
+        self._superseded.clear()
         return [(f[len(self.root) + 1:], storage.remove(self.spark, f)) for f in folders]
 
     def replace_table(self, relation: str, rows: DataFrame) -> None:
@@ -129,19 +162,18 @@ class StarStore:
         rows.select(*columns).write.parquet(location)
         self.point_at(relation, location)
 
-    def overwrite_partitions(self, relation: str, rows: DataFrame, partition: str | None = None) -> None:
+    def overwrite_partitions(self, relation: str, rows: DataFrame, partition: str) -> None:
         """Replace exactly the partitions present in ``rows``; others keep their files.
 
-        With ``partition`` given, rows are rebalanced on it first: adaptive execution then
+        Rows are rebalanced on ``partition`` first: adaptive execution then
         gives each partition value about one task's worth of files, splitting a hot value
         over several tasks and merging small ones, instead of every task writing a small
         file into every value.
         """
-        columns = self.table(relation).columns
-        out = rows.select(*columns)
-        if partition:
-            out = out.hint("rebalance", partition)
-        out.write.insertInto(self.name(relation), overwrite=True)
+        columns = self.spark.table(self.name(relation)).columns
+        if TEXT_PARTITION in columns:
+            rows = rows.withColumn(TEXT_PARTITION, F.concat(F.lit("="), partition))
+        rows.select(*columns).hint("rebalance", partition).write.insertInto(self.name(relation), overwrite=True)
         self.spark.catalog.refreshTable(self.name(relation))
 
     def clear_partition(self, relation: str, partition: str, value: int) -> None:

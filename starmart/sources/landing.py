@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.fields import parse_record, record_failures
 from starmart.model import CANCER_STAR, Feed, Star
-from starmart.sources.catalog import StarStore
+from starmart.sources.catalog import RAW, StarStore
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +52,22 @@ def landed_folder(spark: SparkSession, folder: str, staged: str) -> DataFrame:
     its distance from the least number in its file.  Plain files may be split over tasks; the
     blocks' starts then keep their lines in order.
     """
+    return numbered_lines(text_lines(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)), staged)
+
+
+def text_lines(texts: DataFrame) -> DataFrame:
+    """Lines read from text files, with the file's name and time, and where in the file its block starts."""
     url = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
-    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
-             .select(F.substring_index(F.url_decode(url), "/", -2).alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"),
-                     F.struct(F.col("_metadata.file_block_start").alias("block"),
-                              F.monotonically_increasing_id().alias("row")).alias("place"), F.col("value").alias("line")))
-    lines.write.parquet(staged)
+    return texts.select(F.substring_index(F.url_decode(url), "/", -2).alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("landed_at"),
+                        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+
+
+def numbered_lines(lines: DataFrame, staged: str) -> DataFrame:
+    """``text_lines`` with the number of each line, written to ``staged`` first, so that files are read once."""
+    spark = lines.sparkSession
+    place = F.struct("block", F.monotonically_increasing_id().alias("row")).alias("place")
+    lines.select("file_name", "landed_at", place, "line").write.mode("overwrite").parquet(staged)
     lines = spark.read.parquet(staged)
     blocks = lines.groupBy("file_name", "place.block").agg(F.min("place.row").alias("first_row"), F.count("*").alias("n"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,13 +134,18 @@ class RawLoader:
     Every load writes its raw rows, loaded-file entries and quarantined lines into folders
     named by its load id, overwriting them if the same load runs again; the tables read
     all such folders.  A load replayed after a crash therefore replaces its own partial
-    output instead of adding to it, and ignores its own earlier loaded-file entries.
+    output instead of adding to it, and ignores its own earlier loaded-file entries.  The tables
+    lie in the store's raw layer, where its change feeds find the rows.
     """
 
     def __init__(self, store: StarStore, star: Star = CANCER_STAR):
-        self.store = store
+        self.store = store.layer(RAW)
         self.star = star
 
+    def table(self, name: str) -> DataFrame:
+        """A raw table by the name that ``raw_table`` gives, or ``LOADED_FILES`` or ``QUARANTINE``."""
+        return self.store.table(name)
+
     def _table(self, name: str, ddl: str, folder: str) -> str:
         if not self.store.table_exists(name):
             self.store.spark.sql(f"CREATE TABLE {self.store.name(name)} ({ddl}) USING parquet "

@@ -8,13 +8,15 @@ batch id.  A restart therefore neither loses nor doubles a batch.
 
 from __future__ import annotations
 
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.merge import partition_predicate, touched_partition_values
 from starmart.sources.catalog import StarStore
-from starmart.sources.landing import RawLoader
+from starmart.sources.landing import RawLoader, numbered_lines, text_lines
 from starmart.streaming.raw import RawFeeds, run_available
 
 RECORD = ["DATA_TYPE", "CANCER_GROUP_SITE", "YEAR", "SEX", "AGE_GROUP_YEARS", "COUNT"]
@@ -301,3 +303,33 @@ class LandedFilesJob:
     def reports(self) -> DataFrame:
         schema = self.store.spark.createDataFrame([], REPORT_DDL).schema
         return read_batches(self.store.spark, self.reports_dir, schema).drop("batch_id")
+
+
+class FolderLoad:
+    """Loads the feed files of a folder, and at each later run only those that came since.
+
+    The folder is a streaming source, whose checkpoint in the store remembers the files it has read.
+    """
+
+    name = "folder"
+
+    def __init__(self, store: StarStore, folder: str):
+        self.store = store
+        self.folder = folder
+        self.loader = RawLoader(store)
+        self.key = f"{self.name}-{md5(folder.encode()).hexdigest()[:12]}"
+        self.reports_dir = store.path("streams", self.key, "reports")
+
+    def _body(self, batch: DataFrame, batch_id: int) -> None:
+        lines = numbered_lines(batch, self.store.path("staging", self.key, f"{batch_id}"))
+        write_batch(self.loader.load(lines, load_id=f"{self.key}-{batch_id}"), self.reports_dir, batch_id)
+
+    def run(self) -> None:
+        # A file may be older than those read before it, however long it took to arrive.
+        texts = (self.store.spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+                 .option("maxFileAge", "36500d").text(self.folder))
+        run_available(text_lines(texts).writeStream.foreachBatch(self._body), self.store.path("checkpoints", self.key))
+
+    def reports(self) -> DataFrame:
+        """One row per file read, with the ``batch_id`` that read it."""
+        return read_batches(self.store.spark, self.reports_dir, self.store.spark.createDataFrame([], REPORT_DDL).schema)

@@ -45,12 +45,16 @@ class RawFeeds:
         self.append(feed, rows.where(cond))
 
     def table(self, feed: str) -> DataFrame:
-        return self.store.spark.read.schema(self.schema(feed)).parquet(self.folder(feed))
+        return self._reader(self.store.spark.read, feed).parquet(self.folder(feed))
+
+    def _reader(self, reader, feed: str):
+        """Reads a feed's files wherever they lie in its folder, as each load writes to a folder of its own."""
+        return reader.schema(self.schema(feed)).option("recursiveFileLookup", "true")
 
     def ensure(self, feed: str) -> None:
         """Create the raw folder empty if no load has written it yet."""
         try:
-            self.store.spark.read.schema(self.schema(feed)).parquet(self.folder(feed))
+            self.table(feed)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
@@ -59,7 +63,7 @@ class RawFeeds:
     def change_feed(self, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The feed's new rows as a stream; a consumer started before any load sees all of them."""
         self.ensure(feed)
-        reader = self.store.spark.readStream.schema(self.schema(feed))
+        reader = self._reader(self.store.spark.readStream, feed)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.folder(feed))

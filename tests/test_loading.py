@@ -92,9 +92,9 @@ def test_second_load_adds_nothing(spark):
     loader = RawLoader(store)
     lines = made_up_lines(spark)
     loader.load(lines).collect()
-    before = store.table("INCIDENCE").count()
+    before = loader.table("INCIDENCE").count()
     second = loader.load(lines).collect()
-    assert store.table("INCIDENCE").count() == before == 3
+    assert loader.table("INCIDENCE").count() == before == 3
     assert all(r.status != "loaded" for r in second)
 
 
@@ -105,8 +105,8 @@ def test_replayed_load_replaces_its_own_output(spark):
     first = sorted(tuple(r) for r in loader.load(lines, load_id="batch-1").collect())
     again = sorted(tuple(r) for r in loader.load(lines, load_id="batch-1").collect())
     assert first == again
-    assert store.table("INCIDENCE").count() == 3
-    assert store.table("QUARANTINED_LINES").count() == 1
+    assert loader.table("INCIDENCE").count() == 3
+    assert loader.table("QUARANTINED_LINES").count() == 1
 
 
 def test_streamed_landings_equal_one_load(spark):

@@ -1,18 +1,21 @@
 """Stars kept in a storage folder: found again by a new process, repaired by year, cleaned; and folders of feed files."""
 
 import gzip
+import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.model import INCIDENCE, INCIDENCE_FACT, STORED_RELATIONS
+from starmart.model import INCIDENCE, INCIDENCE_FACT, STORED_RELATIONS, SURVIVAL
 from starmart.operators.merge import open_star, rebuild_fact, refresh_star
+from starmart.operators.star import sort_members
 from starmart.plans.loading import load_feed_folder
 from starmart.session import new_run_dir
 from starmart.sources import storage
-from starmart.sources.catalog import StarStore
+from starmart.sources.catalog import STAGING, StarStore
 from starmart.sources.landing import RawLoader, landed_folder
+from starmart.streaming.jobs import FolderLoad
 from starmart.streaming.raw import RawFeeds
 from starmart.streaming.refresh import StarRefresher, staging_name
 
@@ -28,7 +31,8 @@ def incidence(spark, *cells):
 
 def forget(store):
     """Drop the catalog's knowledge of a store, as when its process ends; the files stay."""
-    store.spark.sql(f"DROP DATABASE `{store.database}` CASCADE")
+    for database in store.databases():
+        store.spark.sql(f"DROP DATABASE `{database}` CASCADE")
 
 
 def contents(store):
@@ -68,7 +72,7 @@ def test_staging_holds_every_batch_of_the_run(spark):
     for site in ("Lung", "Skin", "Bone"):
         raw.append("incidence", incidence(spark, (site, 2018, 1)).coalesce(1))
     StarRefresher(store, raw).run(max_files_per_trigger=1)
-    staged = store.table(staging_name("incidence"))
+    staged = store.layer(STAGING).table(staging_name("incidence"))
     assert staged.select("CANCER_GROUP_SITE").distinct().count() == staged.count() == 3
     assert staged.select("METADATA_BATCH_ID").distinct().count() > 1
     assert store.table("INCIDENCE").count() == 3
@@ -99,9 +103,10 @@ def test_cleaning_removes_only_what_was_replaced(spark):
 
 def test_raw_tables_reject_labels_longer_than_declared(spark):
     store = StarStore.fresh(spark, "lengths")
-    table = RawLoader(store).raw_table(INCIDENCE)
+    loader = RawLoader(store)
+    table = loader.raw_table(INCIDENCE)
     with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
-        incidence(spark, ("x" * 256, 2018, 1)).write.insertInto(store.name(table))
+        incidence(spark, ("x" * 256, 2018, 1)).write.insertInto(loader.store.name(table))
 
 
 def test_over_long_labels_are_told_from_failed_types(spark):
@@ -126,6 +131,54 @@ def test_folder_of_feed_files(spark, tmp_path):
             (name, "incidence", "", 0), (name, "incidence", "a|b", 1), (name, "incidence", "a|b", 1)]
 
 
+def test_a_second_run_over_a_folder_opens_only_new_files(spark, tmp_path):
+    """Made-up files; the second one is older than the first, but comes later."""
+    (tmp_path / "incidence").mkdir()
+    store = StarStore.fresh(spark, "new_files")
+    for run, name in enumerate(("first.csv", "second.csv")):
+        path = tmp_path / "incidence" / name
+        path.write_text(f"{HEADER}\nActual|Lung|{2018 + run}|Males|90+|1\n")
+        os.utime(path, (1_600_000_000 - run * 10**8,) * 2)
+        load = FolderLoad(store, str(tmp_path))
+        load.run()
+        load.run()
+    read = {(r.batch_id, r.file_name, r.status) for r in load.reports().collect()}
+    assert read == {(0, "incidence/first.csv", "loaded"), (1, "incidence/second.csv", "loaded")}
+    assert load.loader.table("INCIDENCE").count() == 2
+
+
+def test_landed_files_are_loaded_and_refreshed_in_one_store(spark):
+    """Made-up lines: raw table and fact are both called INCIDENCE, one of two landings is bad."""
+    lines = [("incidence/a.csv", FIRST, 1, HEADER), ("incidence/a.csv", FIRST, 2, "Actual|Lung|2018|Males|90+|1"),
+             ("incidence/a.csv", FIRST, 3, "Actual|Lung|2018|Males|90+|1"), ("incidence/b.csv", FIRST, 1, HEADER),
+             ("incidence/b.csv", FIRST, 2, "Actual|Lung|2O18|Males|90+|1")]
+    store = open_star(spark, new_run_dir(spark, "one_store"))
+    loader = RawLoader(store)
+    loader.load(spark.createDataFrame(lines, "file_name string, landed_at timestamp, line_no bigint, line string"))
+    assert StarRefresher(store, RawFeeds(store)).run()["incidence"] == 2
+    assert loader.table("INCIDENCE").count() == 2 and store.table("INCIDENCE").count() == 1
+    assert store.table("INCIDENCE_VIEW").first()["COUNT"] == 1
+    assert StarRefresher(store, RawFeeds(store)).run()["incidence"] == 0
+
+
+def test_blank_and_missing_periods_stay_apart(spark):
+    """Made-up survival rows that differ only in a null, blank or given period, merged one after the other."""
+    store = StarStore.fresh(spark, "periods")
+    for period in (None, "", "2013–2017", None):
+        row = ("Observed", "Lung", period, "Males", 5, "85+", 50.0, None, None, "made-up.csv", FIRST)
+        refresh_star(store, {"survival": spark.createDataFrame([row], SURVIVAL.raw_ddl)})
+    for rows in (store.table("SURVIVAL"), store.table("SURVIVAL_VIEW")):
+        assert sorted(map(repr, (r.PERIOD_YEARS for r in rows.collect()))) == ["''", "'2013–2017'", "None"]
+    forget(store)
+    assert open_star(spark, store.root).table("SURVIVAL").where("PERIOD_YEARS = ''").count() == 1
+
+
+def test_members_in_reading_order(spark):
+    labels = ["rf", "Re", "ré", "re", "r e", "Zoo", "apple", "Ärzte"]
+    rows = sort_members(spark.createDataFrame([("D", x) for x in labels], "dimension string, label string")).orderBy("position")
+    assert [r.label for r in rows.collect()] == ["apple", "Ärzte", "r e", "re", "Re", "ré", "rf", "Zoo"]
+
+
 def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     (tmp_path / "incidence").mkdir()
     (tmp_path / "incidence" / "plain.csv").write_text("".join(f"line {i}\n" for i in range(1, 2001)))
