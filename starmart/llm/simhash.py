@@ -27,7 +27,7 @@ from starmart.session import shared_root
 HASH_SEED = 42
 #: Distinct fingerprints a cell holds on average, and values that a task spells out at a time.
 CELL_ROWS = 1024
-VALUES_AT_ONCE = 4_000_000
+VALUES_AT_ONCE = 1_000_000
 #: A cell with so many times the average is full and is split on so many further bits.
 FULL_CELLS = 64
 SPLIT_BITS = 8

@@ -12,8 +12,8 @@ from struct import pack
 
 from tokenizers import Tokenizer
 
-#: Entries a cache may hold before it starts afresh; bounds the memory of a task's two caches to about 150 MB.
-CACHE_ENTRIES = 300_000
+#: Entries a cache may hold before it starts afresh; bounds the memory of a task's two caches to about 250 MB.
+CACHE_ENTRIES = 500_000
 
 
 def _packed(ids: list[int]) -> bytes:
