@@ -78,7 +78,7 @@ def _plan(counted: DataFrame, target_entropy: float | None, max_repeats: float |
 
 def _last_pass(counted: DataFrame, plan: DataFrame) -> DataFrame:
     """``plan`` with where each source's last pass ends: ``mix_end_block`` and ``mix_end_doc``, both places in its order."""
-    dealt = counted.join(plan, "mix_source").select("*", *_places("last"))
+    dealt = counted.join(plan, "mix_source").select("*", *_places(F.col("mix_whole") + 1))
     blocks = dealt.groupBy("mix_source", "mix_rest", "mix_block").agg(F.sum("mix_tokens").alias("held"))
     in_order = Window.partitionBy("mix_source").orderBy("mix_block")
     cut = (blocks.withColumn("upto", F.sum("held").over(in_order))
@@ -91,11 +91,11 @@ def _last_pass(counted: DataFrame, plan: DataFrame) -> DataFrame:
     return plan.join(ends, "mix_source", "left")
 
 
-def _places(salt: str) -> list[Column]:
-    """A document's block and its own place, both as positions in a pseudo-random order of the source."""
+def _places(number: Column) -> list[Column]:
+    """A document's block and its own place in pass ``number``, both as positions in that pass's pseudo-random order."""
     block = F.pmod(F.xxhash64("mix_id"), F.col("mix_blocks"))
-    return [F.xxhash64("mix_source", block, F.lit(salt)).alias("mix_block"),
-            F.xxhash64("mix_id", F.lit(salt)).alias("mix_doc")]
+    return [F.xxhash64("mix_source", block, number).alias("mix_block"),
+            F.xxhash64("mix_id", number).alias("mix_doc")]
 
 
 def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeats: float | None = 1.5,
@@ -103,14 +103,14 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     """``docs`` as often as the mixture uses them, with ``mix_pass``, ``mix_block``, ``mix_doc`` and ``mix_tokens``.
 
     Sorting a source by pass, block and document gives its order in the mixture: each pass goes through
-    the source's blocks in a permutation.  ``budget`` is the mixture's size in tokens, which are words
+    the source's blocks, and each block through its documents, in a permutation of its own.  ``budget`` is the mixture's size in tokens, which are words
     here; by default it is the smallest that uses every document at least once.  A source takes whole
     passes, then whole blocks of a last pass, then single documents while its budget lasts, so it misses
     its budget by less than a document.
 
     Where the last pass ends is one row per source, and each document decides by itself whether it
     comes before, so texts are not shuffled and no source is gathered in one task.  Null sources are one
-    source.  Documents without words take part in whole passes, and a source that has no others is used
+    source, and rows without a ``doc_id`` are used alike.  Documents without words take part in whole passes, and a source that has no others is used
     once.  Columns of ``docs`` that start with ``mix_`` are left out.  Rows that repeat a ``doc_id`` are used alike.  An empty table gives an empty mixture.
     """
     shared_root(docs.sparkSession)
@@ -122,9 +122,8 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     plan = _last_pass(counted, _plan(counted, target_entropy, max_repeats, budget)).checkpoint()
     in_last = (F.col("mix_rest") > 0) & ((F.col("mix_block") < F.col("mix_end_block")) | (
         (F.col("mix_block") == F.col("mix_end_block")) & (F.col("mix_doc") <= F.col("mix_end_doc"))))
-    used = (keyed.join(F.broadcast(plan), "mix_source").select("*", *_places("last"))
+    used = (keyed.join(F.broadcast(plan), "mix_source").select("*", *_places(F.col("mix_whole") + 1))
             .withColumn("mix_times", F.col("mix_whole") + F.coalesce(in_last, F.lit(False)).cast("int"))
-            .where("mix_times > 0"))
-    return used.select(*own,
-                       F.explode(F.sequence(F.lit(1), F.col("mix_times"))).alias("mix_pass"),
-                       "mix_block", "mix_doc", "mix_tokens")
+            .where("mix_times > 0").drop("mix_block", "mix_doc"))
+    return (used.select("*", F.explode(F.sequence(F.lit(1), F.col("mix_times"))).alias("mix_pass"))
+            .select(*own, "mix_pass", *_places(F.col("mix_pass")), "mix_tokens"))

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import new_run_dir
+
 #: Queries sent to the tasks at a time, and candidates in one tree.
 QUERIES_AT_ONCE = 20_000
 TREE_VECTORS = 4096
@@ -137,13 +139,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     are candidates; ties go to the smaller ``vec_id``, and a query with fewer candidates gets all.  Vectors
     of another length than the query's aren't candidates, and rows that repeat a ``vec_id`` count once.
 
+    Rows without a ``vec_id`` take no part.
+
     Queries go to the tasks in blocks of ``QUERIES_AT_ONCE``, and each block is held against all rows; a
-    task returns ``k`` candidates per query of the block.
+    task returns ``k`` candidates per query of the block.  A block's result is written before the next block is
+    read, so the driver holds one block at a time.
     """
-    vectors = vectors.select("vec_id", "embedding", F.size("embedding").alias("length"))
+    spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "nearest")
+    vectors = vectors.where("vec_id is not null").select("vec_id", "embedding", F.size("embedding").alias("length"))
     queries = vectors.where(is_query)
     blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
-    found = None
+    in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     for block in range(blocks):
         asked = (queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
                  .drop_duplicates("vec_id").sort_values("vec_id"))
@@ -162,8 +168,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
                         searches[n].add(part["vec_id"].to_numpy(), np.stack(part["embedding"].to_list()))
             yield from (s.rows() for s in searches.values())
 
-        best = vectors.mapInPandas(search, "query_id long, vec_id long, score long")
-        found = best if found is None else found.unionByName(best)
-    in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+        (vectors.mapInPandas(search, "query_id long, vec_id long, score long").distinct()
+         .withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
+         .select("query_id", "rank", "vec_id", "score").write.parquet(f"{folder}/{block}"))
+    return (spark.read.schema("query_id long, rank int, vec_id long, score long")
+            .parquet(*[f"{folder}/{block}" for block in range(blocks)]))

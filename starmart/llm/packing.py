@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import map_by_id
 from starmart.llm.word_tokens import WordIds
 from starmart.session import shared_root
 
@@ -57,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = 4096, end_i
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
+    return map_by_id(docs.select("doc_id", "text"), cut, PIECE_SCHEMA)
 
 
 def best_fit(lengths: np.ndarray, limits: Capacities = Capacities(), rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +101,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Capacities = Ca
     """Every piece of every document with its ``sequence_id`` and its gapless ``offset`` there.
 
     Pieces are dealt at random into groups of about ``GROUP_PIECES``, each packed by one task, so no
-    group grows with the data or with a frequent document.  Rows that repeat a ``doc_id`` are packed as
-    documents of their own; an empty table packs into none; further columns are ignored.
+    group grows with the data or with a frequent document.  Rows that repeat a ``doc_id`` or have none are packed
+    as documents of their own; an empty table packs into none; further columns are ignored.
     """
     shared_root(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer_path, limits.tokens, end_id).checkpoint()
@@ -112,5 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, limits: Capacities = Ca
         sequence, offset = best_fit(group["length"].to_numpy(), limits, rule)
         return group.assign(sequence_id=sequence + (int(key[0]) << 32), offset=offset)
 
-    return (pieces.withColumn("group", F.floor(F.rand(7) * groups).cast("long"))
-            .groupBy("group").applyInPandas(pack, f"{PIECE_SCHEMA}, sequence_id long, offset long"))
+    packed = (pieces.select("*", F.floor(F.rand(7) * groups).cast("long").alias("group"))
+              .withColumn("doc_id", F.col("doc_id").cast("string"))
+              .groupBy("group").applyInPandas(pack, f"{PIECE_SCHEMA}, sequence_id long, offset long".replace("doc_id long", "doc_id string")))
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import map_by_id
+
 BUCKET_BITS = 18
 CACHE_ENTRIES = 800_000
 #: A text's n-gram shares add up to this, so that weights stay near 1.
@@ -90,7 +92,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, sh
     """Weights learned from ``labels`` (doc_id, quality) on at most ``max_docs`` texts, those whose ids hash lowest.
 
     The texts are dealt over ``shards`` tasks, and the weights are the mean of what the tasks learn, so
-    only weights reach the driver.  Rows without a label are left out; without any, all weights are 0.
+    only weights reach the driver.  Rows without a label or a ``doc_id`` are left out; without any, all weights are 0.
+    An id with several labels counts as its highest, and rows that repeat a ``doc_id`` each teach its label.
     """
     chosen = (labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
@@ -98,16 +101,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, sh
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("place")
         weights = follow_regularised_leader(group["text"].tolist(), group["quality"].to_numpy())
-        used = np.flatnonzero(weights)
+        used = np.union1d(np.flatnonzero(weights), [1 << BUCKET_BITS])  # every task tells its bias, also one of 0
         return pd.DataFrame({"bucket": used, "weight": weights[used]})
 
     place = F.xxhash64("doc_id", F.lit("order"))
     learned = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                .select("text", "quality", place.alias("place"), F.pmod(place, F.lit(shards)).alias("shard"))
                .groupBy("shard").applyInPandas(learn, "bucket int, weight double")
-               .groupBy("bucket").agg(F.sum("weight").alias("weight")).toPandas())
+               .groupBy("bucket").agg(F.sum("weight").alias("weight"), F.count("*").alias("tasks")).toPandas())
     weights = np.zeros((1 << BUCKET_BITS) + 1)
-    weights[learned["bucket"]] = learned["weight"] / shards
+    weights[learned["bucket"]] = learned["weight"] / learned["tasks"].max()
     return weights
 
 
@@ -121,4 +124,4 @@ def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores,
                                 "predicted": (scores >= threshold).astype(np.int32)})
 
-    return docs.select("doc_id", "text").mapInPandas(rows, "doc_id long, score double, predicted int")
+    return map_by_id(docs.select("doc_id", "text"), rows, "doc_id long, score double, predicted int")

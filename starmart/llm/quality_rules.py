@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.language_id import SCRIPTS, letter_tables
 from starmart.llm.repeated_passages import RunNames
-from starmart.llm.tables import stored
+from starmart.llm.tables import map_by_id, stored
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -107,7 +107,7 @@ def measure_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             found = pd.DataFrame([_measure(t, pieces) for t in batch["text"]], columns=names)
             yield pd.concat([batch[["doc_id", "lang"]].reset_index(drop=True), found], axis=1)
 
-    return docs.select("doc_id", "lang", "text").mapInPandas(rows, f"doc_id long, lang string, {_MEASURES}")
+    return map_by_id(docs.select("doc_id", "lang", "text"), rows, f"doc_id long, lang string, {_MEASURES}")
 
 
 def base_failed() -> Column:

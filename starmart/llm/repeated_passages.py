@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored, with_row_ids
+from starmart.llm.tables import free_name, stored, with_row_ids
 from starmart.session import shared_root
 
 _BASE = 0x9E3779B97F4A7C15
@@ -131,8 +131,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Words are runs without ASCII white space, compared exactly.  ``first`` marks the occurrence with the
     smallest ``doc_id`` and position, the one to keep; passages that overlap in a document are one row.
-    Copies of a whole text are found by the text's own name, without comparing their passages.  Null
-    and shorter texts have no passages; rows that repeat a ``doc_id`` count as one document.
+    Null and shorter texts have no passages; rows that repeat a ``doc_id`` count as one document.  Rows without a
+    ``doc_id`` are documents of their own after all others, unless their texts are equal, and keep their null.
+    """
+    shared_root(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
+    if docs.where("doc_id is null").isEmpty():
+        return _passages(docs, min_words)
+    named = with_row_ids(docs.where("doc_id is null"), "row_id")
+    found = _passages(docs.where("doc_id is not null").unionByName(named.select(F.col("row_id").alias("doc_id"), "text")), min_words)
+    nameless = named.select(F.col("row_id").alias("doc_id"), F.lit(True).alias("nameless")).distinct()
+    return found.join(nameless, "doc_id", "left").select(
+        F.when(F.col("nameless").isNull(), F.col("doc_id")).alias("doc_id"), "first_word", "n_words", "first")
+
+
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """The passages of documents that all have a ``doc_id``.
+
+    Copies of a whole text are found by the text's own name, without comparing their passages.
     """
     suffixes = stored(_suffixes(docs, min_words), "suffixes")
     inner = suffixes.where("at >= 0")
@@ -172,10 +188,11 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     without a ``doc_id``, and rows that share one but differ in text, are documents of their own after all others.
     """
     shared_root(docs.sparkSession)
-    rows = with_row_ids(docs)
-    passages = repeated_passages(rows.select(F.col("own_row_id").alias("doc_id"), "text"), min_words)
-    cuts = (passages.where("not first").groupBy(F.col("doc_id").alias("own_row_id"))
-            .agg(F.collect_list(F.struct("first_word", "n_words")).alias("repeats_to_cut")))
+    row_id, to_cut, after = (free_name(docs, name) for name in ("own_row_id", "repeats_to_cut", "text_after_cuts"))
+    rows = with_row_ids(docs, row_id)
+    passages = _passages(rows.select(F.col(row_id).alias("doc_id"), "text"), min_words)
+    cuts = (passages.where("not first").groupBy(F.col("doc_id").alias(row_id))
+            .agg(F.collect_list(F.struct("first_word", "n_words")).alias(to_cut)))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.Series:
@@ -183,8 +200,8 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
                           for t, f, c in zip(texts, firsts, counts)], dtype=object)
 
     cut = cut.asNondeterministic()  # or Spark would cut each text again for the filter below
-    joined = rows.join(cuts, "own_row_id", "left")
-    text = F.when(F.col("repeats_to_cut").isNull(), F.col("text")).otherwise(cut("text", "repeats_to_cut.first_word", "repeats_to_cut.n_words"))
-    return (joined.withColumn("text_after_cuts", text)
-            .where(F.col("repeats_to_cut").isNull() | F.col("text_after_cuts").rlike(r"[^ \t-\r]"))
-            .select(*[F.col("text_after_cuts").alias("text") if c == "text" else F.col(c) for c in docs.columns]))
+    joined = rows.join(cuts, row_id, "left")
+    text = F.when(F.col(to_cut).isNull(), F.col("text")).otherwise(cut("text", f"{to_cut}.first_word", f"{to_cut}.n_words"))
+    return (joined.withColumn(after, text)
+            .where(F.col(to_cut).isNull() | F.col(after).rlike(r"[^ \t-\r]"))
+            .select(*[F.col(after).alias("text") if c == "text" else F.col(c) for c in docs.columns]))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.tables import with_row_ids
+from starmart.llm.tables import free_name, map_by_id, with_row_ids
 from starmart.session import shared_root
 
 HASH_SEED = 42
@@ -68,7 +68,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "fp": [text_fingerprint(t, shingle_words) for t in batch["text"]]})
 
-    return docs.select("doc_id", "text").mapInPandas(rows, "doc_id long, fp long")
+    return map_by_id(docs.select("doc_id", "text"), rows, "doc_id long, fp long")
 
 
 @cache
@@ -178,7 +178,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ``component_id`` is the smallest ``doc_id`` that a chain of fingerprints, each at most
     ``max_bits`` bits from the next, reaches.  Null and empty texts share fingerprint 0.  Copies of a
     text meet as one fingerprint before anything is compared, so a group of any size costs one row.
-    An empty table gives an empty result; further columns of ``docs`` are ignored.
+    Rows without a ``doc_id`` are compared like others and never name a group that has an id.  An empty table gives an empty result; further columns of ``docs`` are ignored.
     """
     shared_root(docs.sparkSession)
     marked = with_fingerprints(docs, shingle_words).checkpoint()
@@ -198,7 +198,8 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
     ``doc_id`` and text are one document, of which any row stays.
     """
     shared_root(docs.sparkSession)
-    rows = with_row_ids(docs)
-    groups = near_duplicates(rows.select(F.col("own_row_id").alias("doc_id"), "text"), shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("own_row_id")).distinct()
-    return rows.join(kept, "own_row_id", "left_semi").dropDuplicates(["own_row_id"]).select(*docs.columns)
+    row_id = free_name(docs, "own_row_id")
+    rows = with_row_ids(docs, row_id)
+    groups = near_duplicates(rows.select(F.col(row_id).alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row_id)).distinct()
+    return rows.join(kept, row_id, "left_semi").dropDuplicates([row_id]).select(*docs.columns)

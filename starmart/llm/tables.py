@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,19 +38,36 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``own_row_id`` that only rows of equal ``doc_id`` and text share.
+def map_by_id(docs: DataFrame, rows: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``docs.mapInPandas(rows, schema)`` with exact ids.
+
+    ``doc_id``, a long on both sides, is text inside ``rows``: pandas would turn whole numbers beside a null into floats.
+    """
+    told = docs.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(rows, schema.replace("doc_id long", "doc_id string"))
+    return told.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_ids(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a new column ``name`` that only rows of equal ``doc_id`` and text share.
 
     It is the ``doc_id`` where that is enough.  Rows without one, and rows whose ``doc_id`` stands for
     several texts, get a hash of both from 2**62 on, so they come after the others.
     """
     hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
-    keyed = docs.withColumn("own_row_id", F.coalesce("doc_id", hashed))
+    keyed = docs.withColumn(name, F.coalesce("doc_id", hashed))
     repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
     if repeated.isEmpty():
         return keyed
     texts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
         F.min(F.xxhash64("text")).alias("low"), F.max(F.xxhash64("text")).alias("high"))
-    several = texts.where("low != high").select(F.col("doc_id").alias("own_row_id"), F.lit(True).alias("several_texts"))
-    return (keyed.join(several, "own_row_id", "left")
-            .withColumn("own_row_id", F.when(F.col("several_texts"), hashed).otherwise(F.col("own_row_id"))).drop("several_texts"))
+    mark = free_name(keyed, "several_texts")
+    several = texts.where("low != high").select(F.col("doc_id").alias(name), F.lit(True).alias(mark))
+    return keyed.join(several, name, "left").withColumn(name, F.when(F.col(mark), hashed).otherwise(F.col(name))).drop(mark)
