@@ -14,14 +14,19 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starmart.model import CANCER_STAR, Dimension, Fact, Star, View
 from starmart.functions.keys import hash_key
+from starmart.operators.rank import extended_keys
 from starmart.operators.star import (
     build_fact, double_columns, fact_columns, fact_rows, label_filter, labels_by_dimension, partition_value,
 )
 from starmart.sources.catalog import AUDIT_COLUMN, StarStore
+from starmart.sources.landing import RawLoader
+
+#: Table of the integer keys that dimension members have been given.
+MEMBER_KEYS = "MEMBER_KEYS"
 
 
 def now_utc() -> datetime:
@@ -178,7 +183,8 @@ def open_star(spark: SparkSession, root: str, star: Star = CANCER_STAR) -> StarS
     """The star kept in a storage folder, ready to query, whichever process wrote it.
 
     The catalog of a new process may know none of its tables; they are declared again over the
-    files, and the views over them.  Relations without files are empty.
+    files, and the views over them, with those that the store keeps definitions of.  Relations without
+    files are empty.
     """
     store = StarStore(spark, root, star)
     for dim in star.dimensions:
@@ -186,9 +192,30 @@ def open_star(spark: SparkSession, root: str, star: Star = CANCER_STAR) -> StarS
     for fact in star.facts:
         ensure_fact(store, fact, spark.createDataFrame([], star.feed(fact.feed).raw_ddl).schema)
     publish_views(store)
+    if kept := store.kept_views():
+        loader = RawLoader(store, star)
+        for feed in star.feeds:  # kept views may read the raw tables
+            loader.raw_table(feed)
+        for name, query in kept.items():
+            store.publish_view(name, query)
     return store
 
 
+def extend_member_keys(store: StarStore, batch: Mapping[str, DataFrame], stamp: datetime | None = None) -> DataFrame:
+    """Give the batch's new dimension members integer keys, and return the whole key table.
+
+    The table only grows: a member keeps its key for good, and new ones go on from the highest key of
+    their dimension.  A replayed batch finds its members known and adds nothing.
+    """
+    schema = StructType([StructField("dimension", StringType()), StructField("label", StringType()),
+                         StructField("member_key", IntegerType())])
+    store.ensure_target(MEMBER_KEYS, schema)
+    members = labels_by_dimension(batch, store.star.dimensions)
+    new = extended_keys(store.table(MEMBER_KEYS), members, "dimension", "label", "member_key")
+    new.select("*", audit_stamp(stamp or now_utc())).write.insertInto(store.name(MEMBER_KEYS))
+    return store.table(MEMBER_KEYS)
+
+
 def batch_members(store: StarStore, batch: Mapping[str, DataFrame], dims: list[Dimension]) -> DataFrame | None:
     """Distinct (dimension, label) pairs of a batch for all ``dims``, staged once.
 

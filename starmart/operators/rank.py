@@ -43,6 +43,18 @@ def dense_rank_key(df: DataFrame, columns: Sequence[str], name: str) -> DataFram
     return ordered_index(members, [F.col(c).asc_nulls_last() for c in columns], name).select(name, *columns)
 
 
+def extended_keys(known: DataFrame, members: DataFrame, group: str, label: str, name: str) -> DataFrame:
+    """``(group, label, name)`` of the members that ``known`` lacks.
+
+    Their keys go on from the highest known one of their group, in label order, so a known key never
+    changes and none is given twice.  NULL labels have no key.
+    """
+    new = members.where(F.col(label).isNotNull()).select(group, label).distinct().join(known, [group, label], "left_anti")
+    highest = known.groupBy(group).agg(F.max(name).alias("__highest"))
+    return grouped_index(new, group, [F.col(label)], name).join(highest, group, "left").select(
+        group, label, (F.col(name) + F.coalesce("__highest", F.lit(0))).cast("int").alias(name))
+
+
 def grouped_index(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     """Number rows 1..n within each ``group`` value in ``order``.
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import CANCER_STAR
+from starmart.operators.merge import extend_member_keys
 from starmart.operators.rank import dense_rank_key, grouped_index
 from starmart.operators.star import join_with_suffix, labels_by_dimension, union_all, union_distinct
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_feeds, read_table
+from starmart.sources.landing import RawLoader
 
 RECORD = ["DATA_TYPE", "CANCER_GROUP_SITE", "YEAR", "SEX", "AGE_GROUP_YEARS", "COUNT"]
 CELL = ["YEAR", "SEX", "AGE_GROUP_YEARS", "CANCER_GROUP_SITE"]
@@ -55,6 +57,18 @@ def row_number_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         "dimension", "member_key", "label")
 
 
+def lasting_member_keys(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:
+    """Integer keys of all dimension members after two loads, those before ``cutoff`` and the rest.
+
+    Unlike the numbers of ``row_number_dimensions``, a member's key stays when others are added.
+    """
+    store, feeds = StarStore.fresh(spark, "member_keys"), read_feeds(spark, data_dir)
+    early = F.col("LOADED_AT") < F.lit(cutoff)
+    for loaded in (early, ~early):
+        keys = extend_member_keys(store, {name: rows.where(loaded) for name, rows in feeds.items()})
+    return keys.select("dimension", "member_key", "label")
+
+
 def cancer_stats(mortality: DataFrame, incidence: DataFrame) -> DataFrame:
     """Pair each distinct mortality record with every distinct incidence record of its cell.
 
@@ -105,6 +119,17 @@ SELECT dimension, CAST(row_number() OVER (PARTITION BY dimension ORDER BY label
 FROM src
 """
 
+_LABELLED_LOADS = " UNION ALL ".join(
+    f"SELECT '{d.name}' AS dimension, {column} AS label, LOADED_AT FROM {feed}" for d in CANCER_STAR.dimensions for feed, column in d.sources)
+
+LASTING_MEMBER_KEYS_SQL = f"""
+WITH members AS (
+  SELECT dimension, label, min(LOADED_AT) >= TIMESTAMP '2024-06-01' AS late
+  FROM ({_LABELLED_LOADS}) WHERE label IS NOT NULL GROUP BY dimension, label)
+SELECT dimension, CAST(row_number() OVER (PARTITION BY dimension ORDER BY late, label) AS INT) AS member_key, label
+FROM members
+"""
+
 CANCER_STATS_VIEW_SQL = """
 WITH m AS (SELECT DISTINCT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, "COUNT" FROM mortality),
 i AS (SELECT DISTINCT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, "COUNT" FROM incidence)
@@ -115,6 +140,20 @@ FROM m JOIN i ON m.YEAR = i.YEAR AND m.SEX = i.SEX AND m.AGE_GROUP_YEARS = i.AGE
 """
 
 
+def _stats_query(mortality: str, incidence: str) -> str:
+    """SQL of the drill-across over two tables."""
+    sides = [f"(SELECT DISTINCT {', '.join(f'`{c}`' for c in RECORD)} FROM {table})" for table in (mortality, incidence)]
+    return (f"SELECT {', '.join(CELL)}, m.`COUNT` AS COUNT_MORTALITY, i.`COUNT` AS COUNT_INCIDENCE "
+            f"FROM {sides[0]} m JOIN {sides[1]} i USING ({', '.join(CELL)})")
+
+
+def keep_cancer_stats(store: StarStore) -> None:
+    """Publish CANCER_STATS_VIEW over the store's raw tables and keep it: whoever opens the star later can query it."""
+    loader = RawLoader(store)
+    mortality, incidence = (loader.store.name(loader.raw_table(store.star.feed(f))) for f in ("mortality", "incidence"))
+    store.publish_view("CANCER_STATS_VIEW", _stats_query(mortality, incidence), keep=True)
+
+
 def publish_cancer_stats_view(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:
     """Publish the drill-across as a stored view, append later rows to its tables, and count its pairs by year.
 
@@ -127,10 +166,7 @@ def publish_cancer_stats_view(spark: SparkSession, data_dir: str, cutoff: dateti
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
         spark.sql(f"CREATE TABLE {store.name(name)} ({columns}) USING parquet LOCATION '{store.path('raw', name)}'")
         rows.where(early).write.insertInto(store.name(name))
-    sides = [f"(SELECT DISTINCT {', '.join(f'`{c}`' for c in RECORD)} FROM {store.name(t)})" for t in ("MORTALITY", "INCIDENCE")]
-    store.publish_view("CANCER_STATS_VIEW",
-                       f"SELECT {', '.join(CELL)}, m.`COUNT` AS COUNT_MORTALITY, i.`COUNT` AS COUNT_INCIDENCE "
-                       f"FROM {sides[0]} m JOIN {sides[1]} i USING ({', '.join(CELL)})")
+    store.publish_view("CANCER_STATS_VIEW", _stats_query(store.name("MORTALITY"), store.name("INCIDENCE")))
     view = store.table("CANCER_STATS_VIEW")
     before = view.groupBy("YEAR").agg(F.count("*").alias("pairs_before")).checkpoint()
     for name, rows in feeds.items():

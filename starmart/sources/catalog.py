@@ -185,9 +185,27 @@ class StarStore:
         self.spark.catalog.refreshTable(self.name(relation))
 
     # -- views -------------------------------------------------------------------------
-    def publish_view(self, name: str, query: str) -> None:
+    def publish_view(self, name: str, query: str, keep: bool = False) -> None:
+        """Create or replace a view; with ``keep`` its definition is also stored beside the data, for later processes."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {query}")
+        if keep and self.kept_views().get(name) != query:
+            self._define(name, query)
+
+    def _define(self, name: str, query: str | None) -> None:
+        """Add a definition to the store's own list, in which a view's latest one counts and NULL stands for none."""
+        line = self.spark.createDataFrame([(name, query)], "name string, query string")
+        line.withColumn("defined_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.path("views"))
+
+    def kept_views(self) -> dict[str, str]:
+        """Name and query of every view whose definition is stored beside the data."""
+        if not storage.exists(self.spark, self.path("views", "_SUCCESS")):
+            return {}
+        lines = self.spark.read.schema("name string, query string, defined_at timestamp").parquet(self.path("views"))
+        latest = lines.groupBy("name").agg(F.max_by(F.struct("query"), "defined_at").alias("latest"))
+        return {r["name"]: r["latest"]["query"] for r in latest.collect() if r["latest"]["query"] is not None}
 
     def drop_view(self, name: str) -> None:
-        """Drop a view; an absent view is not an error."""
+        """Drop a view and its stored definition; an absent view is not an error."""
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name(name)}")
+        if name in self.kept_views():
+            self._define(name, None)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.model import INCIDENCE, INCIDENCE_FACT, STORED_RELATIONS, SURVIVAL
 from starmart.operators.merge import open_star, rebuild_fact, refresh_star
 from starmart.operators.star import sort_members
+from starmart.plans.legacy import keep_cancer_stats
 from starmart.plans.loading import load_feed_folder
 from starmart.session import new_run_dir
 from starmart.sources import storage
@@ -173,6 +174,20 @@ def test_blank_and_missing_periods_stay_apart(spark):
     assert open_star(spark, store.root).table("SURVIVAL").where("PERIOD_YEARS = ''").count() == 1
 
 
+def test_kept_views_are_found_by_a_new_process(spark):
+    """Made-up mortality and incidence rows of one cell; more come after the store is opened again."""
+    store = open_star(spark, new_run_dir(spark, "kept_views"))
+    for feed in ("incidence", "mortality"):
+        RawFeeds(store).append(feed, incidence(spark, ("Lung", 2018, 1)))
+    keep_cancer_stats(store)
+    store.publish_view("SHORT_LIVED", "SELECT 1 AS one", keep=True)
+    store.drop_view("SHORT_LIVED")
+    forget(store)
+    again = open_star(spark, store.root)
+    assert [tuple(r)[-2:] for r in again.table("CANCER_STATS_VIEW").collect()] == [(1, 1)]
+    assert not again.view_exists("SHORT_LIVED") and list(again.kept_views()) == ["CANCER_STATS_VIEW"]
+
+
 def test_members_in_reading_order(spark):
     labels = ["rf", "Re", "ré", "re", "r e", "Zoo", "apple", "Ärzte"]
     rows = sort_members(spark.createDataFrame([("D", x) for x in labels], "dimension string, label string")).orderBy("position")
