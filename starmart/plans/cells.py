@@ -7,11 +7,13 @@ loaded, and only the few versions of a cell meet in one group.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.history import CELL as HISTORY_CELL, extend_history
 from starmart.operators.merge import upsert
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_table
@@ -81,6 +83,21 @@ def survival_latest_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _current_table(spark, df, SURVIVAL_CELL, "survival_latest_estimates")
 
 
+COUNT_FEEDS = (("incidence", "AGE_GROUP_YEARS"), ("mortality", "AGE_GROUP_YEARS"), ("incidence_territory", "STATE_OR_TERRITORY"))
+
+
+def count_history(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:
+    """Every published version of each count with its time of validity, kept over two loads, before and after ``cutoff``."""
+    store = StarStore.fresh(spark, "count_history")
+    published = union_all([read_table(spark, data_dir, feed).select(
+        F.lit(feed).alias("feed"), "DATA_TYPE", "CANCER_GROUP_SITE", "YEAR", "SEX", F.col(group).alias("GROUP_LABEL"), "COUNT",
+        "LOADED_AT") for feed, group in COUNT_FEEDS])
+    early = F.col("LOADED_AT") < F.lit(cutoff)
+    for loaded in (early, ~early):
+        history = extend_history(store, published.where(loaded))
+    return history.select(*HISTORY_CELL, "valid_from", "valid_to", "COUNT")
+
+
 def revised_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cells published with more than one value across loads."""
     frames = []
@@ -132,3 +149,19 @@ REVISED_CELLS_SQL = " UNION ALL ".join(
     for feed, g in (("incidence", "AGE_GROUP_YEARS"), ("mortality", "AGE_GROUP_YEARS"),
                     ("incidence_territory", "STATE_OR_TERRITORY"))
 )
+
+_PUBLISHED = " UNION ALL ".join(
+    f'SELECT \'{feed}\' AS feed, DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, {group} AS GROUP_LABEL, LOADED_AT, "COUNT" FROM {feed}'
+    for feed, group in COUNT_FEEDS)
+
+COUNT_HISTORY_SQL = f"""
+WITH v AS (SELECT feed, DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, GROUP_LABEL, LOADED_AT, max("COUNT") AS n FROM ({_PUBLISHED})
+           WHERE DATA_TYPE IS NOT NULL AND CANCER_GROUP_SITE IS NOT NULL AND YEAR IS NOT NULL AND SEX IS NOT NULL
+             AND GROUP_LABEL IS NOT NULL GROUP BY ALL),
+s AS (SELECT * FROM v WINDOW w AS (PARTITION BY feed, DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, GROUP_LABEL ORDER BY LOADED_AT)
+      QUALIFY row_number() OVER w = 1 OR n IS DISTINCT FROM lag(n) OVER w)
+SELECT feed, DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, GROUP_LABEL, LOADED_AT AS valid_from,
+  lead(LOADED_AT) OVER (PARTITION BY feed, DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, GROUP_LABEL ORDER BY LOADED_AT) AS valid_to,
+  n AS "COUNT"
+FROM s
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import CANCER_STAR
+from starmart.operators.keyed_star import keyed_members, refresh_keyed_star
 from starmart.operators.merge import extend_member_keys
 from starmart.operators.rank import dense_rank_key, grouped_index
 from starmart.operators.star import join_with_suffix, labels_by_dimension, union_all, union_distinct
@@ -69,6 +70,15 @@ def lasting_member_keys(spark: SparkSession, data_dir: str, cutoff: datetime = d
     return keys.select("dimension", "member_key", "label")
 
 
+def integer_key_star(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:
+    """Members of a star with lasting integer keys after two runs, with the run that gave each key."""
+    store, feeds = StarStore.fresh(spark, "keyed_star"), read_feeds(spark, data_dir)
+    early = F.col("LOADED_AT") < F.lit(cutoff)
+    for run, loaded in enumerate((early, ~early), 1):
+        refresh_keyed_star(store, {name: rows.where(loaded) for name, rows in feeds.items()}, run)
+    return keyed_members(store)
+
+
 def cancer_stats(mortality: DataFrame, incidence: DataFrame) -> DataFrame:
     """Pair each distinct mortality record with every distinct incidence record of its cell.
 
@@ -122,14 +132,17 @@ FROM src
 _LABELLED_LOADS = " UNION ALL ".join(
     f"SELECT '{d.name}' AS dimension, {column} AS label, LOADED_AT FROM {feed}" for d in CANCER_STAR.dimensions for feed, column in d.sources)
 
-LASTING_MEMBER_KEYS_SQL = f"""
+INTEGER_KEY_STAR_SQL = f"""
 WITH members AS (
   SELECT dimension, label, min(LOADED_AT) >= TIMESTAMP '2024-06-01' AS late
   FROM ({_LABELLED_LOADS}) WHERE label IS NOT NULL GROUP BY dimension, label)
-SELECT dimension, CAST(row_number() OVER (PARTITION BY dimension ORDER BY late, label) AS INT) AS member_key, label
+SELECT dimension, CAST(row_number() OVER (PARTITION BY dimension ORDER BY late, label) AS INT) AS member_key, label,
+  CAST(late AS INT) + 1 AS first_run
 FROM members
 """
 
+LASTING_MEMBER_KEYS_SQL = f"SELECT dimension, member_key, label FROM ({INTEGER_KEY_STAR_SQL})"
+
 CANCER_STATS_VIEW_SQL = """
 WITH m AS (SELECT DISTINCT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, "COUNT" FROM mortality),
 i AS (SELECT DISTINCT DATA_TYPE, CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS, "COUNT" FROM incidence)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.star import union_all
 from starmart.sources.feeds import read_table
 
 ALL_AGES = "All ages"
+#: Age groups of the survival feed with the first and last of the five-year groups they cover.
+SURVIVAL_AGES = {"00–44": (0, 40), "45–64": (45, 60), "65–74": (65, 70), "75–84": (75, 80), "85+": (85, 90)}
 
 
 def last_published(rows: DataFrame, cell: list[str], measures: list[str]) -> DataFrame:
@@ -110,3 +112,57 @@ SELECT CANCER_GROUP_SITE, SEX, PERIOD_YEARS, SURVIVAL, previous_period, SURVIVAL
        WHEN lo > phi THEN 'up' WHEN hi < plo THEN 'down' ELSE 'unclear' END AS verdict
 FROM p
 """
+
+
+def _survival_age(age: str) -> Column:
+    """The survival feed's age group that covers an incidence age group; null if none does."""
+    covered = F.when(F.col(age) == ALL_AGES, ALL_AGES)
+    for group, (first, last) in SURVIVAL_AGES.items():
+        covered = covered.when(F.col(age).isin(*["90+" if a == 90 else f"{a:02d}–{a + 4:02d}" for a in range(first, last + 1, 5)]), group)
+    return covered
+
+
+def expected_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases diagnosed in each survival cell's period, and how many of them are expected to be alive after its years.
+
+    Cases are summed by year and survival age group first, so the join on periods meets few rows.
+    """
+    group = ["CANCER_GROUP_SITE", "SEX", "AGE_GROUP_YEARS"]
+    observed = read_table(spark, data_dir, "survival").where(
+        (F.col("SURVIVAL_TYPE") == "Observed") & F.col("PERIOD_YEARS").rlike(r"\A[0-9]{4}–[0-9]{4}\z"))
+    survival = last_published(observed, ["CANCER_GROUP_SITE", "PERIOD_YEARS", "SEX", "YEARS_AFTER_DIAGNOSIS", "AGE_GROUP_YEARS"],
+                              ["SURVIVAL"])
+    counts = last_published(read_table(spark, data_dir, "incidence").where(F.col("DATA_TYPE") == "Actual"),
+                            [*group, "YEAR"], ["COUNT"])
+    yearly = (counts.withColumn("AGE_GROUP_YEARS", _survival_age("AGE_GROUP_YEARS")).dropna(subset=["AGE_GROUP_YEARS"])
+              .groupBy(*group, "YEAR").agg(F.sum("COUNT").alias("cases")))
+    periods = observed.select(*group, "PERIOD_YEARS").distinct()
+    year = F.col("YEAR").between(F.substring("PERIOD_YEARS", 1, 4).cast("int"), F.substring("PERIOD_YEARS", 6, 4).cast("int"))
+    cases = periods.join(yearly, group).where(year).groupBy(*group, "PERIOD_YEARS").agg(F.sum("cases").alias("cases"))
+    return survival.join(cases, [*group, "PERIOD_YEARS"], "left").select(
+        "CANCER_GROUP_SITE", "PERIOD_YEARS", "SEX", "YEARS_AFTER_DIAGNOSIS", "AGE_GROUP_YEARS", "SURVIVAL", "cases",
+        (F.col("cases") * F.col("SURVIVAL") / 100).alias("expected_survivors"))
+
+
+EXPECTED_SURVIVORS_SQL = """
+WITH s AS (SELECT CANCER_GROUP_SITE, PERIOD_YEARS, SEX, YEARS_AFTER_DIAGNOSIS, AGE_GROUP_YEARS, SURVIVAL FROM survival
+           WHERE SURVIVAL_TYPE = 'Observed' AND regexp_full_match(PERIOD_YEARS, '[0-9]{4}–[0-9]{4}') AND CANCER_GROUP_SITE IS NOT NULL
+             AND SEX IS NOT NULL AND YEARS_AFTER_DIAGNOSIS IS NOT NULL AND AGE_GROUP_YEARS IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY CANCER_GROUP_SITE, PERIOD_YEARS, SEX, YEARS_AFTER_DIAGNOSIS, AGE_GROUP_YEARS
+                                      ORDER BY LOADED_AT DESC, SURVIVAL DESC NULLS LAST) = 1),
+i AS (SELECT CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS AS age, "COUNT" AS n,
+        CASE WHEN AGE_GROUP_YEARS = '90+' THEN 90
+             WHEN regexp_full_match(AGE_GROUP_YEARS, '[0-8][05]–[0-8][49]') THEN CAST(left(AGE_GROUP_YEARS, 2) AS INT) END AS from_age
+      FROM incidence WHERE DATA_TYPE = 'Actual' AND CANCER_GROUP_SITE IS NOT NULL AND YEAR IS NOT NULL AND SEX IS NOT NULL
+        AND (AGE_GROUP_YEARS IN ('All ages', '90+') OR (regexp_full_match(AGE_GROUP_YEARS, '[0-8][05]–[0-8][49]')
+             AND CAST(right(AGE_GROUP_YEARS, 2) AS INT) = CAST(left(AGE_GROUP_YEARS, 2) AS INT) + 4))
+      QUALIFY row_number() OVER (PARTITION BY CANCER_GROUP_SITE, YEAR, SEX, AGE_GROUP_YEARS
+                                 ORDER BY LOADED_AT DESC, "COUNT" DESC NULLS LAST) = 1),
+a(band, low, high) AS (VALUES ('00–44', 0, 40), ('45–64', 45, 60), ('65–74', 65, 70), ('75–84', 75, 80), ('85+', 85, 90)),
+b AS (SELECT CANCER_GROUP_SITE, YEAR, SEX, n, coalesce(band, age) AS band FROM i LEFT JOIN a ON from_age BETWEEN low AND high)
+SELECT *, cases * SURVIVAL / 100 AS expected_survivors FROM (
+SELECT s.CANCER_GROUP_SITE, PERIOD_YEARS, s.SEX, YEARS_AFTER_DIAGNOSIS, s.AGE_GROUP_YEARS, SURVIVAL, CAST(sum(n) AS BIGINT) AS cases
+FROM s LEFT JOIN b ON b.CANCER_GROUP_SITE = s.CANCER_GROUP_SITE AND b.SEX = s.SEX AND band = s.AGE_GROUP_YEARS
+  AND YEAR BETWEEN CAST(left(PERIOD_YEARS, 4) AS INT) AND CAST(right(PERIOD_YEARS, 4) AS INT)
+GROUP BY ALL)
+"""
