@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.repeated_passages import RunNames, minimisers
-from starmart.llm.tables import stored
+from starmart.llm.tables import stored, stored_for_now
 from starmart.session import shared_root
 
 #: Phrases that the documents of a block hold on average, and that one automaton may hold.
@@ -101,21 +101,22 @@ def _blocks(found: DataFrame) -> DataFrame:
             .withColumn("block", F.pmod(F.xxhash64("least", part), F.lit(n_blocks)).cast("int")).drop("least", "total"))
 
 
-def phrase_automata(passages: list[tuple[int, str]], phrase_words: int,
-                    names: np.ndarray) -> Iterator[tuple[ahocorasick.Automaton, dict[bytes, str]]]:
-    """Automata that tell of every phrase of the passages with one of ``names`` the first place it comes from.
+def phrase_automata(passages: list[tuple[int, list[bytes], np.ndarray]],
+                    phrase_words: int) -> Iterator[tuple[ahocorasick.Automaton, dict[bytes, str]]]:
+    """Automata over passages ``(place, words, wanted)`` that tell where each phrase comes from whose first word is ``wanted``.
 
     An automaton reads words as single characters, and comes with the character of each word it knows.
     """
     characters: dict[bytes, str] = {}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     held = 0
-    for place, passage in sorted(passages, reverse=True):
-        runs = RunNames(passage)
-        words, wanted = runs.joined.split(b" "), np.isin(runs.of(phrase_words), names).tolist()
-        for start in range(0, len(words) - phrase_words + 1, AUTOMATON_PHRASES):
+    for place, words, wanted in passages:
+        for start in range(0, len(wanted), AUTOMATON_PHRASES):
+            chosen = np.flatnonzero(wanted[start:start + AUTOMATON_PHRASES]).tolist()
+            if not chosen:
+                continue
             part = "".join([characters.setdefault(w, chr(len(characters) + 1)) for w in words[start:start + AUTOMATON_PHRASES + phrase_words - 1]])
-            for at in compress(range(len(part) - phrase_words + 1), wanted[start:]):
+            for at in chosen:
                 automaton.add_word(part[at:at + phrase_words], place)
             held += len(part)
             if held >= AUTOMATON_PHRASES:
@@ -127,17 +128,46 @@ def phrase_automata(passages: list[tuple[int, str]], phrase_words: int,
         yield automaton, characters
 
 
+def _stretches(chosen: np.ndarray, phrase_words: int) -> list[tuple[int, int]]:
+    """First word of each run of ``chosen`` phrases that follow one another, and the word after its last phrase."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], chosen, [False]))))
+    return list(zip(edges[::2].tolist(), (edges[1::2] + phrase_words - 1).tolist()))
+
+
 def _locate(texts: pa.Table, sources: pa.Table, phrase_words: int) -> pa.Table:
-    """Number of words that repeat an earlier document, and digest of the others, for the documents of a block."""
-    passages = [(p, t) for p, own in zip(sources.column("source").to_pylist(), sources.column("passages").to_pylist()) for t in own]
-    runs = [RunNames(t.as_py()) for t in texts.column("text")]
-    places, split = texts.column("place").to_pylist(), [r.joined.split(b" ") for r in runs]
-    names = np.unique(np.concatenate([r.of(phrase_words) for r in runs if r.n_words >= phrase_words] or [np.zeros(0, np.uint64)]))
+    """Number of words that repeat an earlier document, and digest of the others, for the documents of a block.
+
+    Names tell which phrases of the block have an earlier source.  Only these are compiled, each from its first source, and
+    only the stretches that hold them are streamed: elsewhere an automaton would search all first words again at every word.
+    """
+    passages = [(p, RunNames(t)) for p, own in zip(sources.column("source").to_pylist(), sources.column("passages").to_pylist()) for t in own]
+    names = [r.of(phrase_words) for _, r in passages]
+    known, origin = np.concatenate([np.zeros(0, np.uint64), *names]), np.repeat([p for p, _ in passages], [len(n) for n in names]).astype(np.int64)
+    order = np.lexsort((origin, known))
+    known, least = np.unique(known[order], return_index=True)
+    origin = origin[order][least]
+    used = np.zeros(len(known), bool)
+
+    places, split, stretches = texts.column("place").to_pylist(), [], []
+    for place, text in zip(places, texts.column("text")):
+        runs = RunNames(text.as_py())
+        split.append(runs.joined.split(b" "))
+        own = runs.of(phrase_words) if runs.n_words >= phrase_words and len(known) else np.zeros(0, np.uint64)
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        repeated = (known[at] == own) & (origin[at] < place) if len(own) else np.zeros(0, bool)
+        used[at[repeated]] = True
+        stretches.append(_stretches(repeated, phrase_words))
+
+    compiled = []
+    for (place, runs), own in zip(passages, names):
+        at = np.searchsorted(known, own)
+        compiled.append((place, runs.joined.split(b" "), used[at] & (origin[at] == place)))
     ends: list[list[int]] = [[] for _ in places]
-    for automaton, characters in phrase_automata(passages, phrase_words, names):
-        for place, words, found in zip(places, split, ends):
-            text = "".join([characters.get(w, "\0") for w in words])
-            found += [end for end, first in automaton.iter(text) if first < place]
+    for automaton, characters in phrase_automata(compiled, phrase_words):
+        for place, words, parts, found in zip(places, split, stretches, ends):
+            for start, stop in parts:
+                text = "".join([characters.get(w, "\0") for w in words[start:stop]])
+                found += [start + end for end, first in automaton.iter(text) if first < place]
     removed, digests = [], []
     for words, found in zip(split, ends):
         if not found:
@@ -164,11 +194,12 @@ def remove_earlier_phrases(docs: DataFrame, phrase_words: int = 13) -> DataFrame
     """
     shared_root(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("place"), "text")
-    marked = stored(_anchors(texts, phrase_words), "anchors")
-    anchors = marked.select("place", F.explode("anchors").alias("name"))
-    met = stored(anchors.groupBy("name").count().where("count > 1").select("name"), "shared-anchors")
-    shared = anchors.join(met, "name").groupBy("place").agg(F.collect_set("name").alias("shared"))
-    found = stored(_candidates(texts.select("place", "text").where("text is not null").join(shared, "place"), phrase_words), "phrases")
+    with stored_for_now(_anchors(texts, phrase_words), "anchors") as anchored:
+        marked = stored(anchored.drop("anchors"), "digests")
+        anchors = anchored.select("place", F.explode("anchors").alias("name"))
+        met = stored(anchors.groupBy("name").count().where("count > 1").select("name"), "shared-anchors")
+        shared = anchors.join(met, "name").groupBy("place").agg(F.collect_set("name").alias("shared"))
+        found = stored(_candidates(texts.select("place", "text").where("text is not null").join(shared, "place"), phrase_words), "phrases")
 
     dealt = _blocks(found)
     phrases = dealt.select("block", "place", F.explode("phrases").alias("name"))
@@ -184,6 +215,6 @@ def remove_earlier_phrases(docs: DataFrame, phrase_words: int = 13) -> DataFrame
     changed = (dealt.select("block", "place", "text_name", "text").groupBy("block")
                .cogroup(sources.groupBy("source_block")).applyInArrow(locate, "place long, text_name long, n_removed long, kept_sha256 string")
                .where("n_removed > 0").distinct())
-    return (marked.select("doc_id", "place", "text_name", "n_words", "words_sha256").join(changed, ["place", "text_name"], "left")
+    return (marked.join(changed, ["place", "text_name"], "left")
             .select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
                     F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import new_run_dir
+from starmart.sources.storage import remove
 
 
 #: Spark's setting to delete the shuffle files of a query when it ends.
@@ -26,16 +27,29 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(FREE_SHUFFLES, before)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with _shuffles_freed(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet below ``spark.checkpoint.dir`` and read back.
 
     Later steps then read what they need of it instead of computing it again, also after an executor
     is lost.  The shuffle files behind it are deleted as soon as it is written.
     """
+    return _written(df, new_run_dir(df.sparkSession, label))
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` as ``stored`` gives it, for the steps that run inside a ``with`` block; then its files are removed."""
     path = new_run_dir(df.sparkSession, label)
-    with _shuffles_freed(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    try:
+        yield _written(df, path)
+    finally:
+        remove(df.sparkSession, path)
 
 
 def map_by_id(docs: DataFrame, rows: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:

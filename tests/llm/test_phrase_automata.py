@@ -3,8 +3,10 @@
 import random
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
+from starmart.llm import phrase_automata
 from starmart.llm.phrase_automata import remove_earlier_phrases
 
 DOCS = "doc_id long, text string, place string, name int, source string"
@@ -51,3 +53,18 @@ def test_removal_equals_a_look_at_every_phrase(spark, phrase_words):
 
 def test_empty_table(spark):
     assert remove_earlier_phrases(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_a_phrase_is_compiled_once_and_only_if_a_later_text_repeats_it(monkeypatch):
+    known, common = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(15))
+    texts = pa.table({"place": [1, 2, 3], "text_name": [1, 2, 3], "text": [f"{known} {common}", f"{common} c", f"d {common}"]})
+    sources = pa.table({"source": [2, 1], "passages": [[f"{common} c"], [known, common]]})
+    compiled, build = [], phrase_automata.phrase_automata
+
+    def watched(passages, phrase_words):
+        compiled.extend((place, int(wanted.sum())) for place, _, wanted in passages)
+        return build(passages, phrase_words)
+
+    monkeypatch.setattr(phrase_automata, "phrase_automata", watched)
+    assert phrase_automata._locate(texts, sources, 13).column("n_removed").to_pylist() == [0, 15, 15]
+    assert sorted(compiled) == [(1, 0), (1, 3), (2, 0)]
