@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import CANCER_STAR, View
 from starmart.operators.merge import AUDIT_COLUMN, publish_views, refresh_star
-from starmart.operators.star import build_dimension, fact_columns, labels_by_dimension, resolve_keys, sort_members
+from starmart.operators.star import fact_columns, labels_by_dimension, resolve_keys, sort_members
 from starmart.sources.catalog import StarStore
 from starmart.sources.feeds import read_feeds
 
@@ -81,11 +81,14 @@ def fact_incidence_territory(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incidence_by_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidence fact with ids resolved through dimension joins instead of label hashes.
 
-    The dimensions are built from the four feeds; inner joins drop rows with a NULL label.
+    The dimensions are built from the four feeds and stored, so that Spark knows how small they are and need not
+    shuffle the feed by labels that a third of its rows share; inner joins drop rows with a NULL label.
     Equal to ``fact_incidence``, which is why the hash form can skip the joins.
     """
     feeds = read_feeds(spark, data_dir)
-    dims = {d.name: build_dimension(feeds, d) for d in CANCER_STAR.dimensions}
+    names = {d.name for d in CANCER_STAR.dimensions}
+    store = build_star(spark, data_dir, "lookup_dimensions", names, publish=False)
+    dims = {name: store.table(name) for name in names}
     return resolve_keys(feeds["incidence"], CANCER_STAR.fact("INCIDENCE"), dims)
 
 
