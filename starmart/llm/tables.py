@@ -6,29 +6,15 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, shuffles_freed
 from starmart.sources.storage import remove
 
 
-#: Spark's setting to delete the shuffle files of a query when it ends.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-
-
 def _written(df: DataFrame, path: str) -> DataFrame:
-    with _shuffles_freed(df.sparkSession):
+    with shuffles_freed(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
