@@ -20,10 +20,11 @@ _DDL = ("feed string, DATA_TYPE string, CANCER_GROUP_SITE string, YEAR int, SEX
 def versions(published: DataFrame) -> DataFrame:
     """Versions of each cell from ``(cell, COUNT, LOADED_AT)`` rows.
 
-    Copies fold before the shuffle; of several counts at one time the greatest holds, NULL being least.  Equal
-    counts that follow each other are one version.
+    Of several counts at one time the greatest holds, NULL being least.  Equal counts that follow each other are one
+    version.  Rows are dealt out once, by ranges of years and cells, which serves each step here and a write by year.
     """
-    values = published.groupBy(*CELL, "LOADED_AT").agg(F.max("COUNT").alias("COUNT"))
+    dealt = published.repartitionByRange("YEAR", *[c for c in CELL if c != "YEAR"])
+    values = dealt.groupBy(*CELL, "LOADED_AT").agg(F.max("COUNT").alias("COUNT"))
     in_time = Window.partitionBy(*CELL).orderBy("LOADED_AT")
     starts = F.lag("LOADED_AT").over(in_time).isNull() | ~F.col("COUNT").eqNullSafe(F.lag("COUNT").over(in_time))
     numbered = values.withColumn("starts", starts).withColumn("version", F.count_if("starts").over(in_time))
@@ -45,7 +46,7 @@ def extend_history(store: StarStore, published: DataFrame, stamp: datetime | Non
     years = touched_partition_values(known, "YEAR")
     if years:
         stored = store.partitions(COUNT_HISTORY, "YEAR", years)
-        seen = stored.select(*CELL, "COUNT", F.explode(F.array("valid_from", "last_published")).alias("LOADED_AT"))
+        seen = stored.select(*CELL, "COUNT", F.explode(F.array_distinct(F.array("valid_from", "last_published"))).alias("LOADED_AT"))
         merged = versions(seen.unionByName(known.select(*CELL, "COUNT", "LOADED_AT")))
-        store.overwrite_partitions(COUNT_HISTORY, merged.select("*", audit_stamp(stamp or now_utc())), "YEAR")
+        store.overwrite_partitions(COUNT_HISTORY, merged.select("*", audit_stamp(stamp or now_utc())), "YEAR", dealt=True)
     return store.table(COUNT_HISTORY)
