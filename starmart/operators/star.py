@@ -184,8 +184,12 @@ def resolve_keys(feed: DataFrame, fact: Fact, dims: Mapping[str, DataFrame], sta
         dim = star.dimension(part.dimension)
         d = dims[dim.name].select(F.col(dim.id_column), F.col(dim.label_column).alias(f"__label_{dim.name}"))
         out = out.join(d, out[part.column] == d[f"__label_{dim.name}"], "inner").drop(f"__label_{dim.name}")
-    out = out.withColumn(fact.id_column, fact_id(fact, star))
-    return collapse_by_id(out.select(*fact_columns(fact, star)), fact.id_column, double_columns(fact))
+    columns, doubles = fact_columns(fact, star), double_columns(fact)
+    # Row ids hardly compress and follow from the other columns, so they are computed after the shuffle.
+    group = [c for c in columns if c not in (fact.id_column, *doubles)]
+    texts = [value_text(F.col(c), "double").alias(f"__text_{c}") for c in doubles]
+    records = out.groupBy(*group, *texts).agg(*[F.min(c).alias(c) for c in doubles]) if doubles else out.select(*group).distinct()
+    return records.withColumn(fact.id_column, fact_id(fact, star)).select(*columns)
 
 
 def view_select(view: View, star: Star = CANCER_STAR) -> list[str]:
