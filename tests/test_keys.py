@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import packed_key, unpacked_key
 from starmart.model import CANCER_STAR
 from starmart.operators.star import build_fact, fact_rows
 
@@ -47,3 +48,12 @@ def test_ids_do_not_depend_on_partitioning(spark):
     one = {tuple(r) for r in build_fact(df.coalesce(1), fact).collect()}
     many = {tuple(r) for r in build_fact(df.repartition(13), fact).collect()}
     assert one == many and len(one) == 200
+
+
+def test_packed_keys_halve_digests_and_return_any_text(spark):
+    digest = "00ff" * 8
+    keys = [digest, digest.upper(), digest[:30], "orphan", "", "fifteen letters", "é" * 8, None]
+    packed = spark.createDataFrame([(k,) for k in keys], "k string").select("k", packed_key(F.col("k")).alias("p"))
+    got = packed.select("k", F.length("p").alias("size"), unpacked_key(F.col("p")).alias("back")).collect()
+    assert [r.back for r in got] == keys
+    assert got[0].size == 16 and all(r.size > 16 for r in got[1:-1])
