@@ -198,8 +198,9 @@ def remove_earlier_phrases(docs: DataFrame, phrase_words: int = 13) -> DataFrame
         marked = stored(anchored.drop("anchors"), "digests")
         anchors = anchored.select("place", F.explode("anchors").alias("name"))
         met = stored(anchors.groupBy("name").count().where("count > 1").select("name"), "shared-anchors")
-        shared = anchors.join(met, "name").groupBy("place").agg(F.collect_set("name").alias("shared"))
-        found = stored(_candidates(texts.select("place", "text").where("text is not null").join(shared, "place"), phrase_words), "phrases")
+        # Stored, so that neither the anchors nor their shuffle take space while texts are shuffled.
+        shared = stored(anchors.join(met, "name").groupBy("place").agg(F.collect_set("name").alias("shared")), "common-anchors")
+    found = stored(_candidates(texts.select("place", "text").where("text is not null").join(shared, "place"), phrase_words), "phrases")
 
     dealt = _blocks(found)
     phrases = dealt.select("block", "place", F.explode("phrases").alias("name"))

@@ -8,6 +8,8 @@ import pytest
 
 from starmart.llm import phrase_automata
 from starmart.llm.phrase_automata import remove_earlier_phrases
+from starmart.session import shared_root
+from starmart.sources.storage import subfolders
 
 DOCS = "doc_id long, text string, place string, name int, source string"
 
@@ -55,6 +57,19 @@ def test_empty_table(spark):
     assert remove_earlier_phrases(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_anchors_take_no_space_while_texts_are_shuffled(spark, monkeypatch):
+    store, kept = phrase_automata.stored, []
+
+    def watched(df, label):
+        if label == "phrases":
+            kept.extend(f for f in subfolders(spark, shared_root(spark)) if f.startswith("starmart-anchors-"))
+        return store(df, label)
+
+    monkeypatch.setattr(phrase_automata, "stored", watched)
+    remove_earlier_phrases(spark.createDataFrame(made_up_rows(), DOCS))
+    assert kept == []
+
+
 def test_a_phrase_is_compiled_once_and_only_if_a_later_text_repeats_it(monkeypatch):
     known, common = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(15))
     texts = pa.table({"place": [1, 2, 3], "text_name": [1, 2, 3], "text": [f"{known} {common}", f"{common} c", f"d {common}"]})
