@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starmart.functions.keys import packed_key
 from starmart.model import CANCER_STAR, STORED_RELATIONS
 from starmart.operators.merge import AUDIT_COLUMN, publish_views
 from starmart.operators.star import fact_columns, union_all, view_rows_from_feed
@@ -141,7 +142,7 @@ def _rows(relation: str, one_row: DataFrame, rules: list[str]) -> DataFrame:
 
 def _extra_per_key(t: DataFrame, key: str) -> DataFrame:
     """Rows beyond the first per non-NULL key, as a one-row frame (column ``n``)."""
-    return (t.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("k"))
+    return (t.where(F.col(key).isNotNull()).groupBy(packed_key(F.col(key)).alias(key)).agg(F.count("*").alias("k"))
             .agg(F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).alias("n")))
 
 

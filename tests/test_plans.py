@@ -3,6 +3,8 @@
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from starmart.plans import dashboards, profiles, star_tables
 
 
@@ -33,3 +35,10 @@ def test_load_time_filter_reaches_the_scan(spark, sf001):
 def test_fact_build_uses_hash_aggregation(spark, sf001):
     plan = plan_text(star_tables.fact_incidence_by_join(spark, sf001), "simple")
     assert "SortAggregate" not in plan
+
+
+def test_uniqueness_is_checked_on_packed_ids(spark):
+    rows = spark.range(8).select(F.md5((F.col("id") % 5).cast("string")).alias("key"))
+    extra = dashboards._extra_per_key(rows, "key")
+    shuffled = extra._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex" in shuffled and extra.first().n == 3
