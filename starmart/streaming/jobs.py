@@ -39,6 +39,12 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, *partitions: str) ->
     df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{folder}/batch_id={batch_id}")
 
 
+def unseen(batch: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
+    """The batch's distinct ``keys`` that ``old`` lacks, NULL equal to NULL, found with one grouping of both."""
+    marked = batch.select(*keys, F.lit(False).alias("known")).unionByName(old.select(*keys, F.lit(True).alias("known")))
+    return marked.groupBy(*keys).agg(F.bool_or("known").alias("known")).where(~F.col("known")).drop("known")
+
+
 class FileSinkJob:
     """Deliver a projection of a feed's change feed to a Parquet folder, exactly once."""
 
@@ -85,13 +91,10 @@ class CancerStatsJob:
 
     def _body(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = batch.select("side", *RECORD).distinct()
         years = touched_partition_values(batch, "YEAR")
         seen = read_batches(spark, self.seen_dir, self.record_schema).where(partition_predicate("YEAR", years))
         old = seen.where(F.col("batch_id") < batch_id).drop("batch_id")
-        keys = ["side", *RECORD]
-        new = records.join(old, [records[k].eqNullSafe(old[k]) for k in keys], "left_anti")
-        write_batch(new, self.seen_dir, batch_id, "YEAR")
+        write_batch(unseen(batch, old, ["side", *RECORD]), self.seen_dir, batch_id, "YEAR")
         new = read_batches(spark, self.seen_dir, self.record_schema).where(F.col("batch_id") == batch_id)
 
         def side(df, s, count_name):
